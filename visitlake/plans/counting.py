@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from visitlake.operators import approx, counts
 from visitlake.plans import inputs
 from visitlake.plans.loading import visits_table
+from visitlake.plans.sql_base import VISIT_RECORDS_CTE, VISITS_CTE, visit_time, with_ctes
 
 
 def count_file_visits(spark: SparkSession, folder: str, by: str) -> DataFrame:
@@ -146,3 +147,110 @@ def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated twenty most visited pages from a frequent-items sketch."""
     _, visits = visits_table(spark, folder)
     return approx.approx_top(visits.select("page"), "page", 20)
+
+
+# -- reference SQL ------------------------------------------------------------
+
+
+def _file_counts_sql(by: str) -> str:
+    return with_ctes(VISIT_RECORDS_CTE, f"SELECT {by}, count(*) AS visit_count FROM v_records GROUP BY {by}")
+
+
+def _table_counts_sql(by: str) -> str:
+    return with_ctes(VISITS_CTE, f"SELECT {by}, count(key) AS visit_count FROM visits GROUP BY {by}")
+
+
+COUNT_FILE_VISITS_BY_COUNTRY_SQL = _file_counts_sql("country")
+COUNT_FILE_VISITS_BY_USER_ID_SQL = _file_counts_sql("user_id")
+COUNT_FILE_VISITS_BY_PAGE_SQL = _file_counts_sql("page")
+COUNT_TABLE_VISITS_BY_COUNTRY_SQL = _table_counts_sql("country")
+COUNT_TABLE_VISITS_BY_USER_ID_SQL = _table_counts_sql("user_id")
+COUNT_TABLE_VISITS_BY_PAGE_SQL = _table_counts_sql("page")
+
+RECONCILE_COUNTRY_COUNTS_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT coalesce(f.country, t.country) AS country, f.n AS file_count, t.n AS table_count, f.n - t.n AS difference
+FROM (SELECT country, count(*) AS n FROM v_records GROUP BY country) f
+FULL OUTER JOIN (SELECT country, count(*) AS n FROM visits GROUP BY country) t ON f.country = t.country
+""",
+)
+
+TOP_ACTIVE_USERS_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT CAST(row_number() OVER (ORDER BY visit_count DESC, user_id) AS INTEGER) AS rank, user_id, visit_count
+FROM (SELECT user_id, count(*) AS visit_count FROM visits GROUP BY user_id)
+QUALIFY rank <= 10
+""",
+)
+
+VISITS_BY_COUNTRY_AND_USER_SQL = with_ctes(
+    VISITS_CTE, "SELECT country, user_id, count(*) AS visit_count FROM visits GROUP BY country, user_id"
+)
+
+TOP_USERS_PER_COUNTRY_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY visit_count DESC, user_id) AS INTEGER) AS rank,
+       user_id, visit_count
+FROM (SELECT country, user_id, count(*) AS visit_count FROM visits GROUP BY country, user_id)
+QUALIFY rank <= 10
+""",
+)
+
+DISTINCT_VISITORS_BY_COUNTRY_SQL = with_ctes(
+    VISITS_CTE, "SELECT country, count(DISTINCT user_id) AS visitors FROM visits GROUP BY country"
+)
+
+PAGE_SHARE_BY_COUNTRY_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT country, page, visit_count, visit_count / sum(visit_count) OVER (PARTITION BY country) AS share
+FROM (SELECT country, page, count(*) AS visit_count FROM visits GROUP BY country, page)
+""",
+)
+
+VISIT_COUNT_HISTOGRAM_SQL = with_ctes(
+    VISITS_CTE,
+    "SELECT visit_count, count(*) AS users FROM (SELECT user_id, count(*) AS visit_count FROM visits GROUP BY user_id) GROUP BY visit_count",
+)
+
+_TIMED = f"""timed AS (SELECT key, user_id, country, {visit_time('"timestamp"')} AS visit_time FROM visits)"""
+
+VISIT_TIMES_SQL = with_ctes(VISITS_CTE + ",\n" + _TIMED, "SELECT key, visit_time FROM timed")
+
+DAILY_VISITS_BY_COUNTRY_SQL = with_ctes(
+    VISITS_CTE + ",\n" + _TIMED,
+    "SELECT CAST(visit_time AS DATE) AS visit_date, country, count(*) AS visit_count FROM timed GROUP BY ALL",
+)
+
+HOURLY_VISITS_BY_COUNTRY_SQL = with_ctes(
+    VISITS_CTE + ",\n" + _TIMED,
+    "SELECT CAST(hour(visit_time) AS INTEGER) AS hour_of_day, country, count(*) AS visit_count FROM timed GROUP BY ALL",
+)
+
+MONTHLY_ACTIVE_USERS_SQL = with_ctes(
+    VISITS_CTE + ",\n" + _TIMED,
+    """
+SELECT CAST(date_trunc('month', visit_time) AS DATE) AS month, count(DISTINCT user_id) AS active_users,
+       count(*) AS visit_count
+FROM timed GROUP BY ALL
+""",
+)
+
+USER_FIRST_LAST_VISIT_SQL = with_ctes(
+    VISITS_CTE + ",\n" + _TIMED,
+    """
+SELECT user_id, count(*) AS visit_count, min(visit_time) AS first_visit, max(visit_time) AS last_visit
+FROM timed GROUP BY user_id
+""",
+)
+
+NEW_VISITORS_BY_MONTH_SQL = with_ctes(
+    VISITS_CTE + ",\n" + _TIMED,
+    """
+SELECT CAST(date_trunc('month', first_visit) AS DATE) AS month, count(*) AS new_users
+FROM (SELECT user_id, min(visit_time) AS first_visit FROM timed GROUP BY user_id) GROUP BY ALL
+""",
+)

@@ -10,6 +10,7 @@ from visitlake.functions.values import age_band
 from visitlake.operators import joins
 from visitlake.operators.cells import group_families
 from visitlake.plans.loading import users_table, visits_table
+from visitlake.plans.sql_base import ENRICHED_CTE, with_ctes
 from visitlake.tables import Warehouse
 
 
@@ -121,3 +122,59 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     ]
     parts.append(enriched.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(VISITS_ENRICHED.name).alias("table_name"), "row_count"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# -- reference SQL ------------------------------------------------------------
+
+ENRICH_VISITS_SQL = with_ctes(ENRICHED_CTE, "SELECT * FROM enriched")
+ENRICH_VISITS_SHUFFLE_SQL = ENRICH_VISITS_SQL
+ENRICH_VISITS_BUCKETED_SQL = ENRICH_VISITS_SQL
+
+ENRICHED_FAMILY_GROUPS_SQL = with_ctes(
+    ENRICHED_CTE,
+    """
+SELECT key,
+       struct_pack(user_id := user_id, page := page, country := country, "timestamp" := "timestamp") AS visit,
+       struct_pack(first_name := first_name, last_name := last_name, age := age, gender := gender) AS "user"
+FROM enriched
+""",
+)
+
+ENRICHED_VISITS_BY_GENDER_AND_PAGE_SQL = with_ctes(
+    ENRICHED_CTE, "SELECT gender, page, count(*) AS visit_count FROM enriched GROUP BY gender, page"
+)
+
+ENRICHED_VISITS_BY_AGE_BAND_AND_COUNTRY_SQL = with_ctes(
+    ENRICHED_CTE,
+    """
+SELECT CASE WHEN regexp_full_match(age, '[0-9]{1,3}') AND CAST(age AS INTEGER) <= 120
+            THEN CAST(floor(CAST(age AS INTEGER) / 10) * 10 AS INTEGER) END AS age_band,
+       country, count(*) AS visit_count
+FROM enriched GROUP BY ALL
+""",
+)
+
+VISITS_WITHOUT_PROFILE_SQL = with_ctes(
+    ENRICHED_CTE,
+    """
+SELECT user_id, count(*) AS visit_count FROM visits
+WHERE user_id NOT IN (SELECT key FROM users) GROUP BY user_id
+""",
+)
+
+USERS_WITHOUT_VISITS_SQL = with_ctes(
+    ENRICHED_CTE,
+    """
+SELECT key, first_name, last_name, age, gender FROM users
+WHERE key NOT IN (SELECT user_id FROM visits)
+""",
+)
+
+TABLE_ROW_COUNTS_SQL = with_ctes(
+    ENRICHED_CTE,
+    """
+SELECT 'visits' AS table_name, count(*) AS row_count FROM visits
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'visits_enriched', count(*) FROM enriched
+""",
+)

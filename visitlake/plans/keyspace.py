@@ -11,6 +11,7 @@ from visitlake.operators import cells, keyspace, layout
 from visitlake.plans import inputs
 from visitlake.plans.enrichment import enriched_table
 from visitlake.plans.loading import users_table, visits_table
+from visitlake.plans.sql_base import ENRICHED_CTE, USERS_CTE, VISITS_CTE, with_ctes
 from visitlake.sources.catalog_reader import read_table
 from visitlake.tables import Warehouse
 
@@ -135,3 +136,90 @@ def arrange_visits_layout(spark: SparkSession, folder: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_RANGE_ID = " + ".join(f"CAST(key >= '{p}' AS INTEGER)" for p in VISIT_SPLIT_POINTS)
+
+ASSIGN_KEY_RANGES_SQL = with_ctes(VISITS_CTE, f"SELECT key, CAST({_RANGE_ID} AS INTEGER) AS range_id FROM visits")
+
+KEY_RANGE_ROW_COUNTS_SQL = with_ctes(
+    VISITS_CTE,
+    f"""
+SELECT CAST(r.range_id AS INTEGER) AS range_id, r.lower_bound, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM (SELECT * FROM (VALUES {", ".join(f"({i}, {'NULL' if i == 0 else repr(VISIT_SPLIT_POINTS[i - 1])})" for i in range(len(VISIT_SPLIT_POINTS) + 1))}) AS t(range_id, lower_bound)) r
+LEFT JOIN (SELECT {_RANGE_ID} AS range_id, count(*) AS n FROM visits GROUP BY 1) c ON r.range_id = c.range_id
+""",
+)
+
+PREVIEW_VISITS_TABLE_SQL = with_ctes(VISITS_CTE, "SELECT * FROM visits ORDER BY key LIMIT 20")
+
+_TARGETS = """,
+targets AS (
+  SELECT 'visits' AS target, key FROM visits
+  UNION ALL SELECT 'users', key FROM users
+  UNION ALL SELECT 'visits_enriched', key FROM enriched
+)"""
+
+LOOKUP_KEYS_SQL = with_ctes(
+    ENRICHED_CTE + _TARGETS,
+    """
+SELECT l.request_id, l.target, t.key FROM lookups l JOIN targets t ON l.target = t.target AND l.probe = t.key
+WHERE l.kind = 'key'
+""",
+)
+
+SCAN_KEY_PREFIX_SQL = with_ctes(
+    ENRICHED_CTE + _TARGETS,
+    """
+SELECT l.request_id, l.target, count(t.key) AS matched_rows, min(t.key) AS first_key, max(t.key) AS last_key
+FROM lookups l LEFT JOIN targets t ON l.target = t.target AND starts_with(t.key, l.probe || '#')
+WHERE l.kind = 'prefix'
+GROUP BY l.request_id, l.target
+""",
+)
+
+VISITS_TO_CELLS_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT key, 'info' AS family, 'user_id' AS qualifier, user_id AS value FROM visits
+UNION ALL SELECT key, 'info', 'page', page FROM visits
+UNION ALL SELECT key, 'info', 'country', country FROM visits
+UNION ALL SELECT key, 'info', 'timestamp', "timestamp" FROM visits
+""",
+)
+
+VISITS_TO_SPARSE_ROWS_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT key, [struct_pack(family := 'info', qualifier := 'country', value := country),
+             struct_pack(family := 'info', qualifier := 'page', value := page),
+             struct_pack(family := 'info', qualifier := 'timestamp', value := "timestamp"),
+             struct_pack(family := 'info', qualifier := 'user_id', value := user_id)] AS cells
+FROM visits
+""",
+)
+
+CELLS_TO_VISITS_SQL = with_ctes(VISITS_CTE, "SELECT * FROM visits")
+READ_VISITS_BY_CATALOG_SQL = CELLS_TO_VISITS_SQL
+READ_USERS_BY_CATALOG_SQL = with_ctes(USERS_CTE, "SELECT * FROM users")
+
+INVALID_PROFILE_VALUES_SQL = with_ctes(
+    USERS_CTE,
+    """
+SELECT * FROM (
+  SELECT key, age, gender,
+         coalesce(regexp_full_match(age, '[0-9]{1,3}') AND try_cast(age AS INTEGER) <= 120, false) AS age_valid,
+         coalesce(gender IN ('M', 'F'), false) AS gender_valid
+  FROM users
+) WHERE NOT age_valid OR NOT gender_valid
+""",
+)
+
+ARRANGE_VISITS_LAYOUT_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT l.layout, v.* FROM visits v CROSS JOIN (VALUES ('unsorted'), ('sorted'), ('hashed')) AS l(layout)
+""",
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from visitlake.catalogs import USERS, VISITS
 from visitlake.operators.records import keyed_user_changes, keyed_users, keyed_visits
 from visitlake.plans import inputs
+from visitlake.plans.sql_base import STRIP, USERS_CSV_CTE, USERS_CTE, VISITS_CSV_CTE, VISITS_CTE, with_ctes
 from visitlake.sources.lines import PROFILE_FIELDS, VISIT_FIELDS, parse_lines
 from visitlake.tables import Warehouse
 
@@ -115,3 +116,57 @@ def upsert_user_changes(spark: SparkSession, folder: str) -> DataFrame:
 def reload_visits_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fully reload the visits table from all visit lines; returns the table."""
     return reload_visits(Warehouse.scratch(spark), inputs.visit_lines(spark, folder))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+LOAD_VISITS_BULK_SQL = with_ctes(VISITS_CTE, "SELECT * FROM visits")
+
+RELOAD_VISITS_TABLE_SQL = LOAD_VISITS_BULK_SQL
+
+LOAD_VISITS_CSV_BULK_SQL = with_ctes(VISITS_CSV_CTE, "SELECT * FROM visits")
+
+LOAD_USERS_BULK_SQL = with_ctes(USERS_CTE, "SELECT * FROM users")
+
+LOAD_USERS_CSV_BULK_SQL = with_ctes(USERS_CSV_CTE, "SELECT * FROM users")
+
+UPSERT_VISITS_DIRECT_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT key, user_id, page, country, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY file_name DESC, visit_id DESC, page DESC) AS rn FROM v_keyed
+) WHERE rn = 1
+""",
+)
+
+_CHANGE_COLUMNS = ("first_name", "last_name", "age", "gender")
+
+UPSERT_USER_CHANGES_SQL = with_ctes(
+    USERS_CTE
+    + """,
+ch AS (
+  SELECT """
+    + STRIP.format("user_id")
+    + """ AS key, first_name, last_name, age, gender, batch_no FROM profile_changes
+),
+ch_w AS (
+  SELECT *, """
+    + ", ".join(
+        f"max(CASE WHEN {c} IS NOT NULL THEN batch_no END) OVER (PARTITION BY key) AS b_{c}" for c in _CHANGE_COLUMNS
+    )
+    + """ FROM ch
+),
+ch_k AS (
+  SELECT key, """
+    + ", ".join(f"max(CASE WHEN batch_no = b_{c} THEN {c} END) AS {c}" for c in _CHANGE_COLUMNS)
+    + """ FROM ch_w GROUP BY key
+)""",
+    """
+SELECT * FROM (
+  SELECT coalesce(c.key, u.key) AS key, """
+    + ", ".join(f"coalesce(c.{c}, u.{c}) AS {c}" for c in _CHANGE_COLUMNS)
+    + """
+  FROM users u FULL OUTER JOIN ch_k c ON u.key = c.key
+) WHERE NOT (first_name IS NULL AND last_name IS NULL AND age IS NULL AND gender IS NULL)
+""",
+)

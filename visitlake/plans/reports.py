@@ -9,6 +9,7 @@ from visitlake.catalogs import COUNTABLE, stats_catalog
 from visitlake.operators import counts
 from visitlake.plans import inputs
 from visitlake.plans.loading import visits_table
+from visitlake.plans.sql_base import VISIT_RECORDS_CTE, VISITS_CTE, with_ctes
 from visitlake.session import unique_dir
 from visitlake.tables import Warehouse
 
@@ -97,3 +98,34 @@ def table_visit_count_text_report(spark: SparkSession, folder: str) -> DataFrame
     path = unique_dir(spark, "report")
     write_counts_text(counts.count_stored(visits, "page"), "page", path)
     return read_text_lines(spark, path)
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_CURRENT_STATS = """,
+current_stats AS (
+  SELECT 'stats_country' AS stat_table, country AS group_value, count(*) AS visit_count FROM visits GROUP BY country
+  UNION ALL SELECT 'stats_user_id', user_id, count(*) FROM visits GROUP BY user_id
+  UNION ALL SELECT 'stats_page', page, count(*) FROM visits GROUP BY page
+)"""
+
+REBUILD_VISIT_STATS_SQL = with_ctes(VISITS_CTE + _CURRENT_STATS, "SELECT * FROM current_stats")
+
+SAVE_VISIT_STATS_SQL = with_ctes(
+    VISITS_CTE + _CURRENT_STATS,
+    """
+SELECT * FROM current_stats
+UNION ALL
+SELECT DISTINCT s.stat_table, s.group_value, s.visit_count FROM stats_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM current_stats c WHERE c.stat_table = s.stat_table AND c.group_value = s.group_value)
+""",
+)
+
+VISIT_COUNT_TEXT_REPORT_SQL = with_ctes(
+    VISIT_RECORDS_CTE,
+    "SELECT country || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM v_records GROUP BY country",
+)
+
+TABLE_VISIT_COUNT_TEXT_REPORT_SQL = with_ctes(
+    VISITS_CTE, "SELECT page || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM visits GROUP BY page"
+)

@@ -109,3 +109,37 @@ enriched AS (
 
 def with_ctes(ctes: str, body: str) -> str:
     return f"WITH {ctes.strip()}\n{body.strip()}\n"
+
+
+# Quoted-CSV splitting: a field is either enclosed in double quotes (doubled
+# quotes inside) or free of commas and quotes; a line that does not parse is
+# rejected. Enclosing quotes are removed, trailing empty fields dropped.
+_CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+
+
+def csv_fields(line: str) -> str:
+    raw = (
+        f"list_transform(regexp_extract_all(',' || {line}, ',({_CSV_FIELD})', 1), "
+        "f -> CASE WHEN starts_with(f, '\"') THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
+    )
+    valid = f"regexp_full_match({line}, '(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*')"
+    keep = (
+        f"CASE WHEN list_bool_or(list_transform({raw}, x -> x <> '')) "
+        f"THEN len({raw}) - list_position(list_reverse(list_transform({raw}, x -> x <> '')), true) + 1 ELSE 0 END"
+    )
+    return f"CASE WHEN {valid} THEN list_slice({raw}, 1, {keep}) END"
+
+
+VISITS_CSV_CTE = VISITS_CTE.replace(
+    """CASE WHEN starts_with(line, 'visit_id') THEN NULL
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS fields""",
+    f"CASE WHEN starts_with(line, 'visit_id') THEN NULL ELSE {csv_fields('line')} END AS fields",
+)
+
+USERS_CSV_CTE = USERS_CTE.replace(
+    """CASE WHEN starts_with(line, 'user_id') THEN NULL
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS fields""",
+    f"CASE WHEN starts_with(line, 'user_id') THEN NULL ELSE {csv_fields('line')} END AS fields",
+)
