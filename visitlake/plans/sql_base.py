@@ -120,12 +120,12 @@ _CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
 def csv_fields(line: str) -> str:
     raw = (
         f"list_transform(regexp_extract_all(',' || {line}, ',({_CSV_FIELD})', 1), "
-        "f -> CASE WHEN starts_with(f, '\"') THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
+        "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
     )
     valid = f"regexp_full_match({line}, '(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*')"
     keep = (
-        f"CASE WHEN list_bool_or(list_transform({raw}, x -> x <> '')) "
-        f"THEN len({raw}) - list_position(list_reverse(list_transform({raw}, x -> x <> '')), true) + 1 ELSE 0 END"
+        f"CASE WHEN list_bool_or(list_transform({raw}, lambda x: x <> '')) "
+        f"THEN len({raw}) - list_position(list_reverse(list_transform({raw}, lambda x: x <> '')), true) + 1 ELSE 0 END"
     )
     return f"CASE WHEN {valid} THEN list_slice({raw}, 1, {keep}) END"
 
