@@ -74,3 +74,53 @@ def keyed_user_changes(changes: DataFrame) -> DataFrame:
         F.when(key == "", F.raise_error(F.lit("empty user_id in profile changes"))).otherwise(key),
     )
     return latest_per_key(rows, USERS.key, USERS.value_columns, ["batch_no"])
+
+
+def change_precedence_columns(columns: list[str]) -> list[str]:
+    """Names of the columns recording which change batch supplied each value."""
+    return [f"{c}_batch" for c in columns]
+
+
+def apply_changes_in_any_order(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply profile changes so that arrival order does not matter.
+
+    ``current`` holds the users columns plus ``<column>_batch``, the batch that
+    supplied each value (null for values from a bulk load). Per key and column,
+    the value with the greatest (batch, value) wins, and a loaded value loses
+    to any change. Applying the same changes again changes nothing.
+    """
+    cols = USERS.value_columns
+    best = keyed_changes_with_batch(changes)
+    old, new = current.alias("old"), best.alias("new")
+    joined = old.join(new, F.col("old.key") == F.col("new.key"), "full_outer")
+    picked = []
+    for c in cols:
+        old_pick = F.when(
+            F.col(f"old.{c}").isNotNull(),
+            F.struct(F.coalesce(F.col(f"old.{c}_batch"), F.lit(-(2**31))).alias("b"), F.col(f"old.{c}").alias("v")),
+        )
+        new_pick = F.col(f"new.{c}_pick")
+        picked.append(F.greatest(old_pick, new_pick).alias(f"_{c}"))
+    merged = joined.select(F.coalesce(F.col("new.key"), F.col("old.key")).alias("key"), *picked)
+    out = merged.select(
+        "key",
+        *[F.col(f"_{c}.v").alias(c) for c in cols],
+        *[F.when(F.col(f"_{c}.b") > -(2**31), F.col(f"_{c}.b")).cast("int").alias(f"{c}_batch") for c in cols],
+    )
+    return out.dropna(how="all", subset=cols)
+
+
+def keyed_changes_with_batch(changes: DataFrame) -> DataFrame:
+    """Per changed key and column, the (batch_no, value) that wins, or null."""
+    key = strip_controls("user_id")
+    rows = changes.withColumn(
+        "key", F.when(key == "", F.raise_error(F.lit("empty user_id in profile changes"))).otherwise(key)
+    )
+    return rows.groupBy("key").agg(
+        *[
+            F.max(
+                F.when(F.col(c).isNotNull(), F.struct(F.col("batch_no").cast("int").alias("b"), F.col(c).alias("v")))
+            ).alias(f"{c}_pick")
+            for c in USERS.value_columns
+        ]
+    )

@@ -105,23 +105,31 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(catalog.name))
         return self.read(catalog.name)
 
-    def upsert(self, catalog: Catalog, batch: DataFrame) -> DataFrame:
+    def upsert(self, catalog: Catalog, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
         """Merge one row per key into the table and publish the result.
 
         New keys are inserted; for stored keys each non-null supplied value
         replaces the stored one and a null keeps it. A row whose values are all
-        null after the merge is not stored.
+        null after the merge is not stored. ``keys`` overrides the catalog key
+        for tables identified by several columns.
         """
+        keys = keys or [catalog.key]
         current = self.read(catalog.name)
-        merged = merge_rows(current, batch, catalog.key, catalog.value_columns)
+        columns = [c for c in catalog.stored_columns if c not in keys]
+        merged = merge_rows(current, batch, keys, columns)
         return self.publish(catalog, merged)
 
 
-def merge_rows(current: DataFrame, batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def merge_rows(current: DataFrame, batch: DataFrame, keys: str | list[str], columns: list[str]) -> DataFrame:
     """Column-wise upsert of ``batch`` (one row per key) over ``current``."""
+    keys = [keys] if isinstance(keys, str) else keys
     old, new = current.alias("old"), batch.alias("new")
-    merged = old.join(new, F.col(f"old.{key}") == F.col(f"new.{key}"), "full_outer").select(
-        F.coalesce(F.col(f"new.{key}"), F.col(f"old.{key}")).alias(key),
+    cond = None
+    for k in keys:
+        c = F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}"))
+        cond = c if cond is None else cond & c
+    merged = old.join(new, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"new.{k}"), F.col(f"old.{k}")).alias(k) for k in keys],
         *[F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}")).alias(c) for c in columns],
     )
     return merged.dropna(how="all", subset=columns)
