@@ -110,13 +110,13 @@ def enrich_bucketed(
     serialise one task. ``visits_files`` reads the same visits by path, without
     bucketing, so the hot users' rows are scanned by many tasks.
     """
-    profiles = _profiles(users_bucketed)
+    profiles = _profiles(users_bucketed).hint("merge")
     v = visits_bucketed.select(*VISIT_COLUMNS)
     if not hot:
         return _finish(v.join(profiles, v["user_id"] == profiles["_user_key"], "inner"))
     cold = v.where(~F.col("user_id").isin(hot))
     cold_joined = cold.join(profiles, cold["user_id"] == profiles["_user_key"], "inner")
-    hot_profiles = F.broadcast(profiles.where(F.col("_user_key").isin(hot)))
+    hot_profiles = F.broadcast(_profiles(users_bucketed).where(F.col("_user_key").isin(hot)))
     source = (visits_files if visits_files is not None else visits_bucketed).select(*VISIT_COLUMNS)
     hot_visits = source.where(F.col("user_id").isin(hot))
     hot_joined = hot_visits.join(hot_profiles, hot_visits["user_id"] == hot_profiles["_user_key"], "inner")
