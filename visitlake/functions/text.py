@@ -26,15 +26,26 @@ def drop_trailing_cr(col: Column | str) -> Column:
     return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
+def _without_trailing_commas(line: Column) -> Column:
+    return F.rtrim(line, F.lit(","))
+
+
 def positional_fields(line: Column) -> Column:
     """Split at every comma with no quoting; empty fields at the end are dropped.
 
     A blank line, or one made only of commas, gives no fields at all.
     """
-    body = F.regexp_replace(line, r",+\z", "")
+    body = _without_trailing_commas(line)
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
+def positional_field_count(line: Column) -> Column:
+    """Number of fields ``positional_fields`` gives, counted without splitting."""
+    body = _without_trailing_commas(line)
+    commas = F.length(body) - F.length(F.replace(body, F.lit(","), F.lit("")))
+    return F.when(body == "", F.lit(0)).otherwise(commas + 1)
+
+
 def drop_trailing_empty(fields: Column) -> Column:
     """Drop the empty strings at the end of an array of fields."""
     last_filled = F.array_position(F.reverse(F.transform(fields, lambda f: f != "")), True)
@@ -57,4 +68,6 @@ def csv_fields(line: Column) -> Column:
             F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
-    return F.when(line.rlike(_CSV_LINE), drop_trailing_empty(unquoted))
+    parsed = F.when(line.rlike(_CSV_LINE), drop_trailing_empty(unquoted))
+    # Without a double quote, quoted-CSV and positional splitting agree.
+    return F.when(line.contains('"'), parsed).otherwise(positional_fields(line))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.functions.text import csv_fields, drop_trailing_cr, positional_fields
+from visitlake.functions.text import csv_fields, drop_trailing_cr, positional_field_count, positional_fields
 
 VISIT_FIELDS = ("visit_id", "user_id", "page", "country", "timestamp")
 PROFILE_FIELDS = ("user_id", "first_name", "last_name", "age", "gender")
@@ -29,25 +29,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, fields: Sequence[str], split: str = "positional") -> DataFrame:
-    """Add ``is_header``, ``fields`` (null for headers or unparsable CSV) and
-    ``field_count`` and ``accepted`` to each line."""
+    """Add ``is_header``, ``field_count`` (null for headers or unparsable CSV)
+    and ``accepted`` to each line."""
     header = F.col("line").startswith(fields[0])
-    parts = F.when(~header, SPLITTERS[split](F.col("line")))
+    if split == "positional":
+        count = positional_field_count(F.col("line"))
+    else:
+        count = F.size(SPLITTERS[split](F.col("line")))
     return (
         lines.withColumn("is_header", header)
-        .withColumn("fields", parts)
-        .withColumn("field_count", F.size("fields"))
+        .withColumn("field_count", F.when(~header & (count >= 0), count))
         .withColumn("accepted", F.coalesce(F.col("field_count") == len(fields), F.lit(False)))
     )
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str], split: str = "positional") -> DataFrame:
-    """Accepted records with their fields named, values verbatim."""
-    classified = classify_lines(lines, fields, split).where("accepted")
-    return classified.select(
+    """Accepted records with their fields named, values verbatim.
+
+    Positional lines are accepted on a comma count, so the split itself runs
+    only once, on accepted lines.
+    """
+    header = F.col("line").startswith(fields[0])
+    if split == "positional":
+        accepted = lines.where(~header & (positional_field_count(F.col("line")) == len(fields)))
+        parts = accepted.select("file_name", "line_no", positional_fields(F.col("line")).alias("_f"))
+    else:
+        parsed = lines.where(~header).select("file_name", "line_no", SPLITTERS[split](F.col("line")).alias("_f"))
+        parts = parsed.where(F.size("_f") == len(fields))
+    return parts.select(
         "file_name",
         "line_no",
-        *[F.col("fields").getItem(i).alias(name) for i, name in enumerate(fields)],
+        *[F.col("_f").getItem(i).alias(name) for i, name in enumerate(fields)],
     )
 
 

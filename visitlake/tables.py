@@ -32,6 +32,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
+        # Tables this object left empty; upserting into one needs no merge.
+        self._empty: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "web_site") -> Warehouse:
@@ -67,22 +69,30 @@ class Warehouse:
     # -- creating and publishing ---------------------------------------------
 
     def create(self, catalog: Catalog) -> None:
-        """Create the table empty if it is absent."""
+        """Create the table empty if it is absent.
+
+        The first version's folder does not exist yet, which reads as empty.
+        """
         if self.exists(catalog.name):
             return
         location = self._new_version(catalog.name)
-        self.spark.createDataFrame([], catalog.ddl()).write.parquet(location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(catalog.name)} ({catalog.ddl()}) "
             f"USING parquet LOCATION '{location}'"
         )
+        self._empty.add(catalog.name)
 
     def empty(self, catalog: Catalog) -> None:
-        """Create the table, or publish an empty version of it."""
+        """Create the table, or switch it to a new, empty version."""
         if not self.exists(catalog.name):
             self.create(catalog)
-        else:
-            self.publish(catalog, self.spark.createDataFrame([], catalog.ddl()))
+            return
+        self._switch(catalog.name, self._new_version(catalog.name))
+        self._empty.add(catalog.name)
+
+    def _switch(self, table: str, location: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def publish(self, catalog: Catalog, rows: DataFrame, *, sort: bool = True) -> DataFrame:
         """Write ``rows`` as the table's next version and switch the table to it.
@@ -101,8 +111,8 @@ class Warehouse:
             .option(f"parquet.bloom.filter.enabled#{catalog.key}", "true")
             .parquet(location)
         )
-        self.spark.sql(f"ALTER TABLE {self.qualified(catalog.name)} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.qualified(catalog.name))
+        self._switch(catalog.name, location)
+        self._empty.discard(catalog.name)
         return self.read(catalog.name)
 
     def upsert(self, catalog: Catalog, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -116,7 +126,10 @@ class Warehouse:
         keys = keys or [catalog.key]
         current = self.read(catalog.name)
         columns = [c for c in catalog.stored_columns if c not in keys]
-        merged = merge_rows(current, batch, keys, columns)
+        if catalog.name in self._empty:
+            merged = batch.dropna(how="all", subset=columns)
+        else:
+            merged = merge_rows(current, batch, keys, columns)
         return self.publish(catalog, merged)
 
 
