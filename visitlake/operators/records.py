@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitlake.catalogs import USERS, VISITS, Catalog
 from visitlake.functions.text import strip_controls
 from visitlake.functions.values import export_date
-from visitlake.tables import latest_per_key
+from visitlake.tables import latest_per_key, latest_record_per_key
 
 # Profile export files are ordered by the date in their name, then by name.
 USERS_FILE_DATE_STEM = r"users_[A-Za-z]+_"
@@ -45,8 +45,8 @@ def keyed_visits(records: DataFrame, batch: Column | None = None) -> DataFrame:
     byte order, then the greatest value. ``visit_id`` is not stored.
     """
     keyed = with_key(trimmed(records, ["visit_id", "user_id", "page", "country", "timestamp"]), VISITS)
-    order: list[Column | str] = ([batch] if batch is not None else []) + ["visit_id"]
-    return latest_per_key(keyed, VISITS.key, VISITS.value_columns, order)
+    order: list[Column | str] = ([batch] if batch is not None else []) + ["visit_id", "page"]
+    return latest_record_per_key(keyed, VISITS.key, VISITS.value_columns, order)
 
 
 def keyed_users(records: DataFrame, batch_order: list[Column] | None = None) -> DataFrame:

@@ -25,7 +25,24 @@ SPLITTERS = {"positional": positional_fields, "csv": csv_fields}
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table, removing the one carriage return CRLF files leave."""
-    return spark.read.parquet(path).select("file_name", "line_no", drop_trailing_cr("line").alias("line"))
+    lines = spread(spark.read.parquet(path))
+    return lines.select("file_name", "line_no", drop_trailing_cr("line").alias("line"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input read as fewer splits than the cluster has cores one
+    round-robin shuffle, so parsing uses every core.
+
+    A large input already has many splits and passes through untouched; a
+    small one (a single Parquet row group, say) would otherwise be parsed by
+    one task.
+    """
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def classify_lines(lines: DataFrame, fields: Sequence[str], split: str = "positional") -> DataFrame:

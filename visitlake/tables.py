@@ -163,3 +163,12 @@ def latest_per_key(rows: DataFrame, key: str, columns: list[str], order: list[Co
         ]
     )
     return picked.dropna(how="all", subset=columns)
+
+
+def latest_record_per_key(rows: DataFrame, key: str, columns: list[str], order: list[Column | str]) -> DataFrame:
+    """Keep, per key, the whole row that is greatest in ``order`` and then in
+    ``columns``; one struct aggregate, partially computed before the shuffle."""
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], *[F.col(c) for c in columns])
+    best = rows.groupBy(key).agg(F.max(packed).alias("_best"))
+    return best.select(key, *[F.col("_best")[c].alias(c) for c in columns])
