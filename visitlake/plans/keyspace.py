@@ -126,6 +126,12 @@ def layout_report(warehouse: Warehouse, names: dict[str, str]) -> DataFrame:
     return out
 
 
+def visits_layout_files(spark: SparkSession, folder: str) -> DataFrame:
+    """File count and sizes of the visits table in each of the three layouts."""
+    wh, visits = visits_table(spark, folder)
+    return layout_report(wh, write_layouts(wh, visits))
+
+
 def arrange_visits_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The visits table written unsorted, key-sorted and key-hashed; returns
     the rows of each layout's table with the layout name."""

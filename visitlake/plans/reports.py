@@ -84,6 +84,35 @@ def rebuild_visit_stats(spark: SparkSession, folder: str) -> DataFrame:
     return store_stats(wh, visits, replace=True)
 
 
+def stats_snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored statistics against counts from the current visits, per group.
+
+    One row per (stat_table, group_value) in either side: ``stored_count`` from
+    the snapshot, ``current_count`` from the visits table (null where absent)
+    and their difference, so a save or rebuild can be reviewed before it runs.
+    """
+    _, visits = visits_table(spark, folder)
+    current = None
+    for by in COUNTABLE:
+        part = counts.count_stored(visits, by).select(
+            F.lit(f"stats_{by}").alias("stat_table"), F.col(by).alias("group_value"), F.col("visit_count").alias("current_count")
+        )
+        current = part if current is None else current.unionByName(part)
+    stored = (
+        inputs.stats_snapshot(spark, folder)
+        .select("stat_table", "group_value", F.col("visit_count").cast("bigint").alias("stored_count"))
+        .dropDuplicates(["stat_table", "group_value"])
+    )
+    joined = stored.join(current, ["stat_table", "group_value"], "full_outer")
+    return joined.select(
+        "stat_table",
+        "group_value",
+        "stored_count",
+        "current_count",
+        (F.col("current_count") - F.col("stored_count")).alias("difference"),
+    )
+
+
 def visit_count_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per raw country value from the lines, as a text report read back."""
     path = unique_dir(spark, "report")
@@ -129,3 +158,13 @@ VISIT_COUNT_TEXT_REPORT_SQL = with_ctes(
 TABLE_VISIT_COUNT_TEXT_REPORT_SQL = with_ctes(
     VISITS_CTE, "SELECT page || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM visits GROUP BY page"
 )
+
+STATS_SNAPSHOT_DRIFT_SQL = with_ctes(
+    VISITS_CTE + _CURRENT_STATS,
+    """
+SELECT coalesce(s.stat_table, c.stat_table) AS stat_table, coalesce(s.group_value, c.group_value) AS group_value,
+       s.visit_count AS stored_count, c.visit_count AS current_count, c.visit_count - s.visit_count AS difference
+FROM (SELECT DISTINCT stat_table, group_value, visit_count FROM stats_snapshot) s
+FULL OUTER JOIN current_stats c ON s.stat_table = c.stat_table AND s.group_value = c.group_value
+""",
+)
