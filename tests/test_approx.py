@@ -49,3 +49,17 @@ def test_split_points_balance_ranges(spark, medium):
     for k in keys:
         sizes[sum(1 for p in points if p.encode() <= k.encode())] += 1
     assert all(abs(s - n / 7) <= 0.01 * n for s in sizes)
+
+
+def test_split_points_from_a_sample(spark, medium):
+    from visitlake.operators.keyspace import split_points
+    from visitlake.plans.loading import visits_table
+
+    _, visits = visits_table(spark, medium)
+    keys = sorted(r.key for r in visits.select("key").collect())
+    n = len(keys)
+    points = [r.split_point for r in split_points(visits, 7, sample_rows=20_000).orderBy("split_no").collect()]
+    sizes = [0] * 7
+    for k in keys:
+        sizes[sum(1 for p in points if p.encode() <= k.encode())] += 1
+    assert sum(sizes) == n and all(abs(s - n / 7) <= 0.01 * n for s in sizes)

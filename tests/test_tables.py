@@ -143,3 +143,17 @@ def test_keyed_visits_pick_greatest_visit_id(spark, lines_df):
     assert [(r.key, r.page) for r in rows] == [("FR#u#t", "/z")]
     rows = keyed_visits(parse_lines(lines.where("line_no < 4"), VISIT_FIELDS)).collect()
     assert [(r.key, r.page) for r in rows] == [("FR#u#t", "/c")]
+
+
+def test_layouts_hold_the_same_rows(spark, small):
+    from visitlake.plans.keyspace import layout_report, write_layouts
+    from visitlake.plans.loading import visits_table
+
+    wh, visits = visits_table(spark, small)
+    names = write_layouts(wh, visits, partitions=4)
+    expected = stored(wh, "visits")
+    for table in names.values():
+        assert stored(wh, table) == expected
+    report = {r.layout: r for r in layout_report(wh, names).collect()}
+    assert set(report) == {"unsorted", "sorted", "hashed"}
+    assert all(r.files >= 1 and r.total_bytes > 0 for r in report.values())
