@@ -106,3 +106,23 @@ def preview(table: DataFrame, n: int = 20, key: str = "key") -> DataFrame:
     """The ``n`` rows with the smallest keys, values untruncated."""
     return table.orderBy(key).limit(n)
 
+
+
+def get_rows(table: DataFrame, keys, key: str = "key") -> DataFrame:
+    """Rows with exactly the given keys.
+
+    A short Python list becomes an ``IN`` filter that reaches Parquet (row-group
+    statistics and the key Bloom filter skip data); a DataFrame of keys is
+    matched with a semi join.
+    """
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull())
+        return table.join(wanted, key, "left_semi")
+    return table.where(F.col(key).isin(list(keys)))
+
+
+def scan_prefix(table: DataFrame, *parts: str, key: str = "key", sep: str = "#") -> DataFrame:
+    """Rows whose key begins with the given leading key fields and a separator,
+    such as one country or one user in a country. The filter reaches Parquet."""
+    prefix = sep.join(parts) + sep
+    return table.where(F.col(key).startswith(prefix))

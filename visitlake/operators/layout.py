@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LAYOUTS = ("unsorted", "sorted", "hashed")
+EXTRA_LAYOUTS = ("ranges",)
 
 
 def arrange(df: DataFrame, layout: str, partitions: int | None = None, key: str = "key") -> DataFrame:
     """Lay rows out ``unsorted`` (as they come, no shuffle), ``sorted`` (range
-    partitioned and sorted by key) or ``hashed`` (hash partitioned by key)."""
+    partitioned and sorted by key), ``hashed`` (hash partitioned by key) or
+    ``ranges`` (one partition per visits key range, sorted by key)."""
     if layout == "unsorted":
         return df
     if layout == "sorted":
@@ -18,6 +20,10 @@ def arrange(df: DataFrame, layout: str, partitions: int | None = None, key: str
         return ranged.sortWithinPartitions(key)
     if layout == "hashed":
         return df.repartition(partitions, key) if partitions else df.repartition(key)
+    if layout == "ranges":
+        from visitlake.catalogs import VISIT_SPLIT_POINTS
+
+        return cluster_by_splits(df, VISIT_SPLIT_POINTS, key)
     raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}")
 
 
@@ -30,3 +36,22 @@ def file_stats(spark, path: str) -> DataFrame:
         .load(path)
         .select("path", "length")
     )
+
+
+def cluster_by_splits(df: DataFrame, split_points, key: str = "key", per_range: int = 1) -> DataFrame:
+    """Give every key range under ``split_points`` its own partitions, sorted by key.
+
+    Range ``i`` holds the keys with ``i`` split points at or below them, so a
+    file never straddles two ranges. With ``per_range`` above one, each range is
+    spread over that many partitions by a hash of the key, which keeps a large
+    range from being written by one task.
+    """
+    from visitlake.functions.values import range_id
+
+    ranges = len(split_points) + 1
+    rid = range_id(key, split_points)
+    if per_range > 1:
+        part = rid * per_range + F.pmod(F.xxhash64(key), F.lit(per_range)).cast("int")
+    else:
+        part = rid
+    return df.repartitionById(ranges * per_range, part).sortWithinPartitions(key)

@@ -124,3 +124,14 @@ def keyed_changes_with_batch(changes: DataFrame) -> DataFrame:
             for c in USERS.value_columns
         ]
     )
+
+
+def conform(df: DataFrame, catalog: Catalog) -> DataFrame:
+    """Keep the catalog's key and columns, named by stored qualifier, as text.
+
+    Columns the catalog does not list (such as ``visit_id``) are dropped.
+    """
+    return df.select(
+        F.col(catalog.key).cast("string").alias(catalog.key),
+        *[F.col(c.name).cast("string").alias(c.qualifier) for c in catalog.columns],
+    )
