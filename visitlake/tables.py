@@ -94,17 +94,20 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(table))
 
-    def publish(self, catalog: Catalog, rows: DataFrame, *, sort: bool = True) -> DataFrame:
+    def publish(self, catalog: Catalog, rows: DataFrame, *, sort: bool = True, ranged: bool = False) -> DataFrame:
         """Write ``rows`` as the table's next version and switch the table to it.
 
         With ``sort`` the rows are range-partitioned and sorted by key, so each
         file holds one contiguous key interval and Parquet statistics let key,
-        prefix and range filters skip files and row groups.
+        prefix and range filters skip files and row groups. ``ranged`` says the
+        rows are already range-partitioned by key and only need sorting.
         """
         self.require(catalog.name)
         stored = rows.select(*catalog.stored_columns)
         if sort:
-            stored = stored.repartitionByRange(F.col(catalog.key)).sortWithinPartitions(catalog.key)
+            if not ranged:
+                stored = stored.repartitionByRange(F.col(catalog.key))
+            stored = stored.sortWithinPartitions(catalog.key)
         location = self._new_version(catalog.name)
         (
             stored.write.mode("errorifexists")
@@ -124,17 +127,39 @@ class Warehouse:
         for tables identified by several columns.
         """
         keys = keys or [catalog.key]
-        current = self.read(catalog.name)
         columns = [c for c in catalog.stored_columns if c not in keys]
         if catalog.name in self._empty:
-            merged = batch.dropna(how="all", subset=columns)
-        else:
-            merged = merge_rows(current, batch, keys, columns)
-        return self.publish(catalog, merged)
+            return self.publish(catalog, batch.dropna(how="all", subset=columns))
+        current = self.read(catalog.name)
+        merged = merge_ranged(current, batch.select(*catalog.stored_columns), keys, columns)
+        return self.publish(catalog, merged, ranged=len(keys) == 1 and keys[0] == catalog.key)
+
+
+def merge_ranged(current: DataFrame, batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Column-wise upsert of ``batch`` (one row per key) over ``current`` with
+    one shuffle.
+
+    Both sides are range-partitioned by key together; each key's stored and
+    supplied rows then meet in one task, where the supplied non-null value
+    wins per column. The output stays range-partitioned, ready to be written
+    sorted.
+    """
+    both = current.select(*keys, *columns, F.lit(0).alias("_src")).unionByName(
+        batch.select(*keys, *columns, F.lit(1).alias("_src"))
+    )
+    ranged = both.repartitionByRange(*[F.col(k) for k in keys])
+    merged = ranged.groupBy(*keys).agg(
+        *[
+            F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_src"), F.col(c).alias("v"))))["v"].alias(c)
+            for c in columns
+        ]
+    )
+    return merged.dropna(how="all", subset=columns)
 
 
 def merge_rows(current: DataFrame, batch: DataFrame, keys: str | list[str], columns: list[str]) -> DataFrame:
-    """Column-wise upsert of ``batch`` (one row per key) over ``current``."""
+    """Column-wise upsert of ``batch`` (one row per key) over ``current`` as a
+    full outer join; the same rows as ``merge_ranged``."""
     keys = [keys] if isinstance(keys, str) else keys
     old, new = current.alias("old"), batch.alias("new")
     cond = None
