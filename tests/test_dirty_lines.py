@@ -155,3 +155,10 @@ def test_later_export_date_wins(spark, lines_df):
     users = bulk_load_users(wh, full.unionByName(delta))
     row = users.collect()[0]
     assert (row.first_name, row.age) == ("New", "31")
+
+
+def test_hot_values_find_the_heavy_user(spark):
+    rows = [("hot",)] * 400 + [(f"u{i}",) for i in range(600)]
+    df = spark.createDataFrame(rows, "user_id string").repartition(4)
+    assert joins.hot_values(df, "user_id", min_share=0.05) == ["hot"]
+    assert joins.hot_values(df.limit(0), "user_id", min_share=0.05) == []

@@ -27,25 +27,24 @@ def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_values(df: DataFrame, column: str, min_share: float) -> list[str]:
-    """Values of ``column`` holding at least ``min_share`` of the rows.
-
-    At most ``1 / min_share`` values can qualify, so the list is bounded no
-    matter how large ``df`` grows. Counting uses a partial aggregation.
+def hot_values(df: DataFrame, column: str, min_share: float, tracked: int = 10_000) -> list[str]:
+    """Values of ``column`` holding about ``min_share`` of the rows or more.
+
+    One pass: a frequent-items sketch (bounded memory per task, merged once)
+    and the row count. Each estimate is within about ``3.5 / tracked`` of the
+    rows, so values near the threshold may fall either way, which only decides
+    whether they are salted. At most ``1 / min_share`` values qualify, so the
+    list is bounded however large ``df`` grows.
     """
-    total = df.count()
-    if total == 0:
+    limit = int(1 / min_share) + 1
+    row = df.agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.expr(f"approx_top_k(`{column}`, {limit}, {int(tracked)})").alias("_top"),
+    ).first()
+    if row is None or not row["_total"]:
         return []
-    threshold = max(1, int(total * min_share))
-    rows = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
-        .limit(int(1 / min_share) + 1)
-        .collect()
-    )
-    return [r[column] for r in rows]
+    threshold = row["_total"] * min_share
+    return [t["item"] for t in row["_top"] if t["item"] is not None and t["count"] >= threshold]
 
 
 def _profiles(users: DataFrame) -> DataFrame:
