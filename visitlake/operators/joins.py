@@ -85,7 +85,7 @@ def enrich_shuffle(visits: DataFrame, users: DataFrame, hot: list[str] | None =
     return _finish(v.join(profiles.hint("shuffle_hash"), cond, "inner"))
 
 
-def enrich(visits: DataFrame, users: DataFrame, strategy: str = "auto", broadcast_max_rows: int = 2_000_000) -> DataFrame:
+def enrich(visits: DataFrame, users: DataFrame, strategy: str = "auto", broadcast_max_rows: int = 500_000) -> DataFrame:
     """Enrich visits; ``strategy`` is ``auto``, ``broadcast`` or ``shuffle``.
 
     ``auto`` and ``broadcast`` broadcast users only when they have at most
