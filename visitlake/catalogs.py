@@ -14,7 +14,7 @@ A missing ``type`` means ``string``.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Split points of the visits table: its keys fall into seven byte ranges.
 VISIT_SPLIT_POINTS = ("BE", "DZ", "ES", "FR", "UK", "USA")
@@ -39,7 +39,6 @@ class Catalog:
     split_points: tuple[str, ...] = ()
     namespace: str = "default"
     key_sep: str = "#"
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def value_columns(self) -> list[str]:

@@ -157,22 +157,6 @@ def merge_ranged(current: DataFrame, batch: DataFrame, keys: list[str], columns:
     return merged.dropna(how="all", subset=columns)
 
 
-def merge_rows(current: DataFrame, batch: DataFrame, keys: str | list[str], columns: list[str]) -> DataFrame:
-    """Column-wise upsert of ``batch`` (one row per key) over ``current`` as a
-    full outer join; the same rows as ``merge_ranged``."""
-    keys = [keys] if isinstance(keys, str) else keys
-    old, new = current.alias("old"), batch.alias("new")
-    cond = None
-    for k in keys:
-        c = F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}"))
-        cond = c if cond is None else cond & c
-    merged = old.join(new, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"new.{k}"), F.col(f"old.{k}")).alias(k) for k in keys],
-        *[F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}")).alias(c) for c in columns],
-    )
-    return merged.dropna(how="all", subset=columns)
-
-
 def latest_per_key(rows: DataFrame, key: str, columns: list[str], order: list[Column | str]) -> DataFrame:
     """Collapse rows sharing a key, column by column.
 
