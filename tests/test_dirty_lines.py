@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from visitlake.catalogs import USERS, VISIT_SPLIT_POINTS, VISITS
 from visitlake.operators import counts, joins, keyspace
 from visitlake.plans.loading import bulk_load_users, bulk_load_visits
-from visitlake.sources.lines import PROFILE_FIELDS, VISIT_FIELDS, parse_lines, quarantined_lines
+from visitlake.sources.lines import VISIT_FIELDS, parse_lines, quarantined_lines
 from visitlake.tables import TableMissing, Warehouse
 
 DIRTY_VISITS = [
