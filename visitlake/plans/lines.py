@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlake.catalogs import Catalog, Column
 from visitlake.operators import quality
 from visitlake.plans import inputs
-from visitlake.plans.sql_base import PROFILE_RECORDS_CTE, VISIT_RECORDS_CTE, VISITS_CTE, visit_time, with_ctes
+from visitlake.plans.sql_base import PROFILE_RECORDS_CTE, STRIP, VISIT_RECORDS_CTE, VISITS_CTE, visit_time, with_ctes
 from visitlake.sources.lines import VISIT_FIELDS, classify_lines, quarantined_lines
 from visitlake.tables import Warehouse
 
@@ -118,9 +118,9 @@ LATE_VISIT_LINES_SQL = with_ctes(
 SELECT file_name, line_no, visit_id, visit_time,
        CAST(floor(epoch(window_start) - epoch(visit_time)) AS BIGINT) AS lateness_seconds
 FROM (
-  SELECT file_name, line_no, visit_id, {visit_time('"timestamp"')} AS visit_time,
+  SELECT file_name, line_no, visit_id, {visit_time(STRIP.format('"timestamp"'))} AS visit_time,
          CAST(try_strptime(nullif(regexp_extract(regexp_extract(file_name, '[^/]*$'), 'visits_([0-9]{{8}})', 1), ''), '%Y%m%d') AS TIMESTAMP) AS window_start
-  FROM v_trimmed
+  FROM v_records
 ) WHERE visit_time < window_start
 """,
 )
