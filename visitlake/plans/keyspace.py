@@ -97,12 +97,18 @@ def invalid_profile_values(spark: SparkSession, folder: str) -> DataFrame:
 def write_layouts(warehouse: Warehouse, rows: DataFrame, partitions: int | None = None) -> dict[str, str]:
     """Write ``rows`` once per layout, each as its own table; returns table names."""
     names = {}
+    context = warehouse.spark.sparkContext
     for name in layout.LAYOUTS:
         table = f"visits_{name}"
         location = f"{warehouse.root}/{table}"
-        layout.arrange(rows, name, partitions).write.mode("errorifexists").option("path", location).saveAsTable(
-            warehouse.qualified(table)
-        )
+        # Jobs are labelled per layout so Spark's event log attributes shuffle bytes.
+        context.setJobDescription(f"layout {name}")
+        try:
+            layout.arrange(rows, name, partitions).write.mode("errorifexists").option("path", location).saveAsTable(
+                warehouse.qualified(table)
+            )
+        finally:
+            context.setJobDescription(None)
         names[name] = table
     return names
 

@@ -21,7 +21,13 @@ def shared_dir(spark: SparkSession) -> str:
     set as the checkpoint folder. On a cluster without it, this raises, since a
     machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set: name a folder on shared storage for tables")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
