@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlake.catalogs import VISIT_SPLIT_POINTS
+from visitlake.functions.values import range_id
+
 LAYOUTS = ("unsorted", "sorted", "hashed")
-EXTRA_LAYOUTS = ("ranges",)
 
 
 def arrange(df: DataFrame, layout: str, partitions: int | None = None, key: str = "key") -> DataFrame:
@@ -21,13 +25,11 @@ def arrange(df: DataFrame, layout: str, partitions: int | None = None, key: str
     if layout == "hashed":
         return df.repartition(partitions, key) if partitions else df.repartition(key)
     if layout == "ranges":
-        from visitlake.catalogs import VISIT_SPLIT_POINTS
-
         return cluster_by_splits(df, VISIT_SPLIT_POINTS, key)
-    raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}")
+    raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS + ('ranges',))}")
 
 
-def file_stats(spark, path: str) -> DataFrame:
+def file_stats(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files under ``path`` with their sizes, listed without reading content."""
     return (
         spark.read.format("binaryFile")
@@ -38,7 +40,7 @@ def file_stats(spark, path: str) -> DataFrame:
     )
 
 
-def cluster_by_splits(df: DataFrame, split_points, key: str = "key", per_range: int = 1) -> DataFrame:
+def cluster_by_splits(df: DataFrame, split_points: Sequence[str], key: str = "key", per_range: int = 1) -> DataFrame:
     """Give every key range under ``split_points`` its own partitions, sorted by key.
 
     Range ``i`` holds the keys with ``i`` split points at or below them, so a
@@ -46,8 +48,6 @@ def cluster_by_splits(df: DataFrame, split_points, key: str = "key", per_range:
     spread over that many partitions by a hash of the key, which keeps a large
     range from being written by one task.
     """
-    from visitlake.functions.values import range_id
-
     ranges = len(split_points) + 1
     rid = range_id(key, split_points)
     if per_range > 1:
