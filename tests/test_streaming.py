@@ -77,8 +77,21 @@ def test_enrich_stream_appends_each_line_once(spark, small):
     land(spark, small, landing, names[2:])
     jobs.enrich_stream(jobs.line_stream(spark, landing + "/*"), users, out, checkpoint).awaitTermination()
     jobs.enrich_stream(jobs.line_stream(spark, landing + "/*"), users, out, checkpoint).awaitTermination()
-    got = spark.read.parquet(out)
+    got = jobs.read_enriched_stream(spark, out)
     assert got.count() == got.select("file_name", "line_no").distinct().count()
     from visitlake.streaming.runs import stream_enrich_visits
 
     assert rows(got) == rows(stream_enrich_visits(spark, small))
+
+
+def test_enrich_stream_shuffle_route_gives_same_rows(spark, small):
+    _, users = users_table(spark, small)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    land(spark, small, landing, file_names(spark, small))
+    outs = []
+    for bound in (500_000, 0):
+        out = tempfile.mkdtemp(prefix="out-") + "/enriched"
+        lines = jobs.line_stream(spark, landing + "/*")
+        jobs.enrich_stream(lines, users, out, tempfile.mkdtemp(prefix="ck-"), broadcast_max_rows=bound).awaitTermination()
+        outs.append(rows(jobs.read_enriched_stream(spark, out)))
+    assert outs[0] == outs[1] and len(outs[0]) > 0

@@ -14,6 +14,8 @@ Three physical routes give the same rows:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,21 +53,30 @@ def _profiles(users: DataFrame) -> DataFrame:
     return users.select(F.col("key").alias("_user_key"), *PROFILE_COLUMNS)
 
 
-def _finish(joined: DataFrame) -> DataFrame:
-    return joined.select(*ENRICHED_COLUMNS)
+def _finish(joined: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return joined.select(*carry, *ENRICHED_COLUMNS)
+
 
+def enrich_broadcast(visits: DataFrame, users: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Broadcast hash join; the caller has checked the users side is small.
 
-def enrich_broadcast(visits: DataFrame, users: DataFrame) -> DataFrame:
-    """Broadcast hash join; the caller has checked the users side is small."""
+    ``carry`` names extra visit columns kept in front of the result.
+    """
     profiles = F.broadcast(_profiles(users))
-    v = visits.select(*VISIT_COLUMNS)
-    return _finish(v.join(profiles, v["user_id"] == profiles["_user_key"], "inner"))
+    v = visits.select(*carry, *VISIT_COLUMNS)
+    return _finish(v.join(profiles, v["user_id"] == profiles["_user_key"], "inner"), carry)
 
 
-def enrich_shuffle(visits: DataFrame, users: DataFrame, hot: list[str] | None = None, salts: int | None = None) -> DataFrame:
+def enrich_shuffle(
+    visits: DataFrame,
+    users: DataFrame,
+    hot: list[str] | None = None,
+    salts: int | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Shuffle join on user id with hot users salted over ``salts`` tasks."""
     spark = visits.sparkSession
-    v = visits.select(*VISIT_COLUMNS)
+    v = visits.select(*carry, *VISIT_COLUMNS)
     profiles = _profiles(users)
     if hot is None:
         hot = hot_values(v, "user_id", min_share=0.01)
@@ -82,7 +93,7 @@ def enrich_shuffle(visits: DataFrame, users: DataFrame, hot: list[str] | None =
         cond = (v["user_id"] == profiles["_user_key"]) & (v["_salt"] == profiles["_salt"])
     else:
         cond = v["user_id"] == profiles["_user_key"]
-    return _finish(v.join(profiles.hint("shuffle_hash"), cond, "inner"))
+    return _finish(v.join(profiles.hint("shuffle_hash"), cond, "inner"), carry)
 
 
 def enrich(visits: DataFrame, users: DataFrame, strategy: str = "auto", broadcast_max_rows: int = 500_000) -> DataFrame:

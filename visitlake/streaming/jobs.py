@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitlake.catalogs import USERS, VISITS, Catalog, Column
 from visitlake.functions.text import drop_trailing_cr
 from visitlake.functions.values import visit_time, window_start
+from visitlake.operators import joins
 from visitlake.operators.records import (
     apply_changes_in_any_order,
     change_precedence_columns,
@@ -126,21 +127,38 @@ def daily_page_counts(
     return _start(stream, checkpoint, once)
 
 
-def enrich_stream(lines: DataFrame, users: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def enrich_stream(
+    lines: DataFrame, users: DataFrame, output: str, checkpoint: str, once: bool = True, broadcast_max_rows: int = 500_000
+) -> StreamingQuery:
     """Append enriched records for every accepted line whose user has a profile.
 
-    The users table is fixed for the run; Spark's file sink records which
-    micro-batches it committed, so restarts neither lose nor repeat rows.
+    The users table is fixed for the run. Each micro-batch is joined with the
+    checked broadcast, or with the salted shuffle join when users are too many,
+    and written to its own folder under ``output`` (``batch_id=N``), replaced
+    whole if the micro-batch is replayed, so restarts neither lose nor repeat
+    rows.
     """
-    records = with_key(trimmed(parse_lines(lines, VISIT_FIELDS), list(VISIT_FIELDS)), VISITS)
-    profiles = users.select(F.col("key").alias("_user_key"), *USERS.value_columns)
-    enriched = records.join(profiles, records["user_id"] == profiles["_user_key"], "inner").select(
-        "file_name", "line_no", "key", "visit_id", "page", *USERS.value_columns
-    )
-    stream = enriched.writeStream.outputMode("append").format("parquet").option("path", output)
+    broadcastable = joins.fits_in_rows(users, broadcast_max_rows)
+    carry = ["file_name", "line_no", "visit_id"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = with_key(trimmed(parse_lines(batch, VISIT_FIELDS), list(VISIT_FIELDS)), VISITS)
+        if broadcastable:
+            enriched = joins.enrich_broadcast(records, users, carry=carry)
+        else:
+            enriched = joins.enrich_shuffle(records, users, carry=carry)
+        out = enriched.select("file_name", "line_no", "key", "visit_id", "page", *USERS.value_columns)
+        out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    stream = lines.writeStream.foreachBatch(write)
     return _start(stream, checkpoint, once)
 
 
+def read_enriched_stream(spark: SparkSession, output: str) -> DataFrame:
+    """All rows ``enrich_stream`` has written, without the batch folder column."""
+    return spark.read.parquet(output).drop("batch_id")
+
+
 def ingest_visit_files(
     lines: DataFrame, warehouse: Warehouse, quarantine: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:

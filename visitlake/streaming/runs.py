@@ -39,7 +39,7 @@ def stream_enrich_visits(spark: SparkSession, folder: str) -> DataFrame:
     output = unique_dir(spark, "enriched-stream")
     lines = jobs.line_stream(spark, folder, "visit_lines.parquet")
     jobs.enrich_stream(lines, users, output, unique_dir(spark, "checkpoint")).awaitTermination()
-    return spark.read.parquet(output)
+    return jobs.read_enriched_stream(spark, output)
 
 
 def stream_ingest_visit_files(spark: SparkSession, folder: str) -> DataFrame:
