@@ -157,3 +157,20 @@ def test_layouts_hold_the_same_rows(spark, small):
     report = {r.layout: r for r in layout_report(wh, names).collect()}
     assert set(report) == {"unsorted", "sorted", "hashed"}
     assert all(r.files >= 1 and r.total_bytes > 0 for r in report.values())
+
+
+def test_text_report_order_and_existing_path(spark):
+    import tempfile
+
+    from visitlake.plans.reports import read_text_lines, write_counts_text
+
+    counts_df = spark.createDataFrame(
+        [("USA", 3), ("US", 5), (" FR ", 1), ("", 2), ("fr", 4), ("a\tb", 6)], "country string, visit_count bigint"
+    )
+    path = tempfile.mkdtemp(prefix="report-") + "/out"
+    write_counts_text(counts_df, "country", path)
+    lines = [r.line for r in read_text_lines(spark, path).collect()]
+    assert lines == ["\t2", " FR \t1", "US\t5", "USA\t3", "a\tb\t6", "fr\t4"]
+    with pytest.raises(Exception):
+        write_counts_text(counts_df, "country", path)
+    assert [r.line for r in read_text_lines(spark, path).collect()] == lines

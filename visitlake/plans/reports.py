@@ -27,8 +27,11 @@ def write_counts_text(counts_df: DataFrame, by: str, path: str) -> None:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read report lines back; only ``\\n`` ends a line."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    """Read report lines back in value order; only ``\\n`` ends a line."""
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    count = F.substring_index("line", "\t", -1)
+    value = F.substring("line", F.lit(1), F.length("line") - F.length(count) - 1)
+    return lines.orderBy(value)
 
 
 def stats_rows(warehouse: Warehouse) -> DataFrame:
