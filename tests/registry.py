@@ -70,6 +70,7 @@ CHECKED = {
     "rebuild_visit_stats": (reports.rebuild_visit_stats, reports.REBUILD_VISIT_STATS_SQL),
     "visit_count_text_report": (reports.visit_count_text_report, reports.VISIT_COUNT_TEXT_REPORT_SQL),
     "table_visit_count_text_report": (reports.table_visit_count_text_report, reports.TABLE_VISIT_COUNT_TEXT_REPORT_SQL),
+    "page_variants": (counting.page_variants, counting.PAGE_VARIANTS_SQL),
     "stats_snapshot_drift": (reports.stats_snapshot_drift, reports.STATS_SNAPSHOT_DRIFT_SQL),
     "stream_visit_counts_by_country": (runs.stream_visit_counts_by_country, counting.COUNT_FILE_VISITS_BY_COUNTRY_SQL),
     "stream_daily_page_counts": (runs.stream_daily_page_counts, runs.STREAM_DAILY_PAGE_COUNTS_SQL),

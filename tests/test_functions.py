@@ -8,6 +8,7 @@ from visitlake.catalogs import VISIT_SPLIT_POINTS
 from visitlake.functions import (
     age_band,
     canonical_country,
+    canonical_page,
     csv_fields,
     drop_trailing_cr,
     export_date,
@@ -127,3 +128,8 @@ def test_range_id_follows_byte_order(spark):
 def test_key_prefixes(spark):
     got = one_col(spark, ["FR#00000042#2025-01-01T10:00:00", "nokey", "a##b", ""], key_prefixes)
     assert got == [["FR", "FR#00000042"], [], ["a", "a#"], []]
+
+
+def test_canonical_page(spark):
+    pages = ["/Home/", "/", "//", "/pricing?utm=x", "/Café/", "", "?q=1", "/a/b//", None]
+    assert one_col(spark, pages, canonical_page) == ["/home", "/", "/", "/pricing", "/café", "", "", "/a/b", None]

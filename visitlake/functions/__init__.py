@@ -13,6 +13,7 @@ from visitlake.functions.text import (
 from visitlake.functions.values import (
     age_band,
     canonical_country,
+    canonical_page,
     export_date,
     is_valid_age,
     is_valid_gender,
@@ -25,6 +26,7 @@ __all__ = [
     "CONTROL_CHARS",
     "age_band",
     "canonical_country",
+    "canonical_page",
     "csv_fields",
     "drop_trailing_cr",
     "drop_trailing_empty",

@@ -69,6 +69,15 @@ def canonical_country(country: Column | str) -> Column:
     return F.translate(strip_controls(country), _LOWER, _UPPER)
 
 
+def canonical_page(page: Column | str) -> Column:
+    """Page path with the query string dropped, trailing slashes removed
+    (the root ``/`` stays) and ASCII letters lower-cased."""
+    path = F.substring_index(strip_controls(page), "?", 1)
+    trimmed = F.regexp_replace(path, "/+$", "")
+    rooted = F.when((trimmed == "") & path.startswith("/"), F.lit("/")).otherwise(trimmed)
+    return F.translate(rooted, _UPPER, _LOWER)
+
+
 def range_id(key: Column | str, split_points: Sequence[str]) -> Column:
     """Number of split points at or below the key in byte order (0..len(splits))."""
     splits = F.array(*[F.lit(s) for s in split_points])

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlake.functions.values import canonical_page
 from visitlake.operators import approx, counts
 from visitlake.plans import inputs
 from visitlake.plans.loading import visits_table
@@ -85,6 +86,14 @@ def page_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return counts.share_within(per_page, "country")
 
 
+def page_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pages with their canonical path and stored visits, exposing
+    case, trailing-slash and query-string variants of the same page."""
+    _, visits = visits_table(spark, folder)
+    per_page = counts.count_stored(visits, "page")
+    return per_page.select("page", canonical_page("page").alias("canonical_page"), "visit_count")
+
+
 def visit_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Number of users having each number of stored visits."""
     return counts.histogram(count_table_visits(spark, folder, "user_id"))
@@ -254,3 +263,15 @@ SELECT CAST(date_trunc('month', first_visit) AS DATE) AS month, count(*) AS new_
 FROM (SELECT user_id, min(visit_time) AS first_visit FROM timed GROUP BY user_id) GROUP BY ALL
 """,
 )
+
+PAGE_VARIANTS_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT page,
+       translate(CASE WHEN regexp_replace(split_part(page, '?', 1), '/+$', '') = '' AND starts_with(split_part(page, '?', 1), '/')
+                      THEN '/' ELSE regexp_replace(split_part(page, '?', 1), '/+$', '') END,
+                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS canonical_page,
+       count(*) AS visit_count
+FROM visits GROUP BY page
+""",
+)
