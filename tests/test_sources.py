@@ -97,3 +97,11 @@ def test_conform_keeps_catalog_columns(spark):
         spark.createDataFrame([("f", 1, "9,u,/p,FR,t")], "file_name string, line_no bigint, line string"), VISIT_FIELDS
     ).withColumn("key", F.lit("FR#u#t"))
     assert conform(records, VISITS).columns == ["key", "user_id", "page", "country", "timestamp"]
+
+
+def test_sorted_by_key_and_row_count(spark):
+    from visitlake.operators.keyspace import row_count, sorted_by_key
+
+    df = spark.createDataFrame([("b",), ("B",), ("a",), ("é",), ("",)], "key string")
+    assert [r.key for r in sorted_by_key(df).collect()] == ["", "B", "a", "b", "é"]
+    assert row_count(df).first().row_count == 5

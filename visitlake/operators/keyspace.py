@@ -126,3 +126,13 @@ def scan_prefix(table: DataFrame, *parts: str, key: str = "key", sep: str = "#")
     such as one country or one user in a country. The filter reaches Parquet."""
     prefix = sep.join(parts) + sep
     return table.where(F.col(key).startswith(prefix))
+
+
+def sorted_by_key(table: DataFrame, key: str = "key") -> DataFrame:
+    """Rows in byte order of the key (Spark's default string collation)."""
+    return table.orderBy(key)
+
+
+def row_count(table: DataFrame) -> DataFrame:
+    """One row holding the table's number of rows."""
+    return table.agg(F.count(F.lit(1)).alias("row_count"))
