@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlake.catalogs import USERS, VISITS, VISITS_ENRICHED
 from visitlake.functions.values import age_band
-from visitlake.operators import joins
+from visitlake.operators import joins, layout
 from visitlake.operators.cells import group_families
 from visitlake.plans.loading import users_table, visits_table
 from visitlake.plans.sql_base import ENRICHED_CTE, with_ctes
@@ -57,6 +57,16 @@ def bucketed_copy(warehouse: Warehouse, rows: DataFrame, name: str, column: str,
     return location
 
 
+def bucket_count(spark: SparkSession, location: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Buckets for a copy of the table stored at ``location``: about one per
+    ``target_bytes`` of its files, at least one per core and at most
+    ``spark.sql.shuffle.partitions``. Sizes come from the file listing."""
+    total = layout.file_stats(spark, location).agg(F.sum("length")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    ceiling = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(ceiling, max(cores, -(-total // target_bytes)))
+
+
 def enrich_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich every stored visit and save the result as ``visits_enriched``."""
     return enriched_table(spark, folder)[1]
@@ -72,7 +82,7 @@ def enrich_visits_shuffle(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_visits_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich over copies of both tables bucketed and sorted by user id."""
     wh, visits, users = loaded(spark, folder)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(spark, wh.location(VISITS.name))
     hot = joins.hot_values(visits.select("user_id"), "user_id", min_share=0.01)
     visits_path = bucketed_copy(wh, visits, "visits_by_user", "user_id", buckets, hot)
     bucketed_copy(wh, users, "users_by_user", "key", buckets, [])

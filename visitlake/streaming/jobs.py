@@ -74,6 +74,21 @@ def _start(stream, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _upsert_changed(warehouse: Warehouse, catalog: Catalog, batch: DataFrame, keys: list[str]) -> None:
+    """Upsert the groups a stateful micro-batch updated.
+
+    The micro-batch is kept in memory while it is checked and written, so the
+    stateful plan behind it runs once; a micro-batch that changed nothing
+    (one Spark runs only to move the watermark) publishes no new version.
+    """
+    batch.persist()
+    try:
+        if not batch.isEmpty():
+            warehouse.upsert(catalog, batch, keys=keys)
+    finally:
+        batch.unpersist()
+
+
 def country_counts(lines: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running accepted-line counts per verbatim country value.
 
@@ -84,7 +99,7 @@ def country_counts(lines: DataFrame, warehouse: Warehouse, checkpoint: str, once
     counts = parse_lines(lines, VISIT_FIELDS).groupBy("country").agg(F.count(F.lit(1)).alias("visit_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.upsert(COUNTRY_COUNTS, batch)
+        _upsert_changed(warehouse, COUNTRY_COUNTS, batch, [COUNTRY_COUNTS.key])
 
     stream = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(stream, checkpoint, once)
@@ -121,7 +136,7 @@ def daily_page_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.upsert(DAILY_PAGE_COUNTS, batch, keys=["visit_date", "page"])
+        _upsert_changed(warehouse, DAILY_PAGE_COUNTS, batch, ["visit_date", "page"])
 
     stream = daily.writeStream.outputMode("update").foreachBatch(publish)
     return _start(stream, checkpoint, once)
