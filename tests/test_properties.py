@@ -51,3 +51,53 @@ def test_range_id_matches_byte_order(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "key string")
     for row in df.select("key", range_id("key", splits).alias("r")).collect():
         assert row.r == sum(1 for s in splits if s.encode() <= row.key.encode())
+
+
+def csv_like_export(line):
+    """Quoted-CSV fields, or None when a quote is unbalanced or misplaced."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, value = i + 1, []
+            while True:
+                if j >= n:
+                    return None
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        value.append('"')
+                        j += 2
+                        continue
+                    break
+                value.append(line[j])
+                j += 1
+            fields.append("".join(value))
+            i = j + 1
+            if i < n and line[i] != ",":
+                return None
+        else:
+            j = i
+            while j < n and line[j] != ",":
+                if line[j] == '"':
+                    return None
+                j += 1
+            fields.append(line[i:j])
+            i = j
+        if i >= n:
+            break
+        i += 1
+        if i == n:
+            fields.append("")
+            break
+    while fields and fields[-1] == "":
+        fields.pop()
+    return fields
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=st.sampled_from(list('ab,"')), max_size=10), min_size=1, max_size=40))
+def test_csv_split_matches_python(spark, texts):
+    from visitlake.functions.text import csv_fields
+
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    for row in df.select("line", csv_fields(F.col("line")).alias("fields")).collect():
+        assert row.fields == csv_like_export(row.line), row.line
