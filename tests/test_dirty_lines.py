@@ -162,3 +162,19 @@ def test_hot_values_find_the_heavy_user(spark):
     df = spark.createDataFrame(rows, "user_id string").repartition(4)
     assert joins.hot_values(df, "user_id", min_share=0.05) == ["hot"]
     assert joins.hot_values(df.limit(0), "user_id", min_share=0.05) == []
+
+
+def test_clean_unique_lines_count_alike_from_file_and_table(spark, lines_df):
+    clean = lines_df(
+        ["visit_id,user_id,page,country,timestamp"]
+        + [f"{i:05d},{i % 7:04d},/p{i % 3},{['BE', 'FR', 'USA'][i % 3]},2025-01-01T00:00:{i:02d}" for i in range(40)]
+    )
+    records = parse_lines(clean, VISIT_FIELDS)
+    wh = Warehouse.scratch(spark)
+    wh.create(VISITS)
+    table = bulk_load_visits(wh, clean)
+    csv_wh = Warehouse.scratch(spark)
+    csv_wh.create(VISITS)
+    assert sorted(bulk_load_visits(csv_wh, clean, split="csv").collect()) == sorted(table.collect())
+    for by in ("country", "user_id", "page"):
+        assert as_dict(counts.count_records(records, by), by) == as_dict(counts.count_stored(table, by), by)
