@@ -33,10 +33,11 @@ def bulk_load_users(warehouse: Warehouse, lines: DataFrame, split: str = "positi
 def reload_visits(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the visits table's contents with the rows built from ``lines``.
 
-    Creates the table if absent. Nothing stored before survives; the new
-    contents are published as one version.
+    Creates the table if absent, else switches it to an empty version first.
+    Nothing stored before survives; the new contents are published as one
+    version.
     """
-    warehouse.create(VISITS)
+    warehouse.empty(VISITS)
     return warehouse.publish(VISITS, keyed_visits(parse_lines(lines, VISIT_FIELDS)))
 
 

@@ -56,6 +56,7 @@ def store_stats(warehouse: Warehouse, visits: DataFrame, replace: bool) -> DataF
         warehouse.create(catalog)
         rows = counts.count_stored(visits, by).select(F.col(by).alias("key"), "visit_count")
         if replace:
+            warehouse.empty(catalog)
             warehouse.publish(catalog, rows)
         else:
             warehouse.upsert(catalog, rows)
