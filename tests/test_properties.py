@@ -101,3 +101,30 @@ def test_csv_split_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     for row in df.select("line", csv_fields(F.col("line")).alias("fields")).collect():
         assert row.fields == csv_like_export(row.line), row.line
+
+
+VALUES = st.one_of(st.none(), st.sampled_from(["", "a", "b", "Z"]))
+ROWS = st.dictionaries(st.sampled_from(["k1", "k2", "k3", "k4"]), st.tuples(VALUES, VALUES), max_size=4)
+
+
+@SETTINGS
+@given(ROWS, ROWS)
+def test_upsert_matches_a_dictionary_merge(spark, before, incoming):
+    from visitlake.catalogs import Catalog, Column
+    from visitlake.tables import Warehouse
+
+    catalog = Catalog(name="pairs", key="key", columns=(Column("a", "f", "a"), Column("b", "f", "b")))
+    stored = {k: v for k, v in before.items() if v != (None, None)}
+    wh = Warehouse.scratch(spark)
+    wh.create(catalog)
+    if stored:
+        wh.publish(catalog, spark.createDataFrame([(k, *v) for k, v in stored.items()], catalog.ddl()))
+    batch = spark.createDataFrame([(k, *v) for k, v in incoming.items()], catalog.ddl())
+    got = {r.key: (r.a, r.b) for r in wh.upsert(catalog, batch).collect()}
+    expected = dict(stored)
+    for k, (a, b) in incoming.items():
+        old = expected.get(k, (None, None))
+        new = (a if a is not None else old[0], b if b is not None else old[1])
+        if new != (None, None):
+            expected[k] = new
+    assert got == expected

@@ -11,10 +11,15 @@ from visitlake.plans.sql_base import PROFILE_RECORDS_CTE, STRIP, VISIT_RECORDS_C
 from visitlake.sources.lines import VISIT_FIELDS, classify_lines, quarantined_lines
 from visitlake.tables import Warehouse
 
+# Rejected lines, identified by (file_name, line_no).
 QUARANTINE = Catalog(
     name="visit_lines_quarantine",
     key="file_name",
-    columns=(Column("line_no", "q", "line_no", "bigint"), Column("line", "q", "line"), Column("field_count", "q", "field_count", "int")),
+    columns=(
+        Column("line_no", "line", "line_no", "bigint"),
+        Column("line", "line", "line"),
+        Column("field_count", "line", "field_count", "int"),
+    ),
 )
 
 
