@@ -128,3 +128,32 @@ def test_upsert_matches_a_dictionary_merge(spark, before, incoming):
         if new != (None, None):
             expected[k] = new
     assert got == expected
+
+
+RECORD = st.tuples(
+    st.sampled_from(["1", "01", "2", " 2", "10"]),
+    st.sampled_from(["u1", "u2", " u1"]),
+    st.sampled_from(["/a", "/b", "", "/A "]),
+    st.sampled_from(["FR", "US", "USA", " FR"]),
+    st.sampled_from(["t1", "t2"]),
+)
+
+
+@SETTINGS
+@given(st.lists(RECORD, min_size=1, max_size=30))
+def test_visit_collapse_matches_brute_force(spark, records):
+    from visitlake.operators.records import keyed_visits
+
+    df = spark.createDataFrame(
+        [("f", i, *r) for i, r in enumerate(records)],
+        "file_name string, line_no bigint, visit_id string, user_id string, page string, country string, timestamp string",
+    )
+    got = {r.key: (r.user_id, r.page, r.country, r.timestamp) for r in keyed_visits(df).collect()}
+    best = {}
+    for visit_id, user, page, country, ts in records:
+        v, u, p, c, t = (x.strip() for x in (visit_id, user, page, country, ts))
+        key = f"{c}#{u}#{t}"
+        cand = (v.encode(), p.encode(), u.encode(), c.encode(), t.encode())
+        if key not in best or cand > best[key][0]:
+            best[key] = (cand, (u, p, c, t))
+    assert got == {k: v for k, (_, v) in best.items()}
