@@ -22,6 +22,7 @@ VISIT_SPLIT_POINTS = ("BE", "DZ", "ES", "FR", "UK", "USA")
 
 @dataclass(frozen=True)
 class Column:
+    """One exposed column: its name, column family, stored qualifier and type."""
     name: str
     family: str
     qualifier: str
@@ -119,5 +120,6 @@ COUNTABLE = ("country", "user_id", "page")
 
 
 def stats_catalog(by: str) -> Catalog:
+    """The statistics table for visits counted by ``by``: group value as key, ``visit_count``."""
     return Catalog(name=f"stats_{by}", key="key", columns=(Column("visit_count", "stats", "visit_count", "bigint"),))
 

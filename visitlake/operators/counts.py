@@ -91,6 +91,7 @@ def histogram(counts: DataFrame, value: str = "visit_count", name: str = "users"
 
 
 def with_visit_time(table: DataFrame) -> DataFrame:
+    """Add ``visit_time``: the stored timestamp read as a local date-time, or null."""
     return table.withColumn("visit_time", visit_time("timestamp"))
 
 

@@ -27,26 +27,32 @@ def count_table_visits(spark: SparkSession, folder: str, by: str) -> DataFrame:
 
 
 def count_file_visits_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted visit lines per verbatim country."""
     return count_file_visits(spark, folder, "country")
 
 
 def count_file_visits_by_user_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted visit lines per verbatim user_id."""
     return count_file_visits(spark, folder, "user_id")
 
 
 def count_file_visits_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted visit lines per verbatim page."""
     return count_file_visits(spark, folder, "page")
 
 
 def count_table_visits_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored visits per country."""
     return count_table_visits(spark, folder, "country")
 
 
 def count_table_visits_by_user_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored visits per user_id."""
     return count_table_visits(spark, folder, "user_id")
 
 
 def count_table_visits_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored visits per page."""
     return count_table_visits(spark, folder, "page")
 
 

@@ -28,6 +28,7 @@ def save_enriched(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
 
 
 def enriched_table(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    """A fresh warehouse holding visits, users and the saved enriched visits."""
     wh, visits, users = loaded(spark, folder)
     return wh, save_enriched(wh, joins.enrich(visits, users))
 

@@ -58,6 +58,7 @@ VISIT_TIME = (
 
 
 def visit_time(col: str) -> str:
+    """SQL reading a time text under the visit-time rule, null when invalid."""
     return VISIT_TIME.format(col)
 
 
@@ -108,6 +109,7 @@ enriched AS (
 
 
 def with_ctes(ctes: str, body: str) -> str:
+    """A statement made of common table expressions and a final query."""
     return f"WITH {ctes.strip()}\n{body.strip()}\n"
 
 
@@ -118,6 +120,7 @@ _CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
 
 
 def csv_fields(line: str) -> str:
+    """SQL splitting a quoted-CSV line; null when a quote is unbalanced or misplaced."""
     raw = (
         f"list_transform(regexp_extract_all(',' || {line}, ',({_CSV_FIELD})', 1), "
         "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
