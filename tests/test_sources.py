@@ -105,3 +105,25 @@ def test_sorted_by_key_and_row_count(spark):
     df = spark.createDataFrame([("b",), ("B",), ("a",), ("é",), ("",)], "key string")
     assert [r.key for r in sorted_by_key(df).collect()] == ["", "B", "a", "b", "é"]
     assert row_count(df).first().row_count == 5
+
+
+def test_spread_only_splits_small_inputs(spark):
+    from visitlake.sources.lines import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread(few, ["id"]).rdd.getNumPartitions() == cores
+    assert spread(many, ["id"]).rdd.getNumPartitions() == cores * 2
+    assert sorted(r.id for r in spread(few, ["id"]).collect()) == list(range(100))
+
+
+def test_cluster_by_splits_keeps_each_partition_in_one_range(spark):
+    splits = ["BE", "DZ", "ES", "FR", "UK", "USA"]
+    keys = [f"{c}#{i:03d}" for c in ["AT", "BE", "DZ", "FR", "MA", "US", "USA", "fr"] for i in range(20)]
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    parts = cluster_by_splits(df, splits, per_range=3).rdd.glom().map(lambda rows: [r.key for r in rows]).collect()
+    assert len(parts) == 21 and sum(len(p) for p in parts) == len(keys)
+    for i, part in enumerate(parts):
+        assert part == sorted(part)
+        assert all(sum(1 for s in splits if s <= k) == i // 3 for k in part)
