@@ -268,7 +268,33 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     entries = docs.mapInArrow(_entries(size, percent, bucket_count(spark), tallies.levels(tally)), "bucket int, classes binary, runs binary, shingles binary")
     pairs = entries.groupBy("bucket").applyInArrow(_candidates, "a bigint, b bigint, shared bigint")
     close = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED)
-    near = components(close.select("a", "b"))
+    return _groups(docs, rows, close.select("a", "b"), _small_links(rows), size, percent)
+
+
+def verified_groups(docs: DataFrame, bands: Callable[[pa.Array], np.ndarray], size: int, percent: int) -> DataFrame:
+    """Groups as of ``jaccard_groups``, with links only among texts that share a value of ``bands``.
+
+    ``bands`` gives a row of 64-bit numbers for each text of an Arrow array.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sizes = zip(*((key, len(found)) for key, found in _sets(batch["text"], size)))
+            values = bands(batch["text"])
+            lists = [None if key is None else row for key, row in zip(keys, values.view(np.int64).tolist())]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "class": pa.array(keys, pa.int64()), "bands": pa.array(lists, pa.list_(pa.int64()))})
+
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = stored(docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, class bigint, bands array<bigint>"), "bands")
+    banded = rows.groupBy("class").agg(F.first("bands").alias("bands")).select("class", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    close = banded.join(hubs, "band").where("class != hub").select("hub", "class")
+    return _groups(docs, rows, close, None, size, percent)
+
+
+def _groups(docs: DataFrame, rows: DataFrame, close: DataFrame, sure: DataFrame | None, size: int, percent: int) -> DataFrame:
+    """Components of the links that exact comparison finds within the components of ``close``, and of ``sure`` links."""
+    near = components(close)
 
     members = stored(near.union(near.select("low", "low").distinct()), "members")
     sizes = rows.where("class is not null").groupBy(F.col("class").alias("node")).agg(F.first("n_shingles").alias("n"))
@@ -280,15 +306,10 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     wanted = tallies.levels(members.mapInArrow(_tally_classes, "slice int, counters binary")) > 0
     sets = docs.mapInArrow(_chosen_sets(size, wanted), "class bigint, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
     large = blocks.join(sets, "class").groupBy("low", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint")
-    found = components(large.union(_small_links(rows)))
+    found = components(large.union(sure) if sure else large)
 
     classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
     classes = classes.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("low", F.coalesce("low", "class"))
     lowest = classes.groupBy("low").agg(F.min("first").alias("component_id"))
     named = stored(classes.join(lowest, "low").select("class", "component_id"), "named")
     return rows.select("doc_id", "n_shingles", "class").join(named, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def similar_documents(spark, folder: str) -> DataFrame:
-    """Component of near-identical texts for every document of ``folder``."""
-    return jaccard_groups(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"))
