@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import byte_bpe, jaccard, minhash, token_counts
+from visitlake.llm import byte_bpe, jaccard, minhash, substrings, token_counts
 from visitlake.llm.storage import table
 from visitlake.session import unique_dir
 
@@ -52,3 +52,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, from a token cache of its own."""
     counts = token_counts.count_tokens(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), unique_dir(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that passages of earlier documents repeat, and a digest of the rest."""
+    kept = substrings.remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -6,6 +6,7 @@ of these are single bytes in UTF-8, so words are found on the bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -72,6 +73,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, places - places[0]
 
 
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """Slices of about ``size`` bytes, or of one longer text, so that work on a batch needs little memory."""
+    _, places = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(places, places[at] + size, "right")) - 1)
+        yield texts[at:to]
+        at = to
+
+
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of every text of the batch; ``lower`` turns A-Z into a-z first."""
     data, places = text_bytes(texts)
