@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from visitlake.llm import tallies
 from visitlake.llm.components import components, spanning_links
 from visitlake.llm.storage import bucket_count, stored
-from visitlake.llm.words import find_words, mix, shingle_hashes
+from visitlake.llm.words import find_words, mix, portions, shingle_hashes
 
 #: Linked large sets share at least this many of their listed shingles.
 SHARED = 3
@@ -74,12 +74,13 @@ def _subsets(shingles: np.ndarray, most: int, percent: int) -> list[int]:
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int | None, np.ndarray]]:
     """(class, sorted distinct shingles) of each text; no class for texts without words."""
-    words = find_words(texts, lower=True)
-    hashes = words.hashes()
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        found = np.unique(shingle_hashes(hashes[a:b], size))
-        key = mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found))) if b > a else None
-        yield None if key is None else int(key.view(np.int64)[0]), found
+    for part in portions(texts):
+        words = find_words(part, lower=True)
+        hashes = words.hashes()
+        for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+            found = np.unique(shingle_hashes(hashes[a:b], size))
+            key = mix(mix(found).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(found))) if b > a else None
+            yield None if key is None else int(key.view(np.int64)[0]), found
 
 
 def _profile(size: int, percent: int) -> Callable:
@@ -87,19 +88,17 @@ def _profile(size: int, percent: int) -> Callable:
     most = boundary(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(tallies.CELLS, np.int64)
+        counts = np.zeros(tallies.CELLS, np.uint32)
         for batch in batches:
             keys, sizes, subsets = [], [], []
-            seen, found_cells = set(), []
+            seen = set()
             for key, found in _sets(batch["text"], size):
                 keys.append(key)
                 sizes.append(len(found))
                 subsets.append(_subsets(found, most, percent) if 0 < len(found) <= most and key not in seen else None)
                 if key not in seen:
-                    found_cells.append(tallies.cells(found))
+                    np.add.at(counts, tallies.cells(found), 1)
                 seen.add(key)
-            if found_cells:
-                counts += np.bincount(np.concatenate(found_cells), minlength=tallies.CELLS)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(subsets, pa.list_(pa.int64())), pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())],
                 ["doc_id", "n_shingles", "class", "subsets", "slice", "counters"],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlake.llm.jaccard import verified_groups
 from visitlake.llm.storage import stored
-from visitlake.llm.words import find_words, mix, shingle_hashes
+from visitlake.llm.words import find_words, mix, portions, shingle_hashes
 
 #: Values in a signature, and how many of them make one band.
 HASHES, BAND = 128, 4
@@ -69,7 +69,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
 
     def bands(texts: pa.Array) -> np.ndarray:
-        signs = signatures(texts, lower=True).astype(np.uint64).reshape(len(texts), -1, BAND)
+        signs = np.concatenate([signatures(part, lower=True) for part in portions(texts)]).astype(np.uint64).reshape(len(texts), -1, BAND)
         out = np.broadcast_to(np.arange(signs.shape[1], dtype=np.uint64), signs.shape[:2])
         for k in range(BAND):
             out = mix(out + signs[:, :, k])
