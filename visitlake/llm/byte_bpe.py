@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -42,19 +43,17 @@ def _parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def encode(text: str, codec: tiktoken.Encoding) -> list[int]:
+def encode(text: str, codec: tiktoken.Encoding) -> np.ndarray:
     """Token ids of a text of any length, the same as of the whole text at once."""
     if len(text) <= PART:
-        return codec.encode_ordinary(text)
+        return np.array(codec.encode_ordinary(text), np.int32)
     ids, at = [], 0
     for run in _LONG_SPACE.finditer(text):
-        for part in _parts(text[at : run.start()]):
-            ids += codec.encode_ordinary(part)
-        ids += codec._encode_single_piece(run[0])
+        ids += [codec.encode_ordinary(part) for part in _parts(text[at : run.start()])]
+        ids.append(codec._encode_single_piece(run[0]))
         at = run.end()
-    for part in _parts(text[at:]):
-        ids += codec.encode_ordinary(part)
-    return ids
+    ids += [codec.encode_ordinary(part) for part in _parts(text[at:])]
+    return np.concatenate([np.array(x, np.int32) for x in ids])
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -67,7 +66,9 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = encoding(rank_file)
         for texts in batches:
-            yield pa.array([encode(x.as_py() or "", codec) for x in texts], pa.list_(pa.int32()))
+            ids = [encode(x.as_py() or "", codec) for x in texts]
+            places = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(ids, F.arrow_udf(run, "array<int>")(F.col(text)))

@@ -78,12 +78,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     return verified_groups(docs, bands, SHINGLE, percent)
 
 
-def _compared(ids: pa.Array, texts: list[str], after: list[str]) -> pa.RecordBatch:
-    """Fingerprints of texts and of the same texts with their last quarter overwritten from the next one."""
-    edited = [t[: len(t) - len(t) // 4] + a[: len(t) // 4] for t, a in zip(texts, after)]
-    own, changed, others = (signatures(pa.array(x, pa.string())) for x in (texts, edited, after))
+def _compared(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
+    """Fingerprints of all texts but the last, and of each with its last quarter overwritten from the one after it."""
+    edited = [t[: len(t) - len(t) // 4] + after[: len(t) // 4] for t, after in zip(texts, texts[1:])]
+    own, changed = signatures(pa.array(texts, pa.string())), signatures(pa.array(edited, pa.string()))
+    own, others, texts = own[:-1], own[1:], texts[:-1]
     columns = {
-        "doc_id": ids,
+        "doc_id": pa.array(ids, pa.int64()),
         "n_chars": pa.array(map(len, texts), pa.int64()),
         "edited_sha256": [sha256(x.encode()).hexdigest() for x in edited],
         "fingerprint": printed(own),
@@ -105,11 +106,10 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids += batch["doc_id"][at : at + 1000].to_pylist()
             texts += [x or "" for x in batch["text"][at : at + 1000].to_pylist()]
             first = texts[0] if first is None else first
-            yield _with_ends(_compared(pa.array(ids[:-1], pa.int64()), texts[:-1], texts[1:]), None)
+            yield _with_ends(_compared(ids[:-1], texts), None)
             ids, texts = ids[-1:], texts[-1:]
     if texts:
-        empty = _compared(pa.array(ids, pa.int64()), [""], [""])
-        yield _with_ends(empty, {"part": number, "first": first, "last": texts[0]})
+        yield _with_ends(_compared(ids, ["", ""]), {"part": number, "first": first, "last": texts[0]})
 
 
 def _with_ends(rows: pa.RecordBatch, ends: dict | None) -> pa.RecordBatch:
@@ -119,7 +119,8 @@ def _with_ends(rows: pa.RecordBatch, ends: dict | None) -> pa.RecordBatch:
 
 def _at_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _compared(batch["doc_id"], batch["text"].to_pylist(), batch["after"].to_pylist())
+        for row in batch.to_pylist():
+            yield _compared([row["doc_id"]], [row["text"], row["after"]])
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,58 +77,50 @@ def _unpacked(data: bytes, width: int, length: int) -> np.ndarray:
     return np.cumsum(steps.reshape(width, length), axis=1)
 
 
+_LEVEL = 3
 _PACKED = "bucket int, n int, places binary, size bigint, words binary"
 
 
 def _pack(window: int, buckets: int) -> Callable:
-    """Windows of each batch by bucket; those that repeat within the batch are settled and need not be compared again."""
+    """Windows by bucket; those that repeat within a portion are settled and need not be compared again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            batch = batch.take(pa.compute.sort_indices(batch, sort_keys=[("doc_id", "ascending"), ("tie", "ascending")]))
-            ids, ties = (batch[c].to_numpy() for c in ("doc_id", "tie"))
-            keys, least, owners, places, spans, at = [], [], [], [], [], 0
-            texts = []
+        for batch in batches:
+            batch = batch.take(pc.sort_indices(batch, sort_keys=[("doc_id", "ascending"), ("tie", "ascending")]))
+            ids, ties, at = batch["doc_id"].to_numpy(), batch["tie"].to_numpy(), 0
             for part in portions(batch["text"]):
-                words = find_words(part)
-                hashes = words.hashes()
-                sizes = np.maximum(np.diff(words.first) - window + 1, 0)
-                owner = np.repeat(np.arange(len(part)), sizes)
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                first = words.first[owner] + place
-                if len(first):
-                    keys.append(np.stack([run_hashes(hashes, window, step)[first] for step in _STEPS[:, None]]))
-                    seeds = run_hashes(hashes, SEED_WORDS, _STEPS[:1])
-                    least.append(run_minima(seeds, window - SEED_WORDS + 1)[first])
-                    owners.append(owner + at)
-                    places.append(place)
-                    spans.append(np.stack([np.full(len(first), len(texts)), words.starts[first], words.ends[first + window - 1]]))
-                    texts.append(words.data)
+                rows = pack(part, ids[at : at + len(part)], ties[at : at + len(part)])
                 at += len(part)
-            if not keys:
-                continue
-            keys, spans = np.concatenate(keys, axis=1), np.concatenate(spans, axis=1)
-            least, owners, places = np.concatenate(least), np.concatenate(owners), np.concatenate(places)
-            known = _later(keys)
-            del keys
-            breaks = np.ones(len(known), bool)
-            breaks[1:] = (owners[1:] != owners[:-1]) | (known[1:] != known[:-1]) | (~known[1:] & (least[1:] != least[:-1]))
-            starts, lengths = _runs(breaks)
-            settled = known[starts]
-            bucket = (least[starts] % np.uint64(buckets)).astype(np.int64)
-            bucket[settled] = buckets + (number + ids[0]) % buckets  # to be handed on only
-            order = np.argsort(bucket, kind="stable")
-            starts, lengths, bucket = starts[order], lengths[order], bucket[order]
-            source, begin, end = spans[0][starts], spans[1][starts].tolist(), spans[2][starts + lengths - 1].tolist()
-            slices = [texts[t].data[a:b] for t, a, b in zip(source.tolist(), begin, end)]
-            rows = []
-            for a, n in zip(*_runs(np.diff(bucket, prepend=-1) != 0)):
-                own = owners[starts[a : a + n]]
-                packed = _packed(ids[own], ties[own], places[starts[a : a + n]], lengths[a : a + n])
-                text = b" ".join(slices[a : a + n]) if bucket[a] < buckets else b""
-                rows.append((int(bucket[a]), int(n), packed, len(text), pa.compress(text, "zstd", asbytes=True)))
-            kinds = (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["bucket", "n", "places", "size", "words"])
+                if rows:
+                    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["bucket", "n", "places", "size", "words"])
+
+    def pack(texts: pa.Array, ids: np.ndarray, ties: np.ndarray) -> list[tuple]:
+        words = find_words(texts)
+        hashes = words.hashes()
+        sizes = np.maximum(np.diff(words.first) - window + 1, 0)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        if not len(owner):
+            return []
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = words.first[owner] + place
+        known = _later(np.stack([run_hashes(hashes, window, step)[first] for step in _STEPS[:, None]]))
+        least = run_minima(run_hashes(hashes, SEED_WORDS, _STEPS[:1]), window - SEED_WORDS + 1)[first]
+        breaks = np.ones(len(known), bool)
+        breaks[1:] = (owner[1:] != owner[:-1]) | (known[1:] != known[:-1]) | (~known[1:] & (least[1:] != least[:-1]))
+        starts, lengths = _runs(breaks)
+        bucket = (least[starts] % np.uint64(buckets)).astype(np.int64)
+        bucket[known[starts]] = buckets + ids[0] % buckets  # to be handed on only
+        order = np.argsort(bucket, kind="stable")
+        starts, lengths, bucket = starts[order], lengths[order], bucket[order]
+        own, begin, end = owner[starts], words.starts[first[starts]], words.ends[first[starts] + lengths + window - 2]
+        rows, data = [], words.data.tobytes()
+        for a, n in zip(*_runs(np.diff(bucket, prepend=-1) != 0)):
+            group = slice(a, a + n)
+            packed = _packed(ids[own[group]], ties[own[group]], place[starts[group]], lengths[group])
+            text = b" ".join([data[i:j] for i, j in zip(begin[group].tolist(), end[group].tolist())]) if bucket[a] < buckets else b""
+            rows.append((int(bucket[a]), int(n), packed, len(text), pa.Codec("zstd", _LEVEL).compress(text, asbytes=True)))
+        return rows
 
     return run
 
