@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import byte_bpe, jaccard, minhash, substrings, token_counts
+from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts
 from visitlake.llm.storage import table
 from visitlake.session import unique_dir
 
@@ -58,3 +58,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that passages of earlier documents repeat, and a digest of the rest."""
     kept = substrings.remove_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it lies."""
+    rows = personal_data.with_spans(table(spark, folder, "documents").select("doc_id", "text"))
+
+    def printed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s.known)
+    counts = map(counted, personal_data.KINDS)
+    return rows.select("row.doc_id", *counts, F.sha2(printed(known), 256).alias("base_sha256"), printed(F.col("spans")).alias("spans"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order of all documents in which every source has the same share."""
+    return mixing.mix_sources(table(spark, folder, "documents"))
