@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts
+from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity
 from visitlake.llm.storage import table
 from visitlake.session import unique_dir
 
@@ -78,3 +78,20 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A training order of all documents in which every source has the same share."""
     return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def _held_out(doc_id: str) -> Column:
+    """Every fifth document by a check sum of its id; its label is for measuring only."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier learned from all labels but the held-out ones."""
+    return toxicity.fit_toxicity(docs, labels.where(~_held_out("doc_id")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was kept from the classifier."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, table(spark, folder, "labels")), "score")
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
