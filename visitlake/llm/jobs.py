@@ -7,13 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity
+from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity, url_templates
 from visitlake.llm.storage import table
 from visitlake.session import unique_dir
 
 #: Texts with more tokens do not fit a training window.
 WINDOW_TOKENS = 2048
 
+#: Parts of the web that are crawled or left out by decision: (verdict, host, path).
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def vocabulary(name: str) -> str:
     """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -95,3 +104,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, table(spark, folder, "labels")), "score")
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page by its URL: by the crawl's rules, else by templates learned from them."""
+    return url_templates.judge_urls(table(spark, folder, "pages"), URL_RULES)
