@@ -62,3 +62,15 @@ def components(links: DataFrame) -> DataFrame:
         if now == before or not now[0]:
             return links
         before = now
+
+
+def named(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """(class, component_id): the smallest id in each class's component.
+
+    ``rows`` (class, id) may repeat; null classes are left out. ``links`` is what
+    ``components`` returns for the classes.
+    """
+    classes = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("first"))
+    classes = classes.join(links.withColumnRenamed("node", "class"), "class", "left").withColumn("low", F.coalesce("low", "class"))
+    lowest = classes.groupBy("low").agg(F.min("first").alias("component_id"))
+    return classes.join(lowest, "low").select("class", "component_id")

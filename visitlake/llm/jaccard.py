@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.llm import tallies
-from visitlake.llm.components import components, spanning_links
+from visitlake.llm.components import components, named, spanning_links
 from visitlake.llm.storage import bucket_count, stored
 from visitlake.llm.words import find_words, mix, portions, shingle_hashes
 
@@ -307,8 +307,5 @@ def _groups(docs: DataFrame, rows: DataFrame, close: DataFrame, sure: DataFrame
     large = blocks.join(sets, "class").groupBy("low", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint")
     found = components(large.union(sure) if sure else large)
 
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
-    classes = classes.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("low", F.coalesce("low", "class"))
-    lowest = classes.groupBy("low").agg(F.min("first").alias("component_id"))
-    named = stored(classes.join(lowest, "low").select("class", "component_id"), "named")
-    return rows.select("doc_id", "n_shingles", "class").join(named, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    names = stored(named(rows.select("class", F.col("doc_id").alias("id")), found), "names")
+    return rows.select("doc_id", "n_shingles", "class").join(names, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

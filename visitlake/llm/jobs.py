@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity, url_templates
+from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity, url_templates, vectors
 from visitlake.llm.storage import table
 from visitlake.session import unique_dir
 
@@ -109,3 +109,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page by its URL: by the crawl's rules, else by templates learned from them."""
     return url_templates.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vectors.similar_vectors(table(spark, folder, "embeddings"))
