@@ -65,7 +65,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def named(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """(class, component_id): the smallest id in each class's component.
+    """(class, first, low, component_id): each class's smallest id, its component, and the smallest id in that.
 
     ``rows`` (class, id) may repeat; null classes are left out. ``links`` is what
     ``components`` returns for the classes.
@@ -73,4 +73,4 @@ def named(rows: DataFrame, links: DataFrame) -> DataFrame:
     classes = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("first"))
     classes = classes.join(links.withColumnRenamed("node", "class"), "class", "left").withColumn("low", F.coalesce("low", "class"))
     lowest = classes.groupBy("low").agg(F.min("first").alias("component_id"))
-    return classes.join(lowest, "low").select("class", "component_id")
+    return classes.join(lowest, "low").select("class", "first", "low", "component_id")

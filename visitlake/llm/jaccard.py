@@ -260,6 +260,11 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     stays null and names no component unless it is alone. Other columns are
     ignored. Sets are told apart by 64-bit hashes.
     """
+    return _labelled(*_joined(docs, size, percent))
+
+
+def _joined(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's class, and the component of each class."""
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     profile = stored(docs.mapInArrow(_profile(size, percent), "doc_id bigint, n_shingles bigint, class bigint, subsets array<bigint>, slice int, counters binary"), "profile")
     rows, tally = profile.where("slice is null"), profile.where("slice is not null")
@@ -270,6 +275,31 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     return _groups(docs, rows, close.select("a", "b"), _small_links(rows), size, percent)
 
 
+def _labelled(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return rows.select("doc_id", "n_shingles", "class").join(names, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of ``jaccard_groups``.
+
+    Texts without words stay. Rows that share a doc_id and a set of shingles, or
+    a doc_id and no words, count as one document, of which any one row stays. A
+    group without any doc_id also keeps one row.
+    """
+    names = _joined(docs, size, percent)[1]
+    chosen = names.groupBy("low").agg(F.min(F.struct(F.col("first").isNull(), "first", "class")).alias("x"))
+    chosen = chosen.select(F.col("x.class").alias("chosen"), F.col("x.first").alias("first"))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([key for key, _ in _sets(texts, size)], pa.int64())
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.arrow_udf(run, "bigint")("text").alias("class"))
+    rows = rows.join(chosen, (F.col("class") == F.col("chosen")) & F.col("id").eqNullSafe(F.col("first")), "left")
+    return rows.where("class is null or chosen is not null").dropDuplicates(["class", "id"]).select("row.*")
+
+
 def verified_groups(docs: DataFrame, bands: Callable[[pa.Array], np.ndarray], size: int, percent: int) -> DataFrame:
     """Groups as of ``jaccard_groups``, with links only among texts that share a value of ``bands``.
 
@@ -288,11 +318,11 @@ def verified_groups(docs: DataFrame, bands: Callable[[pa.Array], np.ndarray], si
     banded = rows.groupBy("class").agg(F.first("bands").alias("bands")).select("class", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
     close = banded.join(hubs, "band").where("class != hub").select("hub", "class")
-    return _groups(docs, rows, close, None, size, percent)
+    return _labelled(*_groups(docs, rows, close, None, size, percent))
 
 
-def _groups(docs: DataFrame, rows: DataFrame, close: DataFrame, sure: DataFrame | None, size: int, percent: int) -> DataFrame:
-    """Components of the links that exact comparison finds within the components of ``close``, and of ``sure`` links."""
+def _groups(docs: DataFrame, rows: DataFrame, close: DataFrame, sure: DataFrame | None, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``rows``, and the named components of the links that exact comparison finds within the components of ``close``, and of ``sure`` links."""
     near = components(close)
 
     members = stored(near.union(near.select("low", "low").distinct()), "members")
@@ -307,5 +337,4 @@ def _groups(docs: DataFrame, rows: DataFrame, close: DataFrame, sure: DataFrame
     large = blocks.join(sets, "class").groupBy("low", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint")
     found = components(large.union(sure) if sure else large)
 
-    names = stored(named(rows.select("class", F.col("doc_id").alias("id")), found), "names")
-    return rows.select("doc_id", "n_shingles", "class").join(names, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows, stored(named(rows.select("class", F.col("doc_id").alias("id")), found), "names")

@@ -146,7 +146,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     links = stored(filtered.groupBy("filter").applyInArrow(_compared(cosine), "class bigint, low bigint, gained bigint"), "vector-links")
     gained = links.groupBy("class").agg(F.sum("gained").alias("gained"))
     names = named(rows.select("class", F.col("vec_id").alias("id")), components(links.select("class", "low")))
-    counts = stored(classes.select("class", "copies").join(gained, "class", "left").join(names, "class"), "vector-groups")
+    counts = stored(classes.select("class", "copies").join(gained, "class", "left").join(names.select("class", "component_id"), "class"), "vector-groups")
     rows = rows.select("vec_id", "class").join(counts, "class", "left")
     linked = F.coalesce(F.col("copies") - 1 + F.coalesce("gained", F.lit(0)), F.lit(0)).cast("bigint")
     component = F.coalesce("component_id", "vec_id")
