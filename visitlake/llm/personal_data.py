@@ -116,9 +116,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """(row, spans): every row of ``docs`` as a struct, with the personal data of its text or an empty list."""
+    """(row, spans): every row of ``docs`` as a struct without its text, and the personal data of that or an empty list."""
     found = find_personal_data(docs)
-    rows = docs.select(F.struct("*").alias("row"), F.md5("text").alias("digest")).join(found, "digest", "left")
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), F.md5("text").alias("digest")).join(found, "digest", "left")
     return rows.select("row", F.coalesce("spans", F.expr(f"cast(array() as {found.schema['spans'].dataType.simpleString()})")).alias("spans"))
 
 
