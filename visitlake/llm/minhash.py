@@ -53,10 +53,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-def printed(signs: np.ndarray) -> list[str]:
-    """Signatures as text: two bytes of each number in hexadecimal."""
-    rows = signs.astype(">u2")
-    return [row.tobytes().hex() for row in rows]
+def packed(signs: np.ndarray) -> list[bytes]:
+    """Signatures as bytes: the lower two of each number."""
+    return [row.tobytes() for row in signs.astype(">u2")]
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -86,16 +85,16 @@ def _compared(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
     columns = {
         "doc_id": pa.array(ids, pa.int64()),
         "n_chars": pa.array(map(len, texts), pa.int64()),
-        "edited_sha256": [sha256(x.encode()).hexdigest() for x in edited],
-        "fingerprint": printed(own),
-        "edited_fingerprint": printed(changed),
+        "edited_sha256": [sha256(x.encode()).digest() for x in edited],
+        "fingerprint": packed(own),
+        "edited_fingerprint": packed(changed),
         "near_edited": likeness(own, changed),
         "near_next": likeness(own, others),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
-_COMPARED = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_COMPARED = "doc_id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,4 +142,5 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     ends = rows.where("ends is not null").select("doc_id", "ends.*")
     after = F.coalesce(F.lead("first").over(Window.orderBy("part")), F.first("first").over(Window.orderBy("part")))
     ends = ends.select("doc_id", F.col("last").alias("text"), after.alias("after"))
-    return rows.where("ends is null").drop("ends").union(ends.mapInArrow(_at_ends, _COMPARED))
+    rows = rows.where("ends is null").drop("ends").union(ends.mapInArrow(_at_ends, _COMPARED))
+    return rows.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
