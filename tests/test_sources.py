@@ -107,15 +107,17 @@ def test_sorted_by_key_and_row_count(spark):
     assert row_count(df).first().row_count == 5
 
 
-def test_spread_only_splits_small_inputs(spark):
-    from visitlake.sources.lines import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(0, 100, 1, cores * 2)
-    assert spread(few, ["id"]).rdd.getNumPartitions() == cores
-    assert spread(many, ["id"]).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(few, ["id"]).collect()) == list(range(100))
+def test_many_lines_read_in_linear_time(spark, tmp_path):
+    import time
+
+    from visitlake.sources.files import read_export_lines
+
+    (tmp_path / "warm.csv").write_text("a\nb")
+    assert read_export_lines(spark, str(tmp_path)).count() == 2
+    (tmp_path / "warm.csv").write_text("".join(f"{i},00000042,/page,FR,2025-01-01T00:00:00\n" for i in range(25_000)))
+    began = time.time()
+    assert read_export_lines(spark, str(tmp_path)).agg({"line_no": "max"}).first()[0] == 25_000
+    assert time.time() - began < 15
 
 
 def test_cluster_by_splits_keeps_each_partition_in_one_range(spark):

@@ -9,6 +9,7 @@ from visitlake.operators import counts
 from visitlake.plans import inputs
 from visitlake.plans.loading import upsert_visit_files, users_table
 from visitlake.streaming import jobs
+from visitlake.streaming.runs import stream_daily_page_counts
 from visitlake.tables import Warehouse
 
 
@@ -36,6 +37,7 @@ def test_restarts_neither_lose_nor_repeat(spark, small):
     checkpoint_ingest = tempfile.mkdtemp(prefix="ck-")
     checkpoint_daily = tempfile.mkdtemp(prefix="ck-")
     quarantine = tempfile.mkdtemp(prefix="q-")
+    daily_parts = tempfile.mkdtemp(prefix="daily-")
     wh = Warehouse.scratch(spark)
 
     def run_all():
@@ -43,7 +45,7 @@ def test_restarts_neither_lose_nor_repeat(spark, small):
         jobs.country_counts(lines, wh, checkpoint_counts).awaitTermination()
         files = jobs.line_stream(spark, landing + "/*", files_per_trigger=1)
         jobs.ingest_visit_files(files, wh, quarantine, checkpoint_ingest).awaitTermination()
-        jobs.daily_page_counts(jobs.line_stream(spark, landing + "/*"), wh, checkpoint_daily).awaitTermination()
+        jobs.daily_page_counts(jobs.line_stream(spark, landing + "/*"), daily_parts, checkpoint_daily).awaitTermination()
 
     land(spark, small, landing, names[:1])
     run_all()
@@ -62,8 +64,29 @@ def test_restarts_neither_lose_nor_repeat(spark, small):
     from visitlake.sources.lines import VISIT_FIELDS, quarantined_lines
 
     assert rows(quarantined) == rows(quarantined_lines(all_lines, VISIT_FIELDS))
-    daily = wh.read(jobs.DAILY_PAGE_COUNTS.name).select("visit_date", "page", "visit_count")
-    assert sum(r.visit_count for r in daily.collect()) > 0
+    daily = jobs.read_daily_page_counts(spark, daily_parts).select("visit_date", "page", "visit_count")
+    assert rows(daily) == rows(stream_daily_page_counts(spark, small))
+
+
+def test_daily_counts_keep_files_of_any_window_in_any_order(spark, lines_df):
+    header = "visit_id,user_id,page,country,timestamp"
+    files = {
+        "visits_20250101_p000.csv": ["1,u,/a,FR,2025-01-01T10:00:00", "2,u,/a,FR,2035-01-01T10:00:00"],
+        "visits_20250108_p000.csv": ["3,u,/a,FR,2025-01-08T10:00:00", "4,u,/late,FR,2025-01-06T23:00:00"],
+        "visits_20250101_p001.csv": ["5,u,/a,FR,2025-01-02T10:00:00"],
+        "undated.csv": ["6,u,/a,FR,2025-01-01T11:00:00"],
+    }
+    landing, output, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "daily-", "ck-"))
+    for name, texts in files.items():
+        lines_df([header, *texts], name).coalesce(1).write.parquet(f"{landing}/{name[:-4]}")
+        jobs.daily_page_counts(jobs.line_stream(spark, landing + "/*"), output, checkpoint).awaitTermination()
+    got = {(str(r.visit_date), r.page): (r.visit_count, r.settled) for r in jobs.read_daily_page_counts(spark, output).collect()}
+    assert got == {
+        ("2025-01-01", "/a"): (2, True),
+        ("2025-01-02", "/a"): (1, True),
+        ("2025-01-08", "/a"): (1, False),
+        ("2035-01-01", "/a"): (1, False),
+    }
 
 
 def test_enrich_stream_appends_each_line_once(spark, small):

@@ -174,3 +174,13 @@ def test_text_report_order_and_existing_path(spark):
     with pytest.raises(Exception):
         write_counts_text(counts_df, "country", path)
     assert [r.line for r in read_text_lines(spark, path).collect()] == lines
+
+
+def test_two_warehouse_objects_do_not_lose_each_others_rows(spark):
+    one = Warehouse.scratch(spark)
+    one.create(USERS)
+    other = Warehouse(spark, one.root, one.database)
+    columns = "key string, first_name string, last_name string, age string, gender string"
+    other.upsert(USERS, spark.createDataFrame([("1", "A", "B", "30", "F")], columns))
+    one.upsert(USERS, spark.createDataFrame([("2", "C", "D", "31", "M")], columns))
+    assert sorted(r.key for r in one.read(USERS.name).collect()) == ["1", "2"]

@@ -93,7 +93,7 @@ def enrich_shuffle(
         cond = (v["user_id"] == profiles["_user_key"]) & (v["_salt"] == profiles["_salt"])
     else:
         cond = v["user_id"] == profiles["_user_key"]
-    return _finish(v.join(profiles.hint("shuffle_hash"), cond, "inner"), carry)
+    return _finish(v.join(profiles.hint("merge"), cond, "inner"), carry)
 
 
 def enrich(visits: DataFrame, users: DataFrame, strategy: str = "auto", broadcast_max_rows: int = 500_000) -> DataFrame:

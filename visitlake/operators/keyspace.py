@@ -69,18 +69,14 @@ def scan_prefixes(requests: DataFrame, targets: Mapping[str, DataFrame], key: st
     """Prefix requests with matched row count and smallest and largest key.
 
     A key matches when it begins with ``probe + sep``. Each key is expanded to
-    its field prefixes, so matching is an equality join; prefixes nobody asked
-    for are dropped before the aggregation. Every request gets a row.
+    its field prefixes, so matching is an equality join. Keys are counted by
+    prefix before they meet the requests, so a prefix of very many keys costs
+    one row for each task. Every request gets a row.
     """
     keys = _keys_by_target(targets, key)
     prefixed = keys.select("_target", "_key", F.explode(key_prefixes("_key", sep)).alias("_prefix"))
-    asked = requests.where(F.col("probe").isNotNull()).select(
-        F.col("target").alias("_target"), F.col("probe").alias("_prefix")
-    ).distinct()
-    stats = (
-        prefixed.join(asked, ["_target", "_prefix"], "left_semi")
-        .groupBy("_target", "_prefix")
-        .agg(F.count(F.lit(1)).alias("matched_rows"), F.min("_key").alias("first_key"), F.max("_key").alias("last_key"))
+    stats = prefixed.groupBy("_target", "_prefix").agg(
+        F.count(F.lit(1)).alias("matched_rows"), F.min("_key").alias("first_key"), F.max("_key").alias("last_key")
     )
     joined = requests.join(
         stats, (requests["target"] == stats["_target"]) & (requests["probe"] == stats["_prefix"]), "left"

@@ -20,21 +20,13 @@ from visitlake.operators.records import trimmed, with_key
 def duplicate_lines(lines: DataFrame, header_prefix: str) -> DataFrame:
     """Line texts occurring at least twice, with count and first position.
 
-    Headers and blank lines are skipped. Texts are first grouped by a 96-bit
-    fingerprint, which shuffles a few bytes per line; only lines whose
-    fingerprint repeats are then grouped by their exact text, so unique long
-    lines never cross the network and fingerprint collisions cannot merge
-    different texts.
+    Headers and blank lines are skipped. Counting starts before the shuffle, so
+    a line repeated very often costs one row for each task.
     """
     body = lines.where(~F.col("line").startswith(header_prefix) & (F.col("line") != ""))
-    fingerprinted = body.withColumn("_fp", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")))
-    repeated = fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_fp")
-    candidates = fingerprinted.join(repeated, "_fp", "left_semi")
-    return (
-        candidates.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.min(F.struct("file_name", "line_no")).alias("_first"))
-        .where("occurrences > 1")
-        .select("line", "occurrences", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no"))
+    found = body.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"), F.min(F.struct("file_name", "line_no")).alias("_first"))
+    return found.where("occurrences > 1").select(
+        "line", "occurrences", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no")
     )
 
 

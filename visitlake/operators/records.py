@@ -11,7 +11,7 @@ from visitlake.functions.values import export_date
 from visitlake.tables import latest_per_key, latest_record_per_key
 
 # Profile export files are ordered by the date in their name, then by name.
-USERS_FILE_DATE_STEM = r"users_[A-Za-z]+_"
+USERS_FILE_DATE_STEM = r"users_(?:full|delta)_"
 
 
 def trimmed(records: DataFrame, fields: list[str] | tuple[str, ...]) -> DataFrame:

@@ -60,12 +60,9 @@ def bucketed_copy(warehouse: Warehouse, rows: DataFrame, name: str, column: str,
 
 def bucket_count(spark: SparkSession, location: str, target_bytes: int = 128 * 1024 * 1024) -> int:
     """Buckets for a copy of the table stored at ``location``: about one per
-    ``target_bytes`` of its files, at least one per core and at most
-    ``spark.sql.shuffle.partitions``. Sizes come from the file listing."""
+    ``target_bytes`` of its files. Sizes come from the file listing."""
     total = layout.file_stats(spark, location).agg(F.sum("length")).first()[0] or 0
-    cores = spark.sparkContext.defaultParallelism
-    ceiling = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(ceiling, max(cores, -(-total // target_bytes)))
+    return max(1, -(-total // target_bytes))
 
 
 def enrich_visits(spark: SparkSession, folder: str) -> DataFrame:

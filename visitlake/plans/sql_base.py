@@ -85,7 +85,7 @@ USERS_CTE = PROFILE_RECORDS_CTE + rf""",
 p_trimmed AS (
   SELECT {_strip('user_id')} AS key, {_strip('first_name')} AS first_name, {_strip('last_name')} AS last_name,
          {_strip('age')} AS age, {_strip('gender')} AS gender,
-         coalesce(strftime(try_strptime(regexp_extract(regexp_extract(file_name, '[^/]*$'), 'users_[A-Za-z]+_([0-9]{{8}})', 1), '%Y%m%d'), '%Y%m%d'), '')
+         coalesce(strftime(try_strptime(regexp_extract(regexp_extract(file_name, '[^/]*$'), 'users_(?:full|delta)_([0-9]{{8}})', 1), '%Y%m%d'), '%Y%m%d'), '')
            || '|' || file_name AS batch
   FROM p_records
 ),

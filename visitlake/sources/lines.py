@@ -25,29 +25,10 @@ SPLITTERS = {"positional": positional_fields, "csv": csv_fields}
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table, removing the one carriage return CRLF files leave."""
-    lines = spread(spark.read.parquet(path), ["file_name", "line_no"])
+    lines = spark.read.parquet(path)
     return lines.select("file_name", "line_no", drop_trailing_cr("line").alias("line"))
 
 
-def spread(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Give an input read as fewer splits than the cluster has cores one
-    shuffle, so parsing uses every core.
-
-    A large input already has many splits and passes through untouched; a
-    small one (a single Parquet row group, say) would otherwise be parsed by
-    one task. Hashing on identifying ``columns`` (rather than round-robin)
-    keeps the placement deterministic without sorting rows first.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *columns) if columns else df.repartition(cores)
-
-
 def classify_lines(lines: DataFrame, fields: Sequence[str], split: str = "positional") -> DataFrame:
     """Add ``is_header``, ``field_count`` (null for headers or unparsable CSV)
     and ``accepted`` to each line."""

@@ -29,11 +29,6 @@ CHANGE_SCHEMA = (
 COUNTRY_COUNTS = Catalog(
     name="stream_country_counts", key="country", columns=(Column("visit_count", "stats", "visit_count", "bigint"),)
 )
-DAILY_PAGE_COUNTS = Catalog(
-    name="stream_daily_page_counts",
-    key="page",
-    columns=(Column("visit_date", "stats", "visit_date", "date"), Column("visit_count", "stats", "visit_count", "bigint")),
-)
 USERS_LIVE = Catalog(
     name="users_live",
     key="key",
@@ -105,41 +100,41 @@ def country_counts(lines: DataFrame, warehouse: Warehouse, checkpoint: str, once
     return _start(stream, checkpoint, once)
 
 
-def daily_page_counts(
-    lines: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True, max_disorder: str = "16 days"
-) -> StreamingQuery:
-    """Visit counts per (day of visit time, page) from kept records.
+def daily_page_counts(lines: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Visit counts per (day of visit time, page) from kept records, in parts.
 
     Records are accepted, trimmed and validly timed; a record more than 24
-    hours before its file's window start is too late and is dropped. The
-    watermark on the visit day lets Spark finalise and forget a day's state
-    once files have moved ``max_disorder`` past it; files are expected in
-    window order, each spanning less than ``max_disorder`` minus two days.
+    hours before its file's window start is too late and is dropped. Each
+    micro-batch writes its own counts to ``output`` (``batch_id=N``), replaced
+    whole if it is replayed, so nothing is lost or counted twice in whatever
+    order files arrive. ``read_daily_page_counts`` adds the parts up.
     """
-    warehouse.create(DAILY_PAGE_COUNTS)
-    records = trimmed(parse_lines(lines, VISIT_FIELDS), list(VISIT_FIELDS))
-    timed = records.select(
-        "page",
-        visit_time("timestamp").alias("visit_time"),
-        window_start("file_name").alias("_start"),
-    ).where(F.col("visit_time").isNotNull())
-    kept = timed.where(
-        F.col("_start").isNull() | (F.col("visit_time") >= F.col("_start") - F.expr("INTERVAL 24 HOURS"))
-    )
-    daily = (
-        kept.withColumn("visit_date", F.to_date("visit_time"))
-        .withColumn("_day", F.col("visit_date").cast("timestamp"))
-        .withWatermark("_day", max_disorder)
-        .groupBy("_day", "visit_date", "page")
-        .agg(F.count(F.lit(1)).alias("visit_count"))
-        .drop("_day")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _upsert_changed(warehouse, DAILY_PAGE_COUNTS, batch, ["visit_date", "page"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = trimmed(parse_lines(batch, VISIT_FIELDS), list(VISIT_FIELDS))
+        start = window_start("file_name")
+        timed = records.select("page", visit_time("timestamp").alias("visit_time"), start.alias("_start")).where("visit_time is not null")
+        kept = timed.where(F.col("_start").isNull() | (F.col("visit_time") >= F.col("_start") - F.expr("INTERVAL 24 HOURS")))
+        counts = kept.groupBy(F.to_date("visit_time").alias("visit_date"), "page").agg(F.count(F.lit(1)).alias("visit_count"))
+        latest = batch.select(start.alias("latest_window")).agg(F.max("latest_window").alias("latest_window"))
+        parts = counts.withColumn("latest_window", F.lit(None).cast(latest.schema["latest_window"].dataType))
+        windows = latest.select(F.lit(None).cast("date").alias("visit_date"), F.lit(None).cast("string").alias("page"), F.lit(0).cast("bigint").alias("visit_count"), "latest_window")
+        parts.unionByName(windows).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    stream = daily.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(stream, checkpoint, once)
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, once)
+
+
+def read_daily_page_counts(spark: SparkSession, output: str) -> DataFrame:
+    """(visit_date, page, visit_count, settled) over all parts that ``daily_page_counts`` has written.
+
+    A day is settled once a file has arrived whose window starts two or more
+    days after it. Files without a window date can still add to it.
+    """
+    parts = spark.read.parquet(output)
+    latest = F.lit(parts.agg(F.max("latest_window")).first()[0]).cast("date")
+    counts = parts.where("visit_date is not null").groupBy("visit_date", "page").agg(F.sum("visit_count").alias("visit_count"))
+    settled = F.coalesce(latest >= F.date_add("visit_date", 2), F.lit(False))
+    return counts.select("visit_date", "page", "visit_count", settled.alias("settled"))
 
 
 def enrich_stream(

@@ -27,10 +27,10 @@ def stream_visit_counts_by_country(spark: SparkSession, folder: str) -> DataFram
 
 def stream_daily_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day, per-page counts of records not too late for their file."""
-    wh = Warehouse.scratch(spark)
+    output = unique_dir(spark, "daily-page-counts")
     lines = jobs.line_stream(spark, folder, "visit_lines.parquet")
-    jobs.daily_page_counts(lines, wh, unique_dir(spark, "checkpoint")).awaitTermination()
-    return wh.read(jobs.DAILY_PAGE_COUNTS.name).select("visit_date", "page", "visit_count")
+    jobs.daily_page_counts(lines, output, unique_dir(spark, "checkpoint")).awaitTermination()
+    return jobs.read_daily_page_counts(spark, output).select("visit_date", "page", "visit_count")
 
 
 def stream_enrich_visits(spark: SparkSession, folder: str) -> DataFrame:

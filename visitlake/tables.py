@@ -32,8 +32,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
-        # Tables this object left empty; upserting into one needs no merge.
-        self._empty: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "web_site") -> Warehouse:
@@ -80,7 +78,6 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(catalog.name)} ({catalog.ddl()}) "
             f"USING parquet LOCATION '{location}'"
         )
-        self._empty.add(catalog.name)
 
     def empty(self, catalog: Catalog) -> None:
         """Create the table, or switch it to a new, empty version."""
@@ -88,7 +85,6 @@ class Warehouse:
             self.create(catalog)
             return
         self._switch(catalog.name, self._new_version(catalog.name))
-        self._empty.add(catalog.name)
 
     def _switch(self, table: str, location: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
@@ -115,7 +111,6 @@ class Warehouse:
             .parquet(location)
         )
         self._switch(catalog.name, location)
-        self._empty.discard(catalog.name)
         return self.read(catalog.name)
 
     def upsert(self, catalog: Catalog, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -128,9 +123,9 @@ class Warehouse:
         """
         keys = keys or [catalog.key]
         columns = [c for c in catalog.stored_columns if c not in keys]
-        if catalog.name in self._empty:
-            return self.publish(catalog, batch.dropna(how="all", subset=columns))
         current = self.read(catalog.name)
+        if not current.inputFiles():
+            return self.publish(catalog, batch.dropna(how="all", subset=columns))
         merged = merge_ranged(current, batch.select(*catalog.stored_columns), keys, columns)
         return self.publish(catalog, merged, ranged=len(keys) == 1 and keys[0] == catalog.key)
 
