@@ -58,12 +58,16 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(breaks)))
 
 
-def _later(keys: np.ndarray) -> np.ndarray:
-    """True for each row of two hashes that equals an earlier row."""
+def _later(keys: np.ndarray, *places: np.ndarray) -> np.ndarray:
+    """True for each row of two hashes whose first equal row has other ``places``."""
     order = np.argsort(keys[0], kind="stable")
     a, b = keys[0][order], keys[1][order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(a)), 0))]
     out = np.zeros(len(a), bool)
-    out[order[1:]] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+    for place in places:
+        out[order] |= place[order] != place[first]
     return out
 
 
@@ -104,7 +108,7 @@ def _pack(window: int, buckets: int) -> Callable:
             return []
         place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         first = words.first[owner] + place
-        known = _later(np.stack([run_hashes(hashes, window, step)[first] for step in _STEPS[:, None]]))
+        known = _later(np.stack([run_hashes(hashes, window, step)[first] for step in _STEPS[:, None]]), ids[owner], ties[owner], place)
         least = run_minima(run_hashes(hashes, SEED_WORDS, _STEPS[:1]), window - SEED_WORDS + 1)[first]
         breaks = np.ones(len(known), bool)
         breaks[1:] = (owner[1:] != owner[:-1]) | (known[1:] != known[:-1]) | (~known[1:] & (least[1:] != least[:-1]))
@@ -140,7 +144,9 @@ def _repeats(window: int, buckets: int) -> Callable:
             owner = np.repeat(np.arange(len(ids)), lengths)
             step = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             at = first[owner] + step
-            later = _later(np.stack([run_hashes(hashes, window, s)[at] for s in _STEPS[:, None]]))
+            later = _later(
+                np.stack([run_hashes(hashes, window, s)[at] for s in _STEPS[:, None]]), ids[owner], ties[owner], places[owner] + step
+            )
             breaks = np.ones(len(later), bool)
             breaks[1:] = (owner[1:] != owner[:-1]) | (later[1:] != later[:-1])
             starts, lengths = _runs(breaks)
