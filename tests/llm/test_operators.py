@@ -177,6 +177,17 @@ def test_vectors_recall_and_precision(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(len(data), len(data) + len(odd)))
 
 
+def test_many_like_vectors_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    random_ = np.random.default_rng(3)
+    data = random_.normal(size=32) + random_.normal(scale=0.22, size=(300, 32))
+    units = data / np.linalg.norm(data, axis=1, keepdims=True)
+    true = (units @ units.T >= 0.95).sum(axis=1) - 1
+    got = {r.vec_id: r for r in vectors.similar_vectors(spark.createDataFrame(list(enumerate(data.tolist())), "vec_id bigint, embedding array<double>")).collect()}
+    found = np.array([got[k].n_links for k in range(len(data))])
+    assert 0 < true.mean() < 299 and (found <= true).all() and found.sum() >= 0.9 * true.sum()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert jaccard.jaccard_groups(none).count() == substrings.remove_repeats(none).count() == minhash.fingerprint_edits(none).count() == 0

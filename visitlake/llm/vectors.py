@@ -22,19 +22,29 @@ from visitlake.llm.storage import stored
 
 #: Filters that a vector passes on average, and vectors in a filter on average.
 PASSED, TOGETHER = 24, 160
-_BLOCK = 512
+#: Vectors of one filter that one task compares with as many others.
+BLOCK = 1000
+_GRID = 2.0**20
+
+
+def _on_grid(numbers: np.ndarray) -> np.ndarray:
+    """Numbers rounded so that sums of their products are exact, in whatever order they are added."""
+    return np.round(numbers * _GRID) / _GRID
 
 
 class CapFilters:
-    """Filters for vectors of ``size`` coordinates, as many as ``rows`` vectors need."""
+    """Filters for vectors of ``size`` coordinates, as many as ``rows`` vectors need.
+
+    A vector passes the same filters in every task that asks.
+    """
 
     def __init__(self, size: int, rows: int, seed: int = 7):
         random = np.random.default_rng(seed)
-        self.turn = np.linalg.qr(random.normal(size=(size, size)))[0]
+        self.turn = _on_grid(np.linalg.qr(random.normal(size=(size, size)))[0])
         self.half = (size + 1) // 2
         self.words = max(16, int(np.ceil(np.sqrt(rows * PASSED / TOGETHER))))
         parts = [random.normal(size=(self.words, n)) for n in (self.half, size - self.half)]
-        self.codes = [p / np.maximum(np.linalg.norm(p, axis=1, keepdims=True), 1e-300) for p in parts]
+        self.codes = [_on_grid(p / np.maximum(np.linalg.norm(p, axis=1, keepdims=True), 1e-300)) for p in parts]
         # The cap is as wide as lets random vectors pass the wanted number of filters.
         trial = random.normal(size=(200, size))
         a, b = self.products(trial / np.linalg.norm(trial, axis=1, keepdims=True))
@@ -42,7 +52,7 @@ class CapFilters:
         self.least = float(np.quantile(a[:, few[0]] + b[:, few[1]], 1 - min(0.5, PASSED / self.words**2)))
 
     def products(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        turned = units @ self.turn
+        turned = _on_grid(_on_grid(units) @ self.turn)
         return turned[:, : self.half] @ self.codes[0].T, turned[:, self.half :] @ self.codes[1].T
 
     def passed(self, units: np.ndarray) -> list[np.ndarray]:
@@ -64,62 +74,94 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _rows(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
-    return np.stack([np.frombuffer(x.as_py(), kind) for x in column])
-
+def _passed(filters: CapFilters) -> Callable:
+    """One row for each filter that a vector passes."""
 
-def _filtered(filters: CapFilters) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), _BLOCK):
-                part = batch[at : at + _BLOCK]
+            for at in range(0, len(batch), BLOCK):
+                part = batch[at : at + BLOCK]
                 vectors = np.array(part["vector"].to_pylist(), np.float64)
                 passed = filters.passed(unit_vectors(vectors))
-                owner = np.repeat(np.arange(len(part)), [len(p) for p in passed])
-                lists = pa.array([p.astype("<i8").tobytes() for p in passed], pa.binary()).take(pa.array(owner))
-                data = pa.array([v.tobytes() for v in vectors], pa.binary()).take(pa.array(owner))
-                number = np.concatenate([*passed, np.zeros(0, np.int64)])
-                yield pa.RecordBatch.from_pydict({"filter": pa.array(number, pa.int64()), "class": part["class"].take(pa.array(owner)), "copies": part["copies"].take(pa.array(owner)), "vector": data, "passed": lists})
+                owner = pa.array(np.repeat(np.arange(len(part)), [len(p) for p in passed]))
+                number = pa.array(np.concatenate([*passed, np.zeros(0, np.int64)]), pa.int64())
+                data = pa.array([v.tobytes() for v in vectors], pa.binary())
+                yield pa.RecordBatch.from_arrays([number, part["class"].take(owner), part["copies"].take(owner), data.take(owner)], ["filter", "class", "copies", "vector"])
+
+    return run
+
+
+def _sizes(filters: CapFilters) -> Callable:
+    """How many vectors of each batch pass each filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                vectors = np.array(batch["vector"][at : at + BLOCK].to_pylist(), np.float64)
+                number, size = np.unique(np.concatenate(filters.passed(unit_vectors(vectors))), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), pa.array(size, pa.int64())], ["filter", "size"])
 
     return run
 
 
-def _compared(cosine: float) -> Callable:
-    """Links within one filter: how many vectors each class gains, and links that span the components.
+def _met_before(passed: list[np.ndarray], own: int) -> np.ndarray:
+    """Which pairs of vectors pass a filter with a number below ``own`` together."""
+    lists = [p[: np.searchsorted(p, own)] for p in passed]
+    owner = np.repeat(np.arange(len(lists)), [len(p) for p in lists])
+    numbers, column = np.unique(np.concatenate(lists), return_inverse=True)
+    met = np.zeros((len(lists), len(lists)), bool)
+    for at in range(0, len(numbers), BLOCK):
+        some = (column >= at) & (column < at + BLOCK)
+        holds = np.zeros((len(lists), BLOCK), np.float32)
+        holds[owner[some], column[some] - at] = 1
+        met |= holds @ holds.T > 0
+    return met
+
+
+def _compared(filters: CapFilters, cosine: float) -> Callable:
+    """Links within two blocks of one filter: how many vectors each class gains, and links that span the components.
 
     A pair is counted in the first filter that both pass, so in no other.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        own = table["filter"][0].as_py()
-        keys, copies = table["class"].to_numpy(), table["copies"].to_numpy()
-        units = unit_vectors(_rows(table["vector"], np.float64))
-        lists = [np.frombuffer(x.as_py(), np.int64) for x in table["passed"]]
-        earlier = np.full((len(keys), max(map(len, lists))), -1)
-        for k, passed in enumerate(lists):
-            earlier[k, : np.searchsorted(passed, own)] = passed[: np.searchsorted(passed, own)]
-        gained, found = np.zeros(len(keys), np.int64), [np.zeros((2, 0), np.int64)]
-        for at in range(0, len(keys), _BLOCK):
-            a, b = np.nonzero(units[at : at + _BLOCK] @ units[at:].T >= cosine)
-            a, b = a[a < b] + at, b[a < b] + at
-            for part in range(0, len(a), 50_000):
-                x, y = a[part : part + 50_000], b[part : part + 50_000]
-                new = np.ones(len(x), bool)
-                for column in earlier.T:
-                    known = column[x]
-                    new &= ~((known[:, None] == earlier[y]).any(axis=1) & (known >= 0))
-                x, y = x[new], y[new]
-                np.add.at(gained, x, copies[y])
-                np.add.at(gained, y, copies[x])
-                found.append(np.stack(spanning_links(keys[x], keys[y])))
-        ends = np.concatenate(found, axis=1)
-        seen = gained > 0
-        none = [None] * int(seen.sum())
-        return pa.table({"class": pa.array([*keys[seen].tolist(), *ends[0].tolist()], pa.int64()), "low": pa.array([*none, *ends[1].tolist()], pa.int64()), "gained": pa.array([*gained[seen].tolist(), *[0] * ends.shape[1]], pa.int64())})
+        keys, copies, block = (table[c].to_numpy() for c in ("class", "copies", "block"))
+        units = unit_vectors(np.stack([np.frombuffer(x.as_py(), np.float64) for x in table["vector"]]))
+        near = np.triu(units @ units.T >= cosine, 1)
+        if table["low"][0] != table["high"][0]:
+            near &= block[:, None] != block
+        linked = np.flatnonzero(near.any(axis=0) | near.any(axis=1))
+        if not len(linked):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("class", "low", "gained")})
+        keys, copies = keys[linked], copies[linked]
+        near = near[np.ix_(linked, linked)] & ~_met_before(filters.passed(units[linked]), table["filter"][0].as_py())
+        a, b = np.nonzero(near)
+        gained = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
+        node, low = spanning_links(keys[a], keys[b])
+        return pa.table({
+            "class": pa.array(np.concatenate([keys, node])),
+            "low": pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array(low, pa.int64())]),
+            "gained": pa.array(np.concatenate([gained.astype(np.int64), np.zeros(len(node), np.int64)])),
+        })
 
     return run
 
 
+def _in_blocks(classes: DataFrame, filters: CapFilters) -> DataFrame:
+    """Vectors by filter, in pairs of blocks (``low``, ``high``) where a filter has more than one block.
+
+    So every two vectors of a filter meet, and no task gets more than two blocks,
+    however many vectors are alike.
+    """
+    sizes = classes.mapInArrow(_sizes(filters), "filter bigint, size bigint").groupBy("filter").agg(F.sum("size").alias("size"))
+    large = stored(sizes.where(F.col("size") > BLOCK), "large-filters")
+    rows = classes.mapInArrow(_passed(filters), "filter bigint, class bigint, copies bigint, vector binary").join(large, "filter", "left")
+    blocks = F.coalesce(F.ceil(F.col("size") / BLOCK), F.lit(1))
+    rows = rows.withColumn("block", F.pmod("class", blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    rows = rows.select("filter", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "class", "copies", "vector")
+    return rows.repartition("filter", "low", "high")
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding).
 
@@ -142,8 +184,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     filters = CapFilters(max(size, 2), classes.count()) if size > 1 else CapFilters(2, 1)
     if size == 1:
         classes = classes.withColumn("vector", F.concat("vector", F.array(F.lit(0.0))))
-    filtered = classes.repartition("class").mapInArrow(_filtered(filters), "filter bigint, class bigint, copies bigint, vector binary, passed binary")
-    links = stored(filtered.groupBy("filter").applyInArrow(_compared(cosine), "class bigint, low bigint, gained bigint"), "vector-links")
+    pairs = _in_blocks(classes.repartition("class"), filters).groupBy("filter", "low", "high")
+    links = stored(pairs.applyInArrow(_compared(filters, cosine), "class bigint, low bigint, gained bigint"), "vector-links")
     gained = links.groupBy("class").agg(F.sum("gained").alias("gained"))
     names = named(rows.select("class", F.col("vec_id").alias("id")), components(links.select("class", "low")))
     counts = stored(classes.select("class", "copies").join(gained, "class", "left").join(names.select("class", "component_id"), "class"), "vector-groups")
