@@ -118,3 +118,21 @@ def test_enrich_stream_shuffle_route_gives_same_rows(spark, small):
         jobs.enrich_stream(lines, users, out, tempfile.mkdtemp(prefix="ck-"), broadcast_max_rows=bound).awaitTermination()
         outs.append(rows(jobs.read_enriched_stream(spark, out)))
     assert outs[0] == outs[1] and len(outs[0]) > 0
+
+
+def test_ingest_does_not_depend_on_arrival(spark, tmp_path):
+    wh = Warehouse.scratch(spark)
+    wh.create(VISITS)
+    other = ("US#u9#t", "u9", "/loaded", "US", "t")
+    wh.upsert(VISITS, spark.createDataFrame([other], VISITS.stored_columns))
+    parts = [
+        [("visits_20250108.csv", 1, "3,u1,/late-file,FR,t")],
+        [("visits_20250101.csv", 2, "9,u1,/early-file,FR,t"), ("visits_20250101.csv", 3, "9,u2,/greatest,FR,t")],
+        [("visits_20250101.csv", 4, "1,u2,/least,FR,t"), ("visits_20250101.csv", 5, "cut,short")],
+    ]
+    for part in parts:
+        spark.createDataFrame(part, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        lines = jobs.line_stream(spark, str(tmp_path / "in"))
+        jobs.ingest_visit_files(lines, wh, str(tmp_path / "rejected"), str(tmp_path / "progress")).awaitTermination()
+    expected = [("FR#u1#t", "u1", "/late-file", "FR", "t"), ("FR#u2#t", "u2", "/greatest", "FR", "t"), other]
+    assert sorted(map(tuple, wh.read(VISITS.name).collect())) == expected

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlake.catalogs import USERS, VISITS, Catalog, Column, stats_catalog
+from visitlake.functions.values import range_id
+from visitlake.operators.layout import file_stats
 from visitlake.operators.records import apply_changes_in_any_order, keyed_user_changes, keyed_visits
-from visitlake.plans.loading import reload_visits, upsert_visit_files
+from visitlake.plans.loading import reload_visits, upsert_visit_files, visits_table
+from visitlake.sources.catalog_reader import read_table
 from visitlake.sources.lines import VISIT_FIELDS, parse_lines
-from visitlake.tables import TableMissing, Warehouse
+from visitlake.tables import KEPT_VERSIONS, TableMissing, Warehouse
 
 PAIR = Catalog(name="pairs", key="key", columns=(Column("a", "f", "a"), Column("b", "f", "b")))
 SCHEMA = "key string, a string, b string"
@@ -147,7 +150,6 @@ def test_keyed_visits_pick_greatest_visit_id(spark, lines_df):
 
 def test_layouts_hold_the_same_rows(spark, small):
     from visitlake.plans.keyspace import layout_report, write_layouts
-    from visitlake.plans.loading import visits_table
 
     wh, visits = visits_table(spark, small)
     names = write_layouts(wh, visits, partitions=4)
@@ -157,6 +159,9 @@ def test_layouts_hold_the_same_rows(spark, small):
     report = {r.layout: r for r in layout_report(wh, names).collect()}
     assert set(report) == {"unsorted", "sorted", "hashed"}
     assert all(r.files >= 1 and r.total_bytes > 0 for r in report.values())
+    file = spark.read.parquet(wh.read("visits_unsorted").inputFiles()[0])
+    keys = [r.key for r in file.select("key").coalesce(1).collect()]
+    assert len(keys) > 100 and keys != sorted(keys)
 
 
 def test_text_report_order_and_existing_path(spark):
@@ -184,3 +189,28 @@ def test_two_warehouse_objects_do_not_lose_each_others_rows(spark):
     other.upsert(USERS, spark.createDataFrame([("1", "A", "B", "30", "F")], columns))
     one.upsert(USERS, spark.createDataFrame([("2", "C", "D", "31", "M")], columns))
     assert sorted(r.key for r in one.read(USERS.name).collect()) == ["1", "2"]
+
+
+def test_visit_files_keep_to_one_key_range(spark, small):
+    _, visits = visits_table(spark, small)
+    ranges = visits.groupBy(F.input_file_name().alias("file")).agg(F.countDistinct(range_id("key", VISITS.split_points)).alias("n"))
+    assert {r.n for r in ranges.collect()} == {1}
+    assert visits.columns == VISITS.stored_columns
+
+
+def test_superseded_versions_are_removed(spark, wh):
+    for k in range(8):
+        wh.upsert(PAIR, spark.createDataFrame([(f"k{k}", "a", "b")], SCHEMA))
+    assert len(stored(wh)) == 8
+    folders = {r.path.rsplit("/", 2)[1] for r in file_stats(spark, f"{wh.root}/pairs").collect()}
+    assert len(folders) == KEPT_VERSIONS + 1
+
+
+def test_catalog_names_a_database_and_another_key(spark, wh):
+    wh.upsert(PAIR, spark.createDataFrame([("k1", "x", "7")], SCHEMA))
+    text = """{"table": {"namespace": "default", "name": "web_site.pairs"}, "rowkey": "key", "columns": {
+        "id": {"cf": "rowkey", "col": "key", "type": "string"}, "count": {"cf": "f", "col": "b", "type": "int"}}}"""
+    catalog = Catalog.from_json(text)
+    assert (catalog.namespace, catalog.name) == ("web_site", "pairs")
+    assert [r.asDict() for r in read_table(wh, catalog).collect()] == [{"id": "k1", "count": 7}]
+    assert Catalog.from_json(catalog.to_json()) == catalog

@@ -1,10 +1,16 @@
 """Run one job from the command line.
 
     python -m visitlake JOB FOLDER [--show N | --output PATH]
+    python -m visitlake load_visit_files PATH --warehouse ROOT
+    python -m visitlake JOB --warehouse ROOT [--show N | --output PATH]
 
 JOB is the name of a job function in ``visitlake.plans`` or
 ``visitlake.streaming.runs`` (for example ``top_active_users``); FOLDER holds
-the input tables. The result is shown, or written as Parquet to PATH.
+the input tables. ``load_visit_files`` and ``load_profile_files`` load text export
+files into the stored tables under ROOT; with ``--warehouse`` and no FOLDER, a job
+over these tables reads them as they are. Between calls the tables are found
+through the catalog that Spark is set up with, such as a Hive metastore. The
+result is shown, or written as Parquet to PATH.
 """
 
 from __future__ import annotations
@@ -14,6 +20,11 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from visitlake.plans import loading
+from visitlake.tables import Warehouse
+
+FILE_LOADS = {"load_visit_files": loading.load_visit_files, "load_profile_files": loading.load_profile_files}
+
 JOB_MODULES = (
     "visitlake.plans.lines",
     "visitlake.plans.loading",
@@ -37,13 +48,21 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m visitlake", description="Run one visitlake job.")
     parser.add_argument("job")
-    parser.add_argument("folder")
+    parser.add_argument("folder", nargs="?", help="folder of input tables, or path of the files to load")
+    parser.add_argument("--warehouse", help="folder of the stored tables")
+    parser.add_argument("--database", default="web_site", help="database of the stored tables (default web_site)")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     args = parser.parse_args(argv)
-    job = find_job(args.job)
+    load = FILE_LOADS.get(args.job)
+    if load and not (args.folder and args.warehouse):
+        parser.error(f"{args.job} needs a path and --warehouse")
+    if not load and bool(args.folder) == bool(args.warehouse):
+        parser.error("name either a folder of input tables or --warehouse")
+    job = load or find_job(args.job)
     spark = SparkSession.builder.appName(f"visitlake {args.job}").getOrCreate()
-    result = job(spark, args.folder)
+    warehouse = Warehouse(spark, args.warehouse, args.database) if args.warehouse else None
+    result = load(warehouse, args.folder) if load else job(spark, args.folder or warehouse)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -8,7 +8,8 @@ in the JSON shape used by wide-column table connectors::
      "columns": {"key": {"cf": "rowkey", "col": "key", "type": "string"},
                  "country": {"cf": "info", "col": "country", "type": "string"}}}
 
-A missing ``type`` means ``string``.
+A missing ``type`` means ``string``. A table named ``web_site.visits`` is the
+table ``visits`` of the namespace ``web_site``.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ class Catalog:
     split_points: tuple[str, ...] = ()
     namespace: str = "default"
     key_sep: str = "#"
+    key_qualifier: str | None = None
+
+    @property
+    def stored_key(self) -> str:
+        """Name of the key column in the stored table."""
+        return self.key_qualifier or self.key
 
     @property
     def value_columns(self) -> list[str]:
@@ -52,19 +59,19 @@ class Catalog:
     @property
     def stored_columns(self) -> list[str]:
         """Key, then the stored qualifiers."""
-        return [self.key] + [c.qualifier for c in self.columns]
+        return [self.stored_key] + [c.qualifier for c in self.columns]
 
     def ddl(self) -> str:
         """Stored schema as a DDL column list: the key, then every column."""
-        cols = [f"`{self.key}` string"] + [f"`{c.qualifier}` {c.type}" for c in self.columns]
+        cols = [f"`{self.stored_key}` string"] + [f"`{c.qualifier}` {c.type}" for c in self.columns]
         return ", ".join(cols)
 
     def to_json(self) -> str:
-        cols = {self.key: {"cf": "rowkey", "col": self.key, "type": "string"}}
+        cols = {self.key: {"cf": "rowkey", "col": self.stored_key, "type": "string"}}
         for c in self.columns:
             cols[c.name] = {"cf": c.family, "col": c.qualifier, "type": c.type}
         return json.dumps(
-            {"table": {"namespace": self.namespace, "name": self.name}, "rowkey": self.key, "columns": cols},
+            {"table": {"namespace": self.namespace, "name": self.name}, "rowkey": self.stored_key, "columns": cols},
             indent=2,
         )
 
@@ -72,19 +79,21 @@ class Catalog:
     def from_json(cls, text: str, **kwargs) -> Catalog:
         spec = json.loads(text)
         table = spec["table"]
+        namespace, _, table_name = table["name"].rpartition(".")
         key = spec.get("rowkey", "key")
         columns = []
-        key_name = key
+        key_name = stored_key = key
         for name, col in spec["columns"].items():
             if col.get("cf") == "rowkey":
-                key_name = name
+                key_name, stored_key = name, col.get("col", key)
                 continue
             columns.append(Column(name, col["cf"], col.get("col", name), col.get("type", "string")))
         return cls(
-            name=table["name"],
+            name=table_name,
             key=key_name,
             columns=tuple(columns),
-            namespace=table.get("namespace", "default"),
+            namespace=namespace or table.get("namespace", "default"),
+            key_qualifier=stored_key,
             **kwargs,
         )
 

@@ -14,11 +14,11 @@ LAYOUTS = ("unsorted", "sorted", "hashed")
 
 
 def arrange(df: DataFrame, layout: str, partitions: int | None = None, key: str = "key") -> DataFrame:
-    """Lay rows out ``unsorted`` (as they come, no shuffle), ``sorted`` (range
+    """Lay rows out ``unsorted`` (dealt out evenly, in no order), ``sorted`` (range
     partitioned and sorted by key), ``hashed`` (hash partitioned by key) or
     ``ranges`` (one partition per visits key range, sorted by key)."""
     if layout == "unsorted":
-        return df
+        return df.repartition(partitions) if partitions else df.hint("rebalance")
     if layout == "sorted":
         ranged = df.repartitionByRange(partitions, F.col(key)) if partitions else df.repartitionByRange(F.col(key))
         return ranged.sortWithinPartitions(key)

@@ -115,7 +115,7 @@ def write_layouts(warehouse: Warehouse, rows: DataFrame, partitions: int | None
 def layout_report(warehouse: Warehouse, names: dict[str, str]) -> DataFrame:
     """File count and sizes of each layout's table, and the shuffle it needs."""
     spark = warehouse.spark
-    shuffles = {"unsorted": "none", "sorted": "range by key", "hashed": "hash by key"}
+    shuffles = {"unsorted": "round robin", "sorted": "range by key", "hashed": "hash by key"}
     parts = []
     for name, table in names.items():
         stats = layout.file_stats(spark, f"{warehouse.root}/{table}").agg(

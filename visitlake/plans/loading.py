@@ -14,7 +14,8 @@ from visitlake.catalogs import USERS, VISITS
 from visitlake.operators.records import keyed_user_changes, keyed_users, keyed_visits
 from visitlake.plans import inputs
 from visitlake.plans.sql_base import STRIP, USERS_CSV_CTE, USERS_CTE, VISITS_CSV_CTE, VISITS_CTE, with_ctes
-from visitlake.sources.lines import PROFILE_FIELDS, VISIT_FIELDS, parse_lines
+from visitlake.sources.files import read_export_lines
+from visitlake.sources.lines import PROFILE_FIELDS, VISIT_FIELDS, parse_lines, without_cr
 from visitlake.tables import Warehouse
 
 
@@ -33,11 +34,10 @@ def bulk_load_users(warehouse: Warehouse, lines: DataFrame, split: str = "positi
 def reload_visits(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the visits table's contents with the rows built from ``lines``.
 
-    Creates the table if absent, else switches it to an empty version first.
-    Nothing stored before survives; the new contents are published as one
-    version.
+    Creates the table if absent. Nothing stored before survives; the new
+    contents are published as one version, and a failed reload leaves the old one.
     """
-    warehouse.empty(VISITS)
+    warehouse.create(VISITS)
     return warehouse.publish(VISITS, keyed_visits(parse_lines(lines, VISIT_FIELDS)))
 
 
@@ -60,15 +60,34 @@ def apply_user_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return warehouse.upsert(USERS, keyed_user_changes(changes))
 
 
-def visits_table(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
-    """A warehouse whose visits table holds all visit lines of ``folder``."""
+def load_visit_files(warehouse: Warehouse, path: str, split: str = "positional") -> DataFrame:
+    """Load text export files of visits into the visits table, created if absent."""
+    warehouse.create(VISITS)
+    return bulk_load_visits(warehouse, without_cr(read_export_lines(warehouse.spark, path)), split)
+
+
+def load_profile_files(warehouse: Warehouse, path: str, split: str = "positional") -> DataFrame:
+    """Load text export files of user profiles into the users table, created if absent."""
+    warehouse.create(USERS)
+    return bulk_load_users(warehouse, without_cr(read_export_lines(warehouse.spark, path)), split)
+
+
+def visits_table(spark: SparkSession, folder: str | Warehouse, warehouse: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
+    """A warehouse whose visits table holds all visit lines of ``folder``.
+
+    A warehouse in place of the folder is used as it is, without loading.
+    """
+    if isinstance(folder, Warehouse):
+        return folder, folder.read(VISITS.name)
     wh = warehouse or Warehouse.scratch(spark)
     wh.create(VISITS)
     return wh, bulk_load_visits(wh, inputs.visit_lines(spark, folder))
 
 
-def users_table(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
-    """A warehouse whose users table holds all profile lines of ``folder``."""
+def users_table(spark: SparkSession, folder: str | Warehouse, warehouse: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
+    """A warehouse whose users table holds all profile lines of ``folder``, or that warehouse itself."""
+    if isinstance(folder, Warehouse):
+        return folder, folder.read(USERS.name)
     wh = warehouse or Warehouse.scratch(spark)
     wh.create(USERS)
     return wh, bulk_load_users(wh, inputs.profile_lines(spark, folder))

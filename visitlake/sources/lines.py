@@ -25,7 +25,11 @@ SPLITTERS = {"positional": positional_fields, "csv": csv_fields}
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table, removing the one carriage return CRLF files leave."""
-    lines = spark.read.parquet(path)
+    return without_cr(spark.read.parquet(path))
+
+
+def without_cr(lines: DataFrame) -> DataFrame:
+    """Lines without the carriage return that CRLF files leave at their end."""
     return lines.select("file_name", "line_no", drop_trailing_cr("line").alias("line"))
 
 

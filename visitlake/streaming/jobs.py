@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlake.catalogs import USERS, VISITS, Catalog, Column
-from visitlake.functions.text import drop_trailing_cr
+from visitlake.functions.text import drop_trailing_cr, strip_controls
 from visitlake.functions.values import visit_time, window_start
 from visitlake.operators import joins
 from visitlake.operators.records import (
     apply_changes_in_any_order,
     change_precedence_columns,
-    keyed_visits,
     trimmed,
     with_key,
 )
 from visitlake.sources.lines import VISIT_FIELDS, classify_lines, parse_lines
-from visitlake.tables import Warehouse
+from visitlake.tables import Warehouse, latest_record_per_key
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 CHANGE_SCHEMA = (
@@ -35,6 +34,12 @@ USERS_LIVE = Catalog(
     columns=USERS.columns
     + tuple(Column(n, "meta", n, "int") for n in change_precedence_columns(USERS.value_columns)),
 )
+VISITS_LIVE = Catalog(
+    name="visits_live",
+    key="key",
+    columns=VISITS.columns + (Column("file_name", "meta", "file_name"), Column("visit_id", "meta", "visit_id")),
+    split_points=VISITS.split_points,
+)
 
 
 def _reader(spark: SparkSession, schema: str, pattern: str, files_per_trigger: int | None):
@@ -172,14 +177,18 @@ def read_enriched_stream(spark: SparkSession, output: str) -> DataFrame:
 def ingest_visit_files(
     lines: DataFrame, warehouse: Warehouse, quarantine: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Upsert each arriving export file into the visits table as one batch.
+    """Upsert arriving export files into the visits table.
 
     Rejected lines go to ``quarantine`` in one folder per micro-batch, rewritten
-    whole if the micro-batch is replayed. Accepted records are merged with the
-    later file winning per key, then the greatest visit_id, then the greatest
-    value, and the table is published once per micro-batch.
+    whole if the micro-batch is replayed. Per key the later file wins by name,
+    then the greatest visit_id, then the greatest value. ``visits_live``
+    remembers the file and visit that supplied each row, so a micro-batch may
+    hold many files or part of one, in any order. Rows that other jobs load into
+    the visits table stay, unless a file has their key.
     """
     warehouse.create(VISITS)
+    warehouse.create(VISITS_LIVE)
+    columns = VISITS_LIVE.value_columns
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch, VISIT_FIELDS)
@@ -187,25 +196,34 @@ def ingest_visit_files(
             "file_name", "line_no", "line", F.col("field_count").cast("int").alias("field_count")
         )
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        records = parse_lines(batch, VISIT_FIELDS)
-        warehouse.upsert(VISITS, keyed_visits(records, batch=F.col("file_name")))
+        records = with_key(trimmed(parse_lines(batch, VISIT_FIELDS), list(VISIT_FIELDS)), VISITS).select("key", *columns)
+        order = ["file_name", "visit_id", "page"]
+        records = latest_record_per_key(records, "key", columns, order)
+        both = warehouse.read(VISITS_LIVE.name).unionByName(records).repartitionByRange("key")
+        live = latest_record_per_key(both, "key", columns, order)
+        live = warehouse.publish(VISITS_LIVE, live, ranged=True)
+        warehouse.upsert(VISITS, live.join(records.select("key"), "key", "left_semi"))
 
     stream = lines.writeStream.foreachBatch(publish)
     return _start(stream, checkpoint, once)
 
 
 def profile_changes_upsert(changes: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Apply change records to ``users_live`` per micro-batch, in any order.
+    """Apply change records to the users table per micro-batch, in any order.
 
-    ``users_live`` must hold the loaded users (see ``start_users_live``). Each
-    value remembers the batch that supplied it, so a change from an older
-    batch arriving late cannot overwrite a newer one.
+    ``users_live`` must hold the loaded users (see ``start_users_live``). There
+    each value remembers the batch that supplied it, so a change from an older
+    batch arriving late cannot overwrite a newer one. Changed users are then
+    written to the users table.
     """
+    warehouse.create(USERS)
     warehouse.require(USERS_LIVE.name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.read(USERS_LIVE.name)
-        warehouse.publish(USERS_LIVE, apply_changes_in_any_order(current, batch))
+        live = warehouse.publish(USERS_LIVE, apply_changes_in_any_order(current, batch))
+        changed = batch.select(strip_controls("user_id").alias("key")).distinct()
+        warehouse.upsert(USERS, live.join(changed, "key", "left_semi"))
 
     stream = changes.writeStream.foreachBatch(publish)
     return _start(stream, checkpoint, once)
@@ -218,8 +236,3 @@ def start_users_live(warehouse: Warehouse, users: DataFrame) -> DataFrame:
         "key", *USERS.value_columns, *[F.lit(None).cast("int").alias(n) for n in change_precedence_columns(USERS.value_columns)]
     )
     return warehouse.publish(USERS_LIVE, rows)
-
-
-def users_view(live: DataFrame) -> DataFrame:
-    """The users columns of ``users_live``."""
-    return live.select("key", *USERS.value_columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitlake.catalogs import VISITS
+from visitlake.catalogs import USERS, VISITS
 from visitlake.plans.loading import users_table
 from visitlake.plans.sql_base import USERS_CTE, VISITS_CTE, visit_time, with_ctes
 from visitlake.session import unique_dir
@@ -43,9 +43,9 @@ def stream_enrich_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_visit_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits table after streaming every export file in as one upsert batch."""
+    """Visits table after streaming every export file in."""
     wh = Warehouse.scratch(spark)
-    lines = jobs.line_stream(spark, folder, "visit_lines.parquet", files_per_trigger=1)
+    lines = jobs.line_stream(spark, folder, "visit_lines.parquet")
     quarantine = unique_dir(spark, "quarantine")
     jobs.ingest_visit_files(lines, wh, quarantine, unique_dir(spark, "checkpoint")).awaitTermination()
     return wh.read(VISITS.name)
@@ -57,7 +57,7 @@ def stream_profile_changes_upsert(spark: SparkSession, folder: str) -> DataFrame
     jobs.start_users_live(wh, users)
     changes = jobs.change_stream(spark, folder, "profile_changes.parquet")
     jobs.profile_changes_upsert(changes, wh, unique_dir(spark, "checkpoint")).awaitTermination()
-    return jobs.users_view(wh.read(jobs.USERS_LIVE.name))
+    return wh.read(USERS.name)
 
 
 

@@ -4,9 +4,10 @@ Each write goes to a new folder; the table is then pointed at it with
 ``ALTER TABLE ... SET LOCATION``, a single catalog update. Readers see either
 the old version or the new one, never a mix, and a failed write leaves the old
 version in place. Upserts read the current version and write the merged rows
-to the next one, since Parquet cannot update rows in place. Old versions are
-kept, so DataFrames analysed against them stay readable; one writer per table
-at a time.
+to the next one, since Parquet cannot update rows in place. The last few old
+versions are kept, so DataFrames analysed against them stay readable; older ones
+are removed by the ``Warehouse`` object that wrote them. One writer per table at a
+time.
 """
 
 from __future__ import annotations
@@ -17,20 +18,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.catalogs import Catalog
+from visitlake.functions.values import range_id
 from visitlake.session import unique_dir
 
+#: Superseded versions of a table that stay readable.
+KEPT_VERSIONS = 3
+
+#: Keeps files of narrow rows near a few hundred megabytes.
+WRITE_OPTIONS = {"maxRecordsPerFile": "10000000"}
+
 
 class TableMissing(RuntimeError):
     """The table a load or read names does not exist."""
 
 
 class Warehouse:
-    """A database of keyed tables rooted at one shared folder."""
+    """A database of keyed tables rooted at one shared folder.
+
+    ``write_options`` are Parquet writer options for every version written, such
+    as ``compression`` or ``maxRecordsPerFile``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "web_site"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "web_site", write_options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.write_options = WRITE_OPTIONS | (write_options or {})
+        self._written: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     @classmethod
@@ -76,7 +90,7 @@ class Warehouse:
         location = self._new_version(catalog.name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(catalog.name)} ({catalog.ddl()}) "
-            f"USING parquet LOCATION '{location}'"
+            f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
         )
 
     def empty(self, catalog: Catalog) -> None:
@@ -90,27 +104,38 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def _remove_superseded(self, table: str) -> None:
+        """Remove the versions that this object wrote, but for the current one and the last few before it."""
+        written = self._written[table]
+        while len(written) > KEPT_VERSIONS + 1:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def publish(self, catalog: Catalog, rows: DataFrame, *, sort: bool = True, ranged: bool = False) -> DataFrame:
         """Write ``rows`` as the table's next version and switch the table to it.
 
         With ``sort`` the rows are range-partitioned and sorted by key, so each
         file holds one contiguous key interval and Parquet statistics let key,
-        prefix and range filters skip files and row groups. ``ranged`` says the
-        rows are already range-partitioned by key and only need sorting.
+        prefix and range filters skip files and row groups. If the catalog has
+        split points, no file holds keys of two of their ranges. ``ranged`` says
+        the rows are already range-partitioned by key and only need sorting.
         """
         self.require(catalog.name)
         stored = rows.select(*catalog.stored_columns)
         if sort:
             if not ranged:
-                stored = stored.repartitionByRange(F.col(catalog.key))
-            stored = stored.sortWithinPartitions(catalog.key)
+                stored = stored.repartitionByRange(F.col(catalog.stored_key))
+            if catalog.split_points:
+                stored = stored.withColumn("_range", range_id(catalog.stored_key, catalog.split_points))
+            stored = stored.sortWithinPartitions(*["_range"] * bool(catalog.split_points), catalog.stored_key)
         location = self._new_version(catalog.name)
-        (
-            stored.write.mode("errorifexists")
-            .option(f"parquet.bloom.filter.enabled#{catalog.key}", "true")
-            .parquet(location)
-        )
+        writer = stored.write.mode("errorifexists").options(**self.write_options)
+        if "_range" in stored.columns:
+            writer = writer.partitionBy("_range")
+        writer.option(f"parquet.bloom.filter.enabled#{catalog.stored_key}", "true").parquet(location)
         self._switch(catalog.name, location)
+        self._written.setdefault(catalog.name, []).append(location)
+        self._remove_superseded(catalog.name)
         return self.read(catalog.name)
 
     def upsert(self, catalog: Catalog, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -121,13 +146,13 @@ class Warehouse:
         null after the merge is not stored. ``keys`` overrides the catalog key
         for tables identified by several columns.
         """
-        keys = keys or [catalog.key]
+        keys = keys or [catalog.stored_key]
         columns = [c for c in catalog.stored_columns if c not in keys]
         current = self.read(catalog.name)
         if not current.inputFiles():
             return self.publish(catalog, batch.dropna(how="all", subset=columns))
         merged = merge_ranged(current, batch.select(*catalog.stored_columns), keys, columns)
-        return self.publish(catalog, merged, ranged=len(keys) == 1 and keys[0] == catalog.key)
+        return self.publish(catalog, merged, ranged=len(keys) == 1 and keys[0] == catalog.stored_key)
 
 
 def merge_ranged(current: DataFrame, batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
