@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from visitlake.llm.components import components, named, spanning_links
 from visitlake.llm.storage import stored
@@ -74,8 +75,8 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _passed(filters: CapFilters) -> Callable:
-    """One row for each filter that a vector passes."""
+def _passed(filters: CapFilters, kind: type) -> Callable:
+    """One row for each filter that a vector passes, with the vector as packed numbers of ``kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +86,7 @@ def _passed(filters: CapFilters) -> Callable:
                 passed = filters.passed(unit_vectors(vectors))
                 owner = pa.array(np.repeat(np.arange(len(part)), [len(p) for p in passed]))
                 number = pa.array(np.concatenate([*passed, np.zeros(0, np.int64)]), pa.int64())
-                data = pa.array([v.tobytes() for v in vectors], pa.binary())
+                data = pa.array([v.tobytes() for v in vectors.astype(kind)], pa.binary())
                 yield pa.RecordBatch.from_arrays([number, part["class"].take(owner), part["copies"].take(owner), data.take(owner)], ["filter", "class", "copies", "vector"])
 
     return run
@@ -118,7 +119,7 @@ def _met_before(passed: list[np.ndarray], own: int) -> np.ndarray:
     return met
 
 
-def _compared(filters: CapFilters, cosine: float) -> Callable:
+def _compared(filters: CapFilters, kind: type, cosine: float) -> Callable:
     """Links within two blocks of one filter: how many vectors each class gains, and links that span the components.
 
     A pair is counted in the first filter that both pass, so in no other.
@@ -126,7 +127,7 @@ def _compared(filters: CapFilters, cosine: float) -> Callable:
 
     def run(table: pa.Table) -> pa.Table:
         keys, copies, block = (table[c].to_numpy() for c in ("class", "copies", "block"))
-        units = unit_vectors(np.stack([np.frombuffer(x.as_py(), np.float64) for x in table["vector"]]))
+        units = unit_vectors(np.stack([np.frombuffer(x.as_py(), kind) for x in table["vector"]]))
         near = np.triu(units @ units.T >= cosine, 1)
         if table["low"][0] != table["high"][0]:
             near &= block[:, None] != block
@@ -147,7 +148,7 @@ def _compared(filters: CapFilters, cosine: float) -> Callable:
     return run
 
 
-def _in_blocks(classes: DataFrame, filters: CapFilters) -> DataFrame:
+def _in_blocks(classes: DataFrame, filters: CapFilters, kind: type) -> DataFrame:
     """Vectors by filter, in pairs of blocks (``low``, ``high``) where a filter has more than one block.
 
     So every two vectors of a filter meet, and no task gets more than two blocks,
@@ -155,7 +156,7 @@ def _in_blocks(classes: DataFrame, filters: CapFilters) -> DataFrame:
     """
     sizes = classes.mapInArrow(_sizes(filters), "filter bigint, size bigint").groupBy("filter").agg(F.sum("size").alias("size"))
     large = stored(sizes.where(F.col("size") > BLOCK), "large-filters")
-    rows = classes.mapInArrow(_passed(filters), "filter bigint, class bigint, copies bigint, vector binary").join(large, "filter", "left")
+    rows = classes.mapInArrow(_passed(filters, kind), "filter bigint, class bigint, copies bigint, vector binary").join(large, "filter", "left")
     blocks = F.coalesce(F.ceil(F.col("size") / BLOCK), F.lit(1))
     rows = rows.withColumn("block", F.pmod("class", blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     rows = rows.select("filter", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "class", "copies", "vector")
@@ -184,8 +185,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     filters = CapFilters(max(size, 2), classes.count()) if size > 1 else CapFilters(2, 1)
     if size == 1:
         classes = classes.withColumn("vector", F.concat("vector", F.array(F.lit(0.0))))
-    pairs = _in_blocks(classes.repartition("class"), filters).groupBy("filter", "low", "high")
-    links = stored(pairs.applyInArrow(_compared(filters, cosine), "class bigint, low bigint, gained bigint"), "vector-links")
+    kind = np.float32 if classes.schema["vector"].dataType.elementType == FloatType() else np.float64
+    pairs = _in_blocks(classes.repartition("class"), filters, kind).groupBy("filter", "low", "high")
+    links = stored(pairs.applyInArrow(_compared(filters, kind, cosine), "class bigint, low bigint, gained bigint"), "vector-links")
     gained = links.groupBy("class").agg(F.sum("gained").alias("gained"))
     names = named(rows.select("class", F.col("vec_id").alias("id")), components(links.select("class", "low")))
     counts = stored(classes.select("class", "copies").join(gained, "class", "left").join(names.select("class", "component_id"), "class"), "vector-groups")
