@@ -29,6 +29,8 @@ CHECKED = {
     "reconcile_country_counts": (counting.reconcile_country_counts, counting.RECONCILE_COUNTRY_COUNTS_SQL),
     "top_active_users": (counting.top_active_users, counting.TOP_ACTIVE_USERS_SQL),
     "visits_by_country_and_user": (counting.visits_by_country_and_user, counting.VISITS_BY_COUNTRY_AND_USER_SQL),
+    "visits_per_user_per_country_top": (counting.visits_per_user_per_country_top, counting.VISITS_PER_USER_PER_COUNTRY_TOP_SQL),
+    "enriched_visits_by_gender": (enrichment.enriched_visits_by_gender, enrichment.ENRICHED_VISITS_BY_GENDER_SQL),
     "top_users_per_country": (counting.top_users_per_country, counting.TOP_USERS_PER_COUNTRY_SQL),
     "distinct_visitors_by_country": (counting.distinct_visitors_by_country, counting.DISTINCT_VISITORS_BY_COUNTRY_SQL),
     "page_share_by_country": (counting.page_share_by_country, counting.PAGE_SHARE_BY_COUNTRY_SQL),

@@ -79,6 +79,11 @@ def top_users_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return counts.top_k_per_group(visits_by_country_and_user(spark, folder), "country", "user_id", 10)
 
 
+def visits_per_user_per_country_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The most active user of each country; among equals the smallest user id."""
+    return counts.top_k_per_group(visits_by_country_and_user(spark, folder), "country", "user_id", 1).drop("rank")
+
+
 def distinct_visitors_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stored user ids per country."""
     _, visits = visits_table(spark, folder)
@@ -214,6 +219,17 @@ QUALIFY rank <= 10
 """,
 )
 
+VISITS_PER_USER_PER_COUNTRY_TOP_SQL = with_ctes(
+    VISITS_CTE,
+    """
+SELECT country, user_id, visit_count
+FROM (SELECT country, user_id, count(*) AS visit_count FROM visits GROUP BY country, user_id) c
+WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT country, user_id, count(*) AS visit_count FROM visits GROUP BY country, user_id) o
+  WHERE o.country = c.country AND (o.visit_count > c.visit_count OR (o.visit_count = c.visit_count AND o.user_id < c.user_id)))
+""",
+)
+
 DISTINCT_VISITORS_BY_COUNTRY_SQL = with_ctes(
     VISITS_CTE, "SELECT country, count(DISTINCT user_id) AS visitors FROM visits GROUP BY country"
 )

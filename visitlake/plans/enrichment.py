@@ -95,6 +95,12 @@ def enriched_family_groups(spark: SparkSession, folder: str) -> DataFrame:
     return group_families(enriched, VISITS_ENRICHED)
 
 
+def enriched_visits_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched visits per stored gender."""
+    _, enriched = enriched_table(spark, folder)
+    return enriched.groupBy("gender").agg(F.count("key").alias("visit_count"))
+
+
 def enriched_visits_by_gender_and_page(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched visits per stored gender and page."""
     _, enriched = enriched_table(spark, folder)
@@ -148,6 +154,8 @@ FROM enriched
 """,
 )
 
+ENRICHED_VISITS_BY_GENDER_SQL = with_ctes(ENRICHED_CTE, "SELECT gender, count(*) AS visit_count FROM enriched GROUP BY gender")
+
 ENRICHED_VISITS_BY_GENDER_AND_PAGE_SQL = with_ctes(
     ENRICHED_CTE, "SELECT gender, page, count(*) AS visit_count FROM enriched GROUP BY gender, page"
 )
