@@ -177,6 +177,14 @@ def test_vectors_recall_and_precision(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(len(data), len(data) + len(odd)))
 
 
+@pytest.mark.parametrize("rows", [10_000, 10_000_000, 100_000_000])
+def test_near_vectors_meet_at_every_table_size(rows):
+    filters = vectors.CapFilters(64, rows, 0.95)
+    assert filters.words**2 >= rows * vectors.PASSED / vectors.TOGETHER
+    one, other = vectors.pairs_at(0.95, 64, np.random.default_rng(4))
+    assert np.allclose((one * other).sum(axis=1), 0.95) and filters.meeting(one, other) >= 0.98
+
+
 def test_many_like_vectors_meet_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 40)
     random_ = np.random.default_rng(3)

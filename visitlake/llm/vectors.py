@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found with spherical-cap filters.
 
-A filter is a direction, and a vector passes it if their angle is small enough.
-Directions are pairs of code words: one for the first half of a vector's
-coordinates and one for the second, after a random rotation. So a vector needs
-only its products with the words of both halves to list every filter it passes.
+A filter is a direction, and a vector passes the few filters nearest to it, so
+every vector passes equally many. Directions are pairs of code words: one for the
+first half of a vector's coordinates and one for the second, after a random
+rotation. So a vector needs only its products with the words of both halves to
+find its nearest filters.
 Vectors with a small angle between them pass many filters together; those of one
 filter are compared exactly.
 """
@@ -21,8 +22,12 @@ from pyspark.sql.types import FloatType
 from visitlake.llm.components import components, named, spanning_links
 from visitlake.llm.storage import stored
 
-#: Filters that a vector passes on average, and vectors in a filter on average.
+#: Filters that a vector passes at least, and vectors in a filter on average.
 PASSED, TOGETHER = 24, 160
+#: Share of vector pairs just near enough that must pass a filter together, and pairs tried to tell.
+MEET, TRIED = 0.995, 1000
+#: Coordinates that vectors are laid in at least, so that the filters of short ones differ.
+LEAST_SIZE = 16
 #: Vectors of one filter that one task compares with as many others.
 BLOCK = 1000
 _GRID = 2.0**20
@@ -36,36 +41,58 @@ def _on_grid(numbers: np.ndarray) -> np.ndarray:
 class CapFilters:
     """Filters for vectors of ``size`` coordinates, as many as ``rows`` vectors need.
 
+    More vectors need more and narrower filters. Each vector then passes as many
+    more as it takes for two vectors at ``cosine`` to meet as often as among few.
     A vector passes the same filters in every task that asks.
     """
 
-    def __init__(self, size: int, rows: int, seed: int = 7):
+    def __init__(self, size: int, rows: int, cosine: float, seed: int = 7):
         random = np.random.default_rng(seed)
-        self.turn = _on_grid(np.linalg.qr(random.normal(size=(size, size)))[0])
-        self.half = (size + 1) // 2
-        self.words = max(16, int(np.ceil(np.sqrt(rows * PASSED / TOGETHER))))
-        parts = [random.normal(size=(self.words, n)) for n in (self.half, size - self.half)]
-        self.codes = [_on_grid(p / np.maximum(np.linalg.norm(p, axis=1, keepdims=True), 1e-300)) for p in parts]
-        # The cap is as wide as lets random vectors pass the wanted number of filters.
-        trial = random.normal(size=(200, size))
-        a, b = self.products(trial / np.linalg.norm(trial, axis=1, keepdims=True))
-        few = random.integers(self.words, size=(2, 20_000))
-        self.least = float(np.quantile(a[:, few[0]] + b[:, few[1]], 1 - min(0.5, PASSED / self.words**2)))
-
-    def products(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = max(size, LEAST_SIZE)
+        self.turn = _on_grid(np.linalg.qr(random.normal(size=(whole, whole)))[0][:size])
+        self.half = (whole + 1) // 2
+        one, other = pairs_at(cosine, size, random)
+        self.each = PASSED
+        while True:
+            self.words = max(16, int(np.ceil(np.sqrt(max(self.each, rows * self.each / TOGETHER)))))
+            parts = [random.normal(size=(self.words, n)) for n in (self.half, whole - self.half)]
+            self.codes = [_on_grid(p / np.linalg.norm(p, axis=1, keepdims=True)) for p in parts]
+            if self.each >= rows or self.meeting(one, other) >= MEET:
+                break
+            self.each += self.each // 2
+
+    def meeting(self, one: np.ndarray, other: np.ndarray) -> float:
+        """The share of rows in which the unit vectors of ``one`` and ``other`` pass a filter together."""
+        return float(np.mean([len(np.intersect1d(a, b, assume_unique=True)) > 0 for a, b in zip(self.passed(one), self.passed(other))]))
+
+    def _nearest(self, turned: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code words nearest to each row, nearest first, and their products with it."""
+        products = turned @ codes.T
+        count = min(self.each, self.words)
+        word = np.argpartition(products, self.words - count, axis=1)[:, self.words - count :]
+        near = np.take_along_axis(products, word, 1)
+        order = np.argsort(-near, axis=1)
+        return np.take_along_axis(word, order, 1), np.take_along_axis(near, order, 1)
+
+    def passed(self, units: np.ndarray) -> np.ndarray:
+        """The numbers of the filters that each unit vector passes, a row for each, in ascending order."""
         turned = _on_grid(_on_grid(units) @ self.turn)
-        return turned[:, : self.half] @ self.codes[0].T, turned[:, self.half :] @ self.codes[1].T
-
-    def passed(self, units: np.ndarray) -> list[np.ndarray]:
-        """The numbers of all filters that each unit vector passes, in ascending order."""
-        out = []
-        for a, b in zip(*self.products(units)):
-            order = np.argsort(-b)
-            counts = np.searchsorted(-b[order], a - self.least, "right")
-            first = np.repeat(np.arange(self.words), counts)
-            second = order[np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)]
-            out.append(np.sort(first * self.words + second))
-        return out
+        first, a = self._nearest(turned[:, : self.half], self.codes[0])
+        second, b = self._nearest(turned[:, self.half :], self.codes[1])
+        # A pair of words has at least rank * rank pairs that are as near, itself included.
+        rank = np.arange(1, a.shape[1] + 1)
+        i, j = np.nonzero(np.outer(rank, rank) <= self.each)
+        best = np.argpartition(a[:, i] + b[:, j], len(i) - self.each, axis=1)[:, len(i) - self.each :]
+        return np.sort(first[np.arange(len(units))[:, None], i[best]] * self.words + second[np.arange(len(units))[:, None], j[best]], axis=1)
+
+
+def pairs_at(cosine: float, size: int, random: np.random.Generator, count: int = TRIED) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at ``cosine`` to it."""
+    one, aside = (unit_vectors(random.normal(size=(count, size))) for _ in range(2))
+    if size == 1:
+        return one, one
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    return one, cosine * one + np.sqrt(max(0.0, 1 - cosine**2)) * unit_vectors(aside)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -84,8 +111,8 @@ def _passed(filters: CapFilters, kind: type) -> Callable:
                 part = batch[at : at + BLOCK]
                 vectors = np.array(part["vector"].to_pylist(), np.float64)
                 passed = filters.passed(unit_vectors(vectors))
-                owner = pa.array(np.repeat(np.arange(len(part)), [len(p) for p in passed]))
-                number = pa.array(np.concatenate([*passed, np.zeros(0, np.int64)]), pa.int64())
+                owner = pa.array(np.repeat(np.arange(len(part)), passed.shape[1]))
+                number = pa.array(passed.ravel(), pa.int64())
                 data = pa.array([v.tobytes() for v in vectors.astype(kind)], pa.binary())
                 yield pa.RecordBatch.from_arrays([number, part["class"].take(owner), part["copies"].take(owner), data.take(owner)], ["filter", "class", "copies", "vector"])
 
@@ -99,21 +126,20 @@ def _sizes(filters: CapFilters) -> Callable:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 vectors = np.array(batch["vector"][at : at + BLOCK].to_pylist(), np.float64)
-                number, size = np.unique(np.concatenate(filters.passed(unit_vectors(vectors))), return_counts=True)
+                number, size = np.unique(filters.passed(unit_vectors(vectors)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), pa.array(size, pa.int64())], ["filter", "size"])
 
     return run
 
 
-def _met_before(passed: list[np.ndarray], own: int) -> np.ndarray:
+def _met_before(passed: np.ndarray, own: int) -> np.ndarray:
     """Which pairs of vectors pass a filter with a number below ``own`` together."""
-    lists = [p[: np.searchsorted(p, own)] for p in passed]
-    owner = np.repeat(np.arange(len(lists)), [len(p) for p in lists])
-    numbers, column = np.unique(np.concatenate(lists), return_inverse=True)
-    met = np.zeros((len(lists), len(lists)), bool)
+    owner = np.nonzero(passed < own)[0]
+    numbers, column = np.unique(passed[passed < own], return_inverse=True)
+    met = np.zeros((len(passed), len(passed)), bool)
     for at in range(0, len(numbers), BLOCK):
         some = (column >= at) & (column < at + BLOCK)
-        holds = np.zeros((len(lists), BLOCK), np.float32)
+        holds = np.zeros((len(passed), BLOCK), np.float32)
         holds[owner[some], column[some] - at] = 1
         met |= holds @ holds.T > 0
     return met
@@ -182,9 +208,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     rows = rows.select("vec_id", F.when(F.size("vector") == size, F.col("vector")).alias("vector"))
     rows = rows.withColumn("class", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     classes = stored(rows.where("class is not null").groupBy("class").agg(F.first("vector").alias("vector"), F.count("*").alias("copies")), "vectors")
-    filters = CapFilters(max(size, 2), classes.count()) if size > 1 else CapFilters(2, 1)
-    if size == 1:
-        classes = classes.withColumn("vector", F.concat("vector", F.array(F.lit(0.0))))
+    filters = CapFilters(max(size, 1), classes.count(), cosine)
     kind = np.float32 if classes.schema["vector"].dataType.elementType == FloatType() else np.float64
     pairs = _in_blocks(classes.repartition("class"), filters, kind).groupBy("filter", "low", "high")
     links = stored(pairs.applyInArrow(_compared(filters, kind, cosine), "class bigint, low bigint, gained bigint"), "vector-links")
