@@ -185,6 +185,16 @@ def test_near_vectors_meet_at_every_table_size(rows):
     assert np.allclose((one * other).sum(axis=1), 0.95) and filters.meeting(one, other) >= 0.98
 
 
+def test_vectors_are_compared_within_their_length(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    random_ = np.random.default_rng(6)
+    centres = [random_.normal(size=(n, size)) for n, size in ((60, 24), (50, 23), (1, 25), (2, 1))]
+    data = [v for group in centres for v in group.tolist() * 2]
+    got = {r.vec_id: r.n_links for r in vectors.similar_vectors(spark.createDataFrame(list(enumerate(data)), "vec_id bigint, embedding array<double>")).collect()}
+    alike = [sum(len(a) == len(b) and np.dot(a, b) >= 0.95 * np.linalg.norm(a) * np.linalg.norm(b) for b in data) - 1 for a in data]
+    assert [got[k] for k in range(len(data))] == alike and sum(alike) >= 220
+
+
 def test_many_like_vectors_meet_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 40)
     random_ = np.random.default_rng(3)

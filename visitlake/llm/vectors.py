@@ -6,7 +6,7 @@ first half of a vector's coordinates and one for the second, after a random
 rotation. So a vector needs only its products with the words of both halves to
 find its nearest filters.
 Vectors with a small angle between them pass many filters together; those of one
-filter are compared exactly.
+filter are compared exactly. Vectors of each length have filters of their own.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
@@ -39,14 +40,18 @@ def _on_grid(numbers: np.ndarray) -> np.ndarray:
 
 
 class CapFilters:
-    """Filters for vectors of ``size`` coordinates, as many as ``rows`` vectors need.
+    """Filters for vectors of ``size`` coordinates, as many as ``rows`` vectors need, numbered from ``first``.
 
+    Vectors that fit one block all pass a single filter.
     More vectors need more and narrower filters. Each vector then passes as many
     more as it takes for two vectors at ``cosine`` to meet as often as among few.
     A vector passes the same filters in every task that asks.
     """
 
-    def __init__(self, size: int, rows: int, cosine: float, seed: int = 7):
+    def __init__(self, size: int, rows: int, cosine: float, first: int = 0, seed: int = 7):
+        self.first, self.words = first, 1
+        if rows <= BLOCK:
+            return
         random = np.random.default_rng(seed)
         whole = max(size, LEAST_SIZE)
         self.turn = _on_grid(np.linalg.qr(random.normal(size=(whole, whole)))[0][:size])
@@ -76,14 +81,16 @@ class CapFilters:
 
     def passed(self, units: np.ndarray) -> np.ndarray:
         """The numbers of the filters that each unit vector passes, a row for each, in ascending order."""
+        if self.words == 1:
+            return np.full((len(units), 1), self.first)
         turned = _on_grid(_on_grid(units) @ self.turn)
-        first, a = self._nearest(turned[:, : self.half], self.codes[0])
-        second, b = self._nearest(turned[:, self.half :], self.codes[1])
+        left, a = self._nearest(turned[:, : self.half], self.codes[0])
+        right, b = self._nearest(turned[:, self.half :], self.codes[1])
         # A pair of words has at least rank * rank pairs that are as near, itself included.
         rank = np.arange(1, a.shape[1] + 1)
         i, j = np.nonzero(np.outer(rank, rank) <= self.each)
         best = np.argpartition(a[:, i] + b[:, j], len(i) - self.each, axis=1)[:, len(i) - self.each :]
-        return np.sort(first[np.arange(len(units))[:, None], i[best]] * self.words + second[np.arange(len(units))[:, None], j[best]], axis=1)
+        return np.sort(self.first + np.take_along_axis(left, i[best], 1) * self.words + np.take_along_axis(right, j[best], 1), axis=1)
 
 
 def pairs_at(cosine: float, size: int, random: np.random.Generator, count: int = TRIED) -> tuple[np.ndarray, np.ndarray]:
@@ -102,32 +109,47 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _passed(filters: CapFilters, kind: type) -> Callable:
+def filters_by_length(rows: dict[int, int], cosine: float) -> dict[int, CapFilters]:
+    """Filters for each vector length, given how many vectors have it; no two lengths share a filter's number."""
+    filters, first = {}, 0
+    for size in sorted(rows):
+        filters[size] = CapFilters(size, rows[size], cosine, first)
+        first += filters[size].words ** 2
+    return filters
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of ``batches`` with vectors of one length each, and these vectors as rows."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["vector"]).to_numpy()
+        for size in np.unique(sizes):
+            same = batch.filter(pa.array(sizes == size))
+            for at in range(0, len(same), BLOCK):
+                part = same[at : at + BLOCK]
+                yield part, np.array(part["vector"].to_pylist(), np.float64)
+
+
+def _passed(filters: dict[int, CapFilters], kind: type) -> Callable:
     """One row for each filter that a vector passes, with the vector as packed numbers of ``kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch[at : at + BLOCK]
-                vectors = np.array(part["vector"].to_pylist(), np.float64)
-                passed = filters.passed(unit_vectors(vectors))
-                owner = pa.array(np.repeat(np.arange(len(part)), passed.shape[1]))
-                number = pa.array(passed.ravel(), pa.int64())
-                data = pa.array([v.tobytes() for v in vectors.astype(kind)], pa.binary())
-                yield pa.RecordBatch.from_arrays([number, part["class"].take(owner), part["copies"].take(owner), data.take(owner)], ["filter", "class", "copies", "vector"])
+        for part, vectors in _by_length(batches):
+            passed = filters[vectors.shape[1]].passed(unit_vectors(vectors))
+            owner = pa.array(np.repeat(np.arange(len(part)), passed.shape[1]))
+            number = pa.array(passed.ravel(), pa.int64())
+            data = pa.array([v.tobytes() for v in vectors.astype(kind)], pa.binary())
+            yield pa.RecordBatch.from_arrays([number, part["class"].take(owner), part["copies"].take(owner), data.take(owner)], ["filter", "class", "copies", "vector"])
 
     return run
 
 
-def _sizes(filters: CapFilters) -> Callable:
+def _sizes(filters: dict[int, CapFilters]) -> Callable:
     """How many vectors of each batch pass each filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                vectors = np.array(batch["vector"][at : at + BLOCK].to_pylist(), np.float64)
-                number, size = np.unique(filters.passed(unit_vectors(vectors)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), pa.array(size, pa.int64())], ["filter", "size"])
+        for _, vectors in _by_length(batches):
+            number, size = np.unique(filters[vectors.shape[1]].passed(unit_vectors(vectors)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), pa.array(size, pa.int64())], ["filter", "size"])
 
     return run
 
@@ -145,7 +167,7 @@ def _met_before(passed: np.ndarray, own: int) -> np.ndarray:
     return met
 
 
-def _compared(filters: CapFilters, kind: type, cosine: float) -> Callable:
+def _compared(filters: dict[int, CapFilters], kind: type, cosine: float) -> Callable:
     """Links within two blocks of one filter: how many vectors each class gains, and links that span the components.
 
     A pair is counted in the first filter that both pass, so in no other.
@@ -161,7 +183,7 @@ def _compared(filters: CapFilters, kind: type, cosine: float) -> Callable:
         if not len(linked):
             return pa.table({c: pa.array([], pa.int64()) for c in ("class", "low", "gained")})
         keys, copies = keys[linked], copies[linked]
-        near = near[np.ix_(linked, linked)] & ~_met_before(filters.passed(units[linked]), table["filter"][0].as_py())
+        near = near[np.ix_(linked, linked)] & ~_met_before(filters[units.shape[1]].passed(units[linked]), table["filter"][0].as_py())
         a, b = np.nonzero(near)
         gained = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
         node, low = spanning_links(keys[a], keys[b])
@@ -174,7 +196,7 @@ def _compared(filters: CapFilters, kind: type, cosine: float) -> Callable:
     return run
 
 
-def _in_blocks(classes: DataFrame, filters: CapFilters, kind: type) -> DataFrame:
+def _in_blocks(classes: DataFrame, filters: dict[int, CapFilters], kind: type) -> DataFrame:
     """Vectors by filter, in pairs of blocks (``low``, ``high``) where a filter has more than one block.
 
     So every two vectors of a filter meet, and no task gets more than two blocks,
@@ -195,20 +217,19 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     Rows are linked if the cosine of their angle is at least ``cosine`` in double
     precision. ``n_links`` counts the other rows linked directly, ``component_id``
     is the smallest vec_id that a chain of links reaches, and ``kept`` marks the
-    row that bears it. Equal vectors are compared with others once. Filters find
-    nearly all links; none below ``cosine`` is reported.
+    row that bears it. Vectors are compared with all others of their length, equal
+    ones once. Filters find nearly all links; none below ``cosine`` is reported.
 
-    Null, empty and zero vectors, those with null or non-finite numbers, and those
-    shorter than the longest have no links. Other columns are ignored.
+    Null, empty and zero vectors and those with null or non-finite numbers have no
+    links. Other columns are ignored.
     """
     number = F.col("embedding")
     sound = F.forall(number, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(number, lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.when(sound, number).alias("vector"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    rows = rows.select("vec_id", F.when(F.size("vector") == size, F.col("vector")).alias("vector"))
     rows = rows.withColumn("class", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     classes = stored(rows.where("class is not null").groupBy("class").agg(F.first("vector").alias("vector"), F.count("*").alias("copies")), "vectors")
-    filters = CapFilters(max(size, 1), classes.count(), cosine)
+    lengths = classes.groupBy(F.size("vector").alias("size")).count().collect()
+    filters = filters_by_length({r["size"]: r["count"] for r in lengths}, cosine)
     kind = np.float32 if classes.schema["vector"].dataType.elementType == FloatType() else np.float64
     pairs = _in_blocks(classes.repartition("class"), filters, kind).groupBy("filter", "low", "high")
     links = stored(pairs.applyInArrow(_compared(filters, kind, cosine), "class bigint, low bigint, gained bigint"), "vector-links")
