@@ -163,6 +163,16 @@ def test_url_rules_and_templates(spark):
     assert {r.template[0]: r.blocked for r in learned} == {"spam": True, "news": False}
 
 
+def test_distinct_sections_stay_apart_among_many(spark):
+    many = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    judged = [("h", f"/{s}/{k}", "allow") for s in many for k in range(12)] + [("h", f"/spam/{k}", "block" if k < 30 else None) for k in range(40)]
+    judged += [("n", f"/{s}/{k}", None) for s in many for k in range(3)] + [("n", f"/{s}/{k}", "block") for s in ("es", "fr") for k in range(200)]
+    judged += [("v", f"/{s}", "block" if s < "h" else None) for s in many] + [("v", f"/blog/{k}", "allow") for k in range(300)]
+    learned = url_templates.learn_templates(spark.createDataFrame(judged, "host string, path string, label string")).collect()
+    blocked = {(r.host, r.template[0]) for r in learned if r.blocked}
+    assert blocked == {("h", "spam"), ("n", "es"), ("n", "fr")} | {("v", s) for s in many}
+
+
 def test_vectors_recall_and_precision(spark):
     random_ = np.random.default_rng(2)
     centres = random_.normal(size=(300, 32))

@@ -1,9 +1,8 @@
 """Verdicts on URLs from a tree of path templates learned for each host.
 
 Paths of a host are laid in a tree, one level for each segment. Segments with
-digits and segments with very many values become wildcards. Branches of one
-parent below which paths are spread alike are merged into a wildcard too. Each
-resulting template is judged by the labelled pages among its own: it is blocked
+digits become wildcards. Branches of one parent are merged too if paths below them
+are spread alike and labels as well, however many branches there are. Each resulting template is judged by the labelled pages among its own: it is blocked
 if their smoothed share of blocked ones is high, and if enough of its pages are
 labelled at all.
 """
@@ -19,16 +18,16 @@ from visitlake.llm.storage import stored
 
 #: Levels of the tree; deeper segments are left out.
 DEPTH = 3
-#: A parent with more different branches than this has variable ones.
-BRANCHES = 50
-#: Branches are merged if their spread of lower paths is this close to that of all branches together.
+#: Branches are merged if their spreads of lower paths and of labels are this close to those of the average branch.
 ALIKE = 0.25
-#: Labelled pages that the share over all hosts counts for when a template's share is smoothed.
+#: Pages that the common share counts for when a template's or branch's own share is smoothed.
 PRIOR = 4.0
 #: A template is blocked from this share of blocked pages on, if this part of its pages is labelled.
 BLOCKED, LABELLED = 0.8, 0.5
 
 WILDCARD = "*"
+#: Merged branches whose pages mostly end there, and others. No segment holds a slash.
+MERGED_ENDS, MERGED = "*/", "*/*"
 
 
 def url_host(url: Column) -> Column:
@@ -61,22 +60,30 @@ def path_template(path: Column) -> Column:
 
 
 def _merged(tree: DataFrame, level: int) -> DataFrame:
-    """``tree`` with a wildcard at ``level`` of ``merged`` for branches that are alike or too many."""
-    parent = ["host", "parent"]
-    rows = tree.where(F.size("merged") > level).select("host", F.slice("merged", 1, level).alias("parent"), F.get("merged", F.lit(level)).alias("branch"), F.slice("merged", level + 2, DEPTH).alias("below"), "pages")
-    rows = rows.groupBy(*parent, "branch", "below").agg(F.sum("pages").alias("pages"))
-    branches = rows.groupBy(*parent, "branch").agg(F.sum("pages").alias("of_branch"))
-    below = rows.groupBy(*parent, "below").agg(F.sum("pages").alias("of_below"))
-    whole = branches.groupBy(*parent).agg(F.sum("of_branch").alias("of_all"), F.count("*").alias("branches"))
-    spread = rows.join(branches, [*parent, "branch"]).join(below, [*parent, "below"]).join(whole, parent)
-    own, common = F.col("pages") / F.col("of_branch"), F.col("of_below") / F.col("of_all")
-    distance = (F.sum(F.abs(own - common)) + 1 - F.sum(common)) / 2
-    alike = spread.groupBy(*parent, "branch").agg(distance.alias("distance"), F.first("branches").alias("branches"))
-    alike = alike.where((F.col("branches") > BRANCHES) | (F.col("branches") > 1) & (F.col("distance") <= ALIKE)).select(*parent, "branch", F.lit(True).alias("alike"))
+    """``tree`` with one name at ``level`` of ``merged`` for branches that are alike.
+
+    Branches at which most pages end are compared with each other, and so are the
+    rest. Every branch weighs the same in the average. Few pages tell little, so
+    small branches differ less from it than large ones with the same shares.
+    """
+    group, branch = ["host", "parent", "ends"], ["host", "parent", "branch"]
+    rows = tree.where(F.size("merged") > level)
+    rows = rows.select("host", F.slice("merged", 1, level).alias("parent"), F.get("merged", F.lit(level)).alias("branch"), F.slice("merged", level + 2, DEPTH).alias("below"), "pages", "judged", "bad")
+    ends = 2 * F.sum(F.when(F.size("below") == 0, F.col("pages")).otherwise(0)) > F.sum("pages")
+    branches = rows.groupBy(*branch).agg(F.sum("pages").alias("of_branch"), ends.alias("ends"))
+    parts = [("path", F.col("below"), F.col("pages")), ("label", F.array(F.lit("block")), F.col("bad")), ("label", F.array(F.lit("allow")), F.col("judged") - F.col("bad")), ("label", F.array(F.lit("none")), F.col("pages") - F.col("judged"))]
+    traits = rows.select(*branch, F.inline(F.array(*(F.struct(F.lit(k).alias("trait"), v.alias("value"), n.alias("n")) for k, v, n in parts))))
+    traits = traits.where("n > 0").groupBy(*branch, "trait", "value").agg(F.sum("n").alias("n")).join(branches, branch).withColumn("own", F.col("n") / F.col("of_branch"))
+    average = traits.groupBy(*group, "trait", "value").agg(F.sum("own").alias("common")).join(branches.groupBy(*group).agg(F.count("*").alias("branches")), group)
+    average = average.withColumn("common", F.col("common") / F.col("branches"))
+    distance = (F.sum(F.abs(F.col("own") - F.col("common"))) + 1 - F.sum("common")) / 2 * F.first("of_branch") / (F.first("of_branch") + PRIOR)
+    distances = traits.join(average, [*group, "trait", "value"]).where("branches > 1").groupBy(*branch, "ends", "trait").agg(distance.alias("distance"))
+    alike = distances.groupBy(*branch, "ends").agg(F.max("distance").alias("distance")).where(F.col("distance") <= ALIKE)
+    alike = alike.select(*branch, F.when(F.col("ends"), MERGED_ENDS).otherwise(MERGED).alias("name"))
     tree = tree.withColumn("parent", F.slice("merged", 1, level)).withColumn("branch", F.get("merged", F.lit(level)))
-    wild = F.concat("parent", F.array(F.lit(WILDCARD)), F.slice("merged", level + 2, DEPTH))
-    tree = tree.join(alike, [*parent, "branch"], "left").withColumn("merged", F.when(F.col("alike"), wild).otherwise(F.col("merged")))
-    return stored(tree.drop("parent", "branch", "alike"), "templates")
+    wild = F.concat("parent", F.array("name"), F.slice("merged", level + 2, DEPTH))
+    tree = tree.join(alike, branch, "left").withColumn("merged", F.when(F.col("name").isNotNull(), wild).otherwise(F.col("merged")))
+    return stored(tree.drop("parent", "branch", "name"), "templates")
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
