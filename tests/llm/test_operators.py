@@ -173,6 +173,12 @@ def test_distinct_sections_stay_apart_among_many(spark):
     assert blocked == {("h", "spam"), ("n", "es"), ("n", "fr")} | {("v", s) for s in many}
 
 
+def test_deep_sections_have_their_own_verdict(spark):
+    judged = [("h", f"/a/b/c/d/{s}/{k}", label) for s, label in (("spam", "block"), ("news", "allow"), ("talk", None)) for k in range(40)]
+    learned = url_templates.learn_templates(spark.createDataFrame(judged, "host string, path string, label string")).collect()
+    assert {r.template[4]: r.blocked for r in learned} == {"spam": True, "news": False, "talk": False}
+
+
 def test_vectors_recall_and_precision(spark):
     random_ = np.random.default_rng(2)
     centres = random_.normal(size=(300, 32))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from visitlake.llm.storage import stored
 
-#: Levels of the tree; deeper segments are left out.
-DEPTH = 3
+#: Levels below a branch in which paths are compared to tell whether branches are alike.
+AHEAD = 2
 #: Branches are merged if their spreads of lower paths and of labels are this close to those of the average branch.
 ALIKE = 0.25
 #: Pages that the common share counts for when a template's or branch's own share is smoothed.
@@ -54,13 +54,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def path_template(path: Column) -> Column:
-    """The first segments of a path, with ``*`` for those that hold digits or are very long."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The segments of a path, with ``*`` for those that hold digits or are very long."""
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.transform(segments, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), WILDCARD).otherwise(s))
 
 
-def _merged(tree: DataFrame, level: int) -> DataFrame:
-    """``tree`` with one name at ``level`` of ``merged`` for branches that are alike.
+def _parents(tree: DataFrame, level: int, least: int) -> DataFrame:
+    """(host, parent) of all branches that part at ``level`` or below, and have at least ``least`` pages there."""
+    rows = tree.where(F.size("merged") > level).groupBy("host", F.slice("merged", 1, level).alias("parent"))
+    return stored(rows.agg(F.sum("pages").alias("pages"), F.count("*").alias("templates")).where((F.col("pages") >= least) & (F.col("templates") > 1)).select("host", "parent"), "parents")
+
+
+def _merged(tree: DataFrame, parents: DataFrame, level: int) -> DataFrame:
+    """``tree`` with one name at ``level`` of ``merged`` for branches of ``parents`` that are alike.
 
     Branches at which most pages end are compared with each other, and so are the
     rest. Every branch weighs the same in the average. Few pages tell little, so
@@ -68,7 +74,7 @@ def _merged(tree: DataFrame, level: int) -> DataFrame:
     """
     group, branch = ["host", "parent", "ends"], ["host", "parent", "branch"]
     rows = tree.where(F.size("merged") > level)
-    rows = rows.select("host", F.slice("merged", 1, level).alias("parent"), F.get("merged", F.lit(level)).alias("branch"), F.slice("merged", level + 2, DEPTH).alias("below"), "pages", "judged", "bad")
+    rows = rows.select("host", F.slice("merged", 1, level).alias("parent"), F.get("merged", F.lit(level)).alias("branch"), F.slice("merged", level + 2, AHEAD).alias("below"), "pages", "judged", "bad").join(parents, ["host", "parent"])
     ends = 2 * F.sum(F.when(F.size("below") == 0, F.col("pages")).otherwise(0)) > F.sum("pages")
     branches = rows.groupBy(*branch).agg(F.sum("pages").alias("of_branch"), ends.alias("ends"))
     parts = [("path", F.col("below"), F.col("pages")), ("label", F.array(F.lit("block")), F.col("bad")), ("label", F.array(F.lit("allow")), F.col("judged") - F.col("bad")), ("label", F.array(F.lit("none")), F.col("pages") - F.col("judged"))]
@@ -81,7 +87,7 @@ def _merged(tree: DataFrame, level: int) -> DataFrame:
     alike = distances.groupBy(*branch, "ends").agg(F.max("distance").alias("distance")).where(F.col("distance") <= ALIKE)
     alike = alike.select(*branch, F.when(F.col("ends"), MERGED_ENDS).otherwise(MERGED).alias("name"))
     tree = tree.withColumn("parent", F.slice("merged", 1, level)).withColumn("branch", F.get("merged", F.lit(level)))
-    wild = F.concat("parent", F.array("name"), F.slice("merged", level + 2, DEPTH))
+    wild = F.concat("parent", F.array("name"), F.slice("merged", F.lit(level + 2), F.size("merged")))
     tree = tree.join(alike, branch, "left").withColumn("merged", F.when(F.col("name").isNotNull(), wild).otherwise(F.col("merged")))
     return stored(tree.drop("parent", "branch", "name"), "templates")
 
@@ -98,8 +104,12 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     tree = stored(tree.withColumn("merged", F.col("template")), "templates")
     total = tree.agg(F.sum("judged").alias("judged"), F.sum("bad").alias("bad")).first()
     share = (total["bad"] or 0) / (total["judged"] or 1)
-    for level in range(DEPTH):
-        tree = _merged(tree, level)
+    # With fewer pages, no branch could be blocked even if all were labelled so.
+    least = int(PRIOR * (BLOCKED - share) / (1 - BLOCKED))
+    level = 0
+    while not (parents := _parents(tree, level, least)).isEmpty():
+        tree = _merged(tree, parents, level)
+        level += 1
     verdicts = tree.groupBy("host", "merged").agg(F.sum("pages").alias("pages"), F.sum("judged").alias("judged"), F.sum("bad").alias("bad"))
     purity = (F.col("bad") + PRIOR * share) / (F.col("judged") + PRIOR)
     blocked = (purity >= BLOCKED) & (F.col("judged") >= LABELLED * F.col("pages"))
