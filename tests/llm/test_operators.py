@@ -125,6 +125,15 @@ def test_context_finds_unseen_identifiers(spark):
     assert [(s.kind, texts[-1][s.start : s.end]) for s in new] == [("phone", "5550109999x")]
 
 
+def test_context_finds_identifiers_in_several_parts(spark):
+    # All numbers and addresses are made up for the test.
+    texts = [f"please call phone number +1 555 010 {k:04d} today" for k in range(60)] + [f"please write to mailbox user{k}@mail.example today" for k in range(60)]
+    unseen = {"call phone number": ["555 010 9999", "(555) 010-9999", "555-010-9998"], "write to mailbox": ["jane.doe(at)mail", "jane.roe [at] mail [dot] example"]}
+    texts += [f"please {before} {value} today" for before, values in unseen.items() for value in values] + ["please see room (555) 010-9999 or jane.doe(at)home today"]
+    masked = {r.text for r in personal_data.mask_personal_data(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")).collect()}
+    assert masked == {"please call phone number [PHONE] today", "please write to mailbox [EMAIL] today", texts[-1]}
+
+
 def test_mixture_reaches_its_weights_and_repeats_itself(spark):
     source = spark.range(30_000).selectExpr("id as doc_id", "'t' as text", "if(id % 10 < 8, 'big', if(id % 10 = 8, 'small', null)) as source", "1 as key", "2 as odds")
     mixed = mixing.mix_sources(source, {"big": 1, "small": 2, None: 1}, rows=40_000)

@@ -28,8 +28,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: Anything of six or more characters with a digit that might be an identifier.
-_OTHER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]{0,40}[0-9])[A-Za-z0-9@._+-]{6,}+"
+#: Anything of ``LEAST`` or more characters that might be an identifier; its context decides.
+_OTHER = r"(?<![A-Za-z0-9@._+-])(?:" + "|".join([
+    # Groups of digits with spaces, brackets or hyphens between them, six digits or more.
+    r"(?=(?:[\x20()-]{0,3}[0-9]){6})\(?[0-9]++(?:[\x20()-]{1,3}+[0-9]{2,}+)++(?:[@._+-]*+[A-Za-z0-9]++)*+",
+    # Words joined as in an address, also with the signs spelled out in brackets.
+    r"[A-Za-z0-9_+-]++(?:(?:[@.]|\x20?[(\[{](?i:at|dot)[)\]}]\x20?)[A-Za-z0-9_+-]++)++",
+    # Unbroken runs with a digit.
+    r"(?=[A-Za-z@._+-]{0,40}[0-9])[A-Za-z0-9@._+-]{6,}+",
+]) + ")"
+LEAST = 6
 #: What a text must hold for the pattern to be worth trying.
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+", "other": ""}
 
@@ -63,14 +71,14 @@ def _matches(docs: DataFrame) -> DataFrame:
     for kind, pattern in [*PATTERNS.items(), ("other", _OTHER)]:
         gaps = F.split(text, pattern, -1)
         tail = F.transform(gaps, lambda g: F.struct(F.length(g).alias("gap"), F.right(g, F.lit(60)).alias("before")))
-        hit = text.contains(_HINTS[kind]) & text.rlike("[0-9]") if kind != "email" else text.contains("@")
+        hit = text.contains(_HINTS[kind]) & (F.lit(kind in ("email", "other")) | text.rlike("[0-9]"))
         found.append(F.when(hit, F.struct(F.lit(kind).alias("kind"), F.arrays_zip(tail.alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")).alias("parts"))))
     rows = docs.where("text is not null").select(F.md5("text").alias("digest"), F.explode(F.array(*found)).alias("x"))
     rows = stored(rows.where(F.size("x.parts") > 1).select("digest", "x.*").dropDuplicates(["digest", "kind"]), "matches")
     parts = rows.select("digest", "kind", F.posexplode("parts").alias("at", "part")).select("digest", "kind", "at", "part.gaps.*", F.col("part.values").alias("value"))
     end = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(Window.partitionBy("digest", "kind").orderBy("at"))
     context = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*[^\w\s]*$", 1))
-    spans = parts.withColumn("end", end).where("value is not null")
+    spans = parts.withColumn("end", end).where(F.col("value").isNotNull() & ((F.col("kind") != "other") | (F.length("value") >= LEAST)))
     return spans.select("digest", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", context.alias("context"))
 
 
