@@ -154,6 +154,14 @@ def test_swapping_identity_terms_hardly_moves_a_score():
     assert toxicity.fit_weights(toxic + clean, labels, terms).score("Women say hello") < 0.5
 
 
+def test_repeated_rows_of_a_document_count_once(spark):
+    once = [(k, f"{'idiot' if k % 2 else 'hello'} reader {'abc'[k % 3] * 3}") for k in range(40)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id bigint, toxic int")
+    models = [toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string"), labels) for rows in (once, once + [(0, "idiot zzz")] * 200)]
+    assert models[0].score("idiot") > 0.5 > models[0].score("hello")
+    assert models[0] == models[1]
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     scored = jobs.document_toxicity(spark, folder).where("held_out").join(table(spark, folder, "labels"), "doc_id").toPandas()

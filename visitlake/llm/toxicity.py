@@ -95,14 +95,14 @@ _word_sets.__annotations__ = {"texts": pa.Array, "return": pa.Array}
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the classifier on the documents of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    Rows without an id or label are left out; an id that is marked both ways
-    counts as toxic. The words come from the labelled documents that the model
-    is fitted on: those most unevenly spread over the two classes. Without any
-    labelled document every text scores 0.5.
+    Rows without an id or label are left out; an id that is marked both ways counts
+    as toxic. Of rows with one id only the smallest text counts. The words come from
+    the labelled documents that the model is fitted on: those most unevenly spread
+    over the two classes. Without any labelled document every text scores 0.5.
     """
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_DOCUMENTS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
     rows = stored(texts.select("toxic", F.arrow_udf(_word_sets, "array<string>")("text").alias("words")), "labelled")
     sizes = rows.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not sizes["n"]:
