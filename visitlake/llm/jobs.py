@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import byte_bpe, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity, url_templates, vectors
+from visitlake.llm import byte_bpe, collocations, jaccard, minhash, mixing, personal_data, substrings, token_counts, toxicity, url_templates, vectors
 from visitlake.llm.storage import table
 from visitlake.session import unique_dir
 
@@ -114,3 +114,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return vectors.similar_vectors(table(spark, folder, "embeddings"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two and three words that mark each language of the documents."""
+    return collocations.collocations(table(spark, folder, "documents"))
