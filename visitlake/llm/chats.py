@@ -31,23 +31,28 @@ def unescape(text: str) -> str:
 
 
 def read_turn(chat: str, at: int = 0) -> tuple[str, str, int, int, int] | None:
-    """Role, text, where the text starts and ends, and where the next turn starts; None if no turn starts at ``at``."""
+    """Role, text, where the text starts and ends, and where the next turn starts; None if there is no turn at ``at``.
+
+    A turn is the start string, a role, a line end, a text, the end string and a
+    line end; role and text hold no control strings.
+    """
     line = chat.find("\n", at)
-    end = chat.find(END + "\n", line + 1)
-    if not chat.startswith(START, at) or line < 0 or end < 0:
+    end = chat.find(END, at)
+    whole = chat.startswith(START, at) and at < line < end and chat.startswith("\n", end + len(END))
+    if not whole or chat.find(START, at + 1, end) >= 0:
         return None
-    role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], chat[at + len(START) : line])
+    role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(chat[at + len(START) : line]))
     return role, unescape(chat[line + 1 : end]), line + 1, end, end + len(END) + 1
 
 
 def write_turn(role: str, text: str) -> tuple[str, bool]:
     """One turn as text, and whether its control strings had to be escaped."""
-    head = START + re.sub(r"[\\\n]", lambda m: _ROLE_SIGNS[m[0]], role) + "\n"
-    plain = head + text + END + "\n"
+    line = re.sub(r"[\\\n]", lambda m: _ROLE_SIGNS[m[0]], role)
+    plain = f"{START}{line}\n{text}{END}\n"
     read = read_turn(plain)
     if read and read[:2] == (role, text) and read[-1] == len(plain):
         return plain, False
-    return head + escape(text) + END + "\n", True
+    return f"{START}{escape(line)}\n{escape(text)}{END}\n", True
 
 
 def read_turns(chat: str) -> list[tuple[str, str, int, int]]:
