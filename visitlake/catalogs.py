@@ -124,6 +124,12 @@ VISITS_ENRICHED = Catalog(
     + _info("first_name", "last_name", "age", "gender", family="user"),
 )
 
+PROFILE_HISTORY = Catalog(
+    name="user_profile_history",
+    key="key",
+    columns=tuple(Column(n, "version", n, "int") for n in ("version", "from_batch", "to_batch")) + USERS.columns,
+)
+
 # The three statistics tables, one per countable visit column.
 COUNTABLE = ("country", "user_id", "page")
 

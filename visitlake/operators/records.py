@@ -49,6 +49,19 @@ def keyed_visits(records: DataFrame, batch: Column | None = None) -> DataFrame:
     return latest_record_per_key(keyed, VISITS.key, VISITS.value_columns, order)
 
 
+def keyed_profile_records(records: DataFrame) -> DataFrame:
+    """Trimmed profile records with their users key; an empty one fails the job."""
+    rows = trimmed(records, ["user_id", "first_name", "last_name", "age", "gender"])
+    key = F.when(F.col("user_id") == "", F.raise_error(F.lit("empty user_id in profile records"))).otherwise(F.col("user_id"))
+    return rows.withColumn(USERS.key, key)
+
+
+def keyed_change_records(changes: DataFrame) -> DataFrame:
+    """Profile changes with their users key; an empty one fails the job."""
+    key = strip_controls("user_id")
+    return changes.withColumn(USERS.key, F.when(key == "", F.raise_error(F.lit("empty user_id in profile changes"))).otherwise(key))
+
+
 def keyed_users(records: DataFrame, batch_order: list[Column] | None = None) -> DataFrame:
     """One users row per ``user_id`` (exact text after trimming).
 
@@ -56,11 +69,7 @@ def keyed_users(records: DataFrame, batch_order: list[Column] | None = None) ->
     then the greatest value in byte order. An empty key fails the job, so the
     table is never switched to a version holding it.
     """
-    rows = trimmed(records, ["user_id", "first_name", "last_name", "age", "gender"])
-    key = F.when(F.col("user_id") == "", F.raise_error(F.lit("empty user_id in profile records"))).otherwise(
-        F.col("user_id")
-    )
-    rows = rows.withColumn(USERS.key, key)
+    rows = keyed_profile_records(records)
     order = batch_order if batch_order is not None else users_batch_order()
     return latest_per_key(rows, USERS.key, USERS.value_columns, order)
 
@@ -68,12 +77,7 @@ def keyed_users(records: DataFrame, batch_order: list[Column] | None = None) ->
 def keyed_user_changes(changes: DataFrame) -> DataFrame:
     """One row per changed user: for each column, the non-null value of the
     highest ``batch_no``, then the greatest value; all-null records vanish."""
-    key = strip_controls("user_id")
-    rows = changes.withColumn(
-        USERS.key,
-        F.when(key == "", F.raise_error(F.lit("empty user_id in profile changes"))).otherwise(key),
-    )
-    return latest_per_key(rows, USERS.key, USERS.value_columns, ["batch_no"])
+    return latest_per_key(keyed_change_records(changes), USERS.key, USERS.value_columns, ["batch_no"])
 
 
 def change_precedence_columns(columns: list[str]) -> list[str]:
@@ -112,11 +116,7 @@ def apply_changes_in_any_order(current: DataFrame, changes: DataFrame) -> DataFr
 
 def keyed_changes_with_batch(changes: DataFrame) -> DataFrame:
     """Per changed key and column, the (batch_no, value) that wins, or null."""
-    key = strip_controls("user_id")
-    rows = changes.withColumn(
-        "key", F.when(key == "", F.raise_error(F.lit("empty user_id in profile changes"))).otherwise(key)
-    )
-    return rows.groupBy("key").agg(
+    return keyed_change_records(changes).groupBy("key").agg(
         *[
             F.max(
                 F.when(F.col(c).isNotNull(), F.struct(F.col("batch_no").cast("int").alias("b"), F.col(c).alias("v")))

@@ -27,8 +27,14 @@ def save_enriched(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     return warehouse.upsert(VISITS_ENRICHED, enriched)
 
 
-def enriched_table(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    """A fresh warehouse holding visits, users and the saved enriched visits."""
+def enriched_table(spark: SparkSession, folder: str | Warehouse) -> tuple[Warehouse, DataFrame]:
+    """A fresh warehouse holding visits, users and the saved enriched visits.
+
+    A warehouse in place of the folder is used as it is: its enriched visits are
+    read if they are stored, and joined and saved only if not.
+    """
+    if isinstance(folder, Warehouse) and folder.exists(VISITS_ENRICHED.name):
+        return folder, folder.read(VISITS_ENRICHED.name)
     wh, visits, users = loaded(spark, folder)
     return wh, save_enriched(wh, joins.enrich(visits, users))
 
