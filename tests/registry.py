@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from visitlake.plans import counting, enrichment, keyspace, lines, loading, reports
+from visitlake.plans import behaviour, cleaning, counting, enrichment, keyspace, lines, loading, nightly, profiles, reports
 from visitlake.streaming import runs
 
 CHECKED = {
@@ -79,4 +79,13 @@ CHECKED = {
     "stream_enrich_visits": (runs.stream_enrich_visits, runs.STREAM_ENRICH_VISITS_SQL),
     "stream_ingest_visit_files": (runs.stream_ingest_visit_files, loading.UPSERT_VISITS_DIRECT_SQL),
     "stream_profile_changes_upsert": (runs.stream_profile_changes_upsert, loading.UPSERT_USER_CHANGES_SQL),
+    "user_profile_history": (profiles.user_profile_history, profiles.USER_PROFILE_HISTORY_SQL),
+    "enrich_visits_as_of": (profiles.enrich_visits_as_of, profiles.ENRICH_VISITS_AS_OF_SQL),
+    "visit_sessions": (behaviour.visit_sessions, behaviour.VISIT_SESSIONS_SQL),
+    "page_flows": (behaviour.page_flows, behaviour.PAGE_FLOWS_SQL),
+    "monthly_retention": (behaviour.monthly_retention, behaviour.MONTHLY_RETENTION_SQL),
+    "marketing_cube": (behaviour.marketing_cube, behaviour.MARKETING_CUBE_SQL),
+    "clean_visits_table": (cleaning.clean_visits_table, cleaning.CLEAN_VISITS_TABLE_SQL),
+    "compare_load_routes": (cleaning.compare_load_routes, cleaning.COMPARE_LOAD_ROUTES_SQL),
+    "nightly_traffic_run": (nightly.nightly_traffic_run, nightly.NIGHTLY_TRAFFIC_RUN_SQL),
 }

@@ -11,9 +11,9 @@ from visitlake.operators.layout import cluster_by_splits
 from visitlake.operators.records import conform
 from visitlake.plans.loading import bulk_load_users, bulk_load_visits
 from visitlake.sources.catalog_reader import read_table
-from visitlake.sources.files import read_csv_records, read_export_lines
+from visitlake.sources.files import header_fields, read_export_lines, read_split_lines
 from visitlake.sources.generate import generate_users, generate_visits
-from visitlake.sources.lines import VISIT_FIELDS, parse_lines
+from visitlake.sources.lines import VISIT_FIELDS, parse_lines, without_cr
 from visitlake.tables import TableMissing, Warehouse
 
 
@@ -42,7 +42,8 @@ def test_export_files_become_numbered_lines(spark):
         ("visits_20250108_b.csv", 3, ""),
         ("visits_20250108_b.csv", 4, "3,u3"),
     ]
-    csv = read_csv_records(spark, folder, VISIT_FIELDS)
+    assert header_fields(spark, folder) == VISIT_FIELDS
+    csv = parse_lines(without_cr(read_split_lines(spark, folder)), VISIT_FIELDS, "csv")
     pages = sorted(r.page for r in csv.where(F.col("visit_id").isin("1", "2")).collect())
     assert pages == ["/a", "/x,y"]
 

@@ -2,13 +2,17 @@
 
     python -m visitlake JOB FOLDER [--show N | --output PATH]
     python -m visitlake load_visit_files PATH --warehouse ROOT
+    python -m visitlake load_csv_files PATH --catalog FILE --warehouse ROOT
     python -m visitlake JOB --warehouse ROOT [--show N | --output PATH]
+    python -m visitlake lookup_keys FOLDER --warehouse ROOT
 
 JOB is the name of a job function in ``visitlake.plans`` or
 ``visitlake.streaming.runs`` (for example ``top_active_users``); FOLDER holds
 the input tables. ``load_visit_files`` and ``load_profile_files`` load text export
-files into the stored tables under ROOT; with ``--warehouse`` and no FOLDER, a job
-over these tables reads them as they are. Between calls the tables are found
+files into the stored tables under ROOT, and ``load_csv_files`` loads CSV files with
+any fields into the existing table that a JSON catalog describes. With ``--warehouse`` and no FOLDER, a job
+over these tables reads them as they are; ``lookup_keys`` and ``scan_key_prefix`` take
+requests from FOLDER and answer them from the stored tables. Between calls the tables are found
 through the catalog that Spark is set up with, such as a Hive metastore. The
 result is shown, or written as Parquet to PATH.
 """
@@ -25,6 +29,9 @@ from visitlake.tables import Warehouse
 
 FILE_LOADS = {"load_visit_files": loading.load_visit_files, "load_profile_files": loading.load_profile_files}
 
+#: Jobs that read requests from a folder and answer them from stored tables.
+REQUESTS = ("lookup_keys", "scan_key_prefix")
+
 JOB_MODULES = (
     "visitlake.plans.lines",
     "visitlake.plans.loading",
@@ -32,6 +39,10 @@ JOB_MODULES = (
     "visitlake.plans.enrichment",
     "visitlake.plans.keyspace",
     "visitlake.plans.reports",
+    "visitlake.plans.profiles",
+    "visitlake.plans.behaviour",
+    "visitlake.plans.cleaning",
+    "visitlake.plans.nightly",
     "visitlake.streaming.runs",
 )
 
@@ -50,19 +61,29 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("folder", nargs="?", help="folder of input tables, or path of the files to load")
     parser.add_argument("--warehouse", help="folder of the stored tables")
+    parser.add_argument("--catalog", help="JSON catalog of the table that load_csv_files fills")
     parser.add_argument("--database", default="web_site", help="database of the stored tables (default web_site)")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     args = parser.parse_args(argv)
     load = FILE_LOADS.get(args.job)
+    if args.job == "load_csv_files":
+        if not args.catalog:
+            parser.error("load_csv_files needs --catalog")
+        load = lambda warehouse, path: loading.load_files_by_catalog(warehouse, args.catalog, path)
     if load and not (args.folder and args.warehouse):
         parser.error(f"{args.job} needs a path and --warehouse")
-    if not load and bool(args.folder) == bool(args.warehouse):
+    if not load and args.job not in REQUESTS and bool(args.folder) == bool(args.warehouse):
         parser.error("name either a folder of input tables or --warehouse")
     job = load or find_job(args.job)
     spark = SparkSession.builder.appName(f"visitlake {args.job}").getOrCreate()
     warehouse = Warehouse(spark, args.warehouse, args.database) if args.warehouse else None
-    result = load(warehouse, args.folder) if load else job(spark, args.folder or warehouse)
+    if load:
+        result = load(warehouse, args.folder)
+    elif args.job in REQUESTS:
+        result = job(spark, args.folder, warehouse)
+    else:
+        result = job(spark, args.folder or warehouse)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -8,7 +8,8 @@ in the JSON shape used by wide-column table connectors::
      "columns": {"key": {"cf": "rowkey", "col": "key", "type": "string"},
                  "country": {"cf": "info", "col": "country", "type": "string"}}}
 
-A missing ``type`` means ``string``. A table named ``web_site.visits`` is the
+A missing ``type`` means ``string``. ``keyParts`` may list the fields that a key is
+made of, as in ``["country", "user_id", "timestamp"]``. A table named ``web_site.visits`` is the
 table ``visits`` of the namespace ``web_site``.
 """
 
@@ -94,7 +95,7 @@ class Catalog:
             columns=tuple(columns),
             namespace=namespace or table.get("namespace", "default"),
             key_qualifier=stored_key,
-            **kwargs,
+            **({"key_parts": tuple(spec.get("keyParts", ()))} | kwargs),
         )
 
 

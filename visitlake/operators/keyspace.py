@@ -107,8 +107,8 @@ def preview(table: DataFrame, n: int = 20, key: str = "key") -> DataFrame:
 def get_rows(table: DataFrame, keys, key: str = "key") -> DataFrame:
     """Rows with exactly the given keys.
 
-    A short Python list becomes an ``IN`` filter that reaches Parquet (row-group
-    statistics and the key Bloom filter skip data); a DataFrame of keys is
+    A short Python list becomes an ``IN`` filter that reaches Parquet (files are sorted
+    by key, so their statistics skip data); a DataFrame of keys is
     matched with a semi join.
     """
     if isinstance(keys, DataFrame):

@@ -126,12 +126,28 @@ def keyed_changes_with_batch(changes: DataFrame) -> DataFrame:
     )
 
 
+def keyed_records(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per key for any catalog, from records with named fields.
+
+    Visits and users follow their own rules. Elsewhere the key is made of the
+    catalog's key parts, or is a field itself, and each column takes its value
+    from the last file in byte order of name, then the greatest value.
+    """
+    own = {VISITS.name: keyed_visits, USERS.name: keyed_users}.get(catalog.name)
+    if own:
+        return own(records).withColumnRenamed("key", catalog.key)
+    fields = [c for c in records.columns if c not in ("file_name", "line_no")]
+    rows = trimmed(records, fields)
+    return latest_per_key(with_key(rows, catalog) if catalog.key_parts else rows, catalog.key, catalog.value_columns, ["file_name"])
+
+
 def conform(df: DataFrame, catalog: Catalog) -> DataFrame:
-    """Keep the catalog's key and columns, named by stored qualifier, as text.
+    """Keep the catalog's key and columns, under their stored names and types.
 
-    Columns the catalog does not list (such as ``visit_id``) are dropped.
+    Columns that the catalog does not list (such as ``visit_id``) are dropped. A
+    value that does not fit its type becomes null.
     """
     return df.select(
-        F.col(catalog.key).cast("string").alias(catalog.key),
-        *[F.col(c.name).cast("string").alias(c.qualifier) for c in catalog.columns],
+        F.col(catalog.key).cast("string").alias(catalog.stored_key),
+        *[F.col(c.name).try_cast(c.type).alias(c.qualifier) for c in catalog.columns],
     )

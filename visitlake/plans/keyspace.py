@@ -3,6 +3,8 @@ cell reshaping and catalog reads."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +43,21 @@ def preview_visits_table(spark: SparkSession, folder: str) -> DataFrame:
     return keyspace.preview(visits, 20)
 
 
-def _targets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    wh, enriched = enriched_table(spark, folder)
-    return {VISITS.name: wh.read(VISITS.name), USERS.name: wh.read(USERS.name), VISITS_ENRICHED.name: enriched}
+def _answered(answer: Callable, spark: SparkSession, folder: str, kind: str, warehouse: Warehouse | None) -> DataFrame:
+    """Answer the requests of ``folder`` from a stored warehouse, or from one loaded from the same folder."""
+    wh, enriched = enriched_table(spark, warehouse or folder)
+    tables = {VISITS.name: wh.read(VISITS.name), USERS.name: wh.read(USERS.name), VISITS_ENRICHED.name: enriched}
+    return answer(inputs.lookups(spark, folder).where(F.col("kind") == kind), tables)
 
 
-def lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_keys(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Exact-key requests answered against visits, users and enriched visits."""
-    requests = inputs.lookups(spark, folder).where(F.col("kind") == "key")
-    return keyspace.lookup_keys(requests, _targets(spark, folder))
+    return _answered(keyspace.lookup_keys, spark, folder, "key", warehouse)
 
 
-def scan_key_prefix(spark: SparkSession, folder: str) -> DataFrame:
+def scan_key_prefix(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Key-prefix requests with matched rows and key bounds."""
-    requests = inputs.lookups(spark, folder).where(F.col("kind") == "prefix")
-    return keyspace.scan_prefixes(requests, _targets(spark, folder))
+    return _answered(keyspace.scan_prefixes, spark, folder, "prefix", warehouse)
 
 
 def visits_to_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,17 @@ the merged table as one new version.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.catalogs import USERS, VISITS
-from visitlake.operators.records import keyed_user_changes, keyed_users, keyed_visits
+from visitlake.catalogs import USERS, VISITS, Catalog
+from visitlake.operators.records import conform, keyed_records, keyed_user_changes, keyed_users, keyed_visits
 from visitlake.plans import inputs
 from visitlake.plans.sql_base import STRIP, USERS_CSV_CTE, USERS_CTE, VISITS_CSV_CTE, VISITS_CTE, with_ctes
-from visitlake.sources.files import read_export_lines
+from visitlake.sources.catalog_reader import read_table
+from visitlake.sources.files import header_fields, read_export_lines, read_split_lines
 from visitlake.sources.lines import PROFILE_FIELDS, VISIT_FIELDS, parse_lines, without_cr
 from visitlake.tables import Warehouse
 
@@ -72,6 +75,37 @@ def load_profile_files(warehouse: Warehouse, path: str, split: str = "positional
     return bulk_load_users(warehouse, without_cr(read_export_lines(warehouse.spark, path)), split)
 
 
+#: Largest stored file of a load driven by a catalog.
+MAX_FILE_BYTES = 256 * 1024 * 1024
+
+
+def read_catalog(spark: SparkSession, path: str) -> Catalog:
+    """The table description in the JSON file at ``path``; visits and users keep their own key rule and ranges."""
+    catalog = Catalog.from_json(spark.read.text(path, wholetext=True).first()["value"])
+    known = {VISITS.name: VISITS, USERS.name: USERS}.get(catalog.name)
+    return replace(catalog, key_parts=known.key_parts, split_points=known.split_points) if known else catalog
+
+
+def load_files_by_catalog(warehouse: Warehouse, catalog_path: str, data_path: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Load quoted-CSV files into the table that a JSON catalog names; returns the table read through the catalog.
+
+    The files' header names their fields. Values stay text unless the catalog
+    gives a type. Fails before writing if the table does not exist or the files
+    lack a field. The warehouse's writer options apply to the stored files, none of
+    which exceeds ``max_file_bytes``.
+    """
+    spark = warehouse.spark
+    catalog = read_catalog(spark, catalog_path)
+    warehouse.require(catalog.name)
+    fields = header_fields(spark, data_path)
+    missing = {*(catalog.key_parts or (catalog.key,)), *catalog.value_columns} - set(fields)
+    if missing:
+        raise ValueError(f"files under {data_path} have no field {', '.join(sorted(missing))}")
+    records = parse_lines(without_cr(read_split_lines(spark, data_path)), fields, "csv")
+    warehouse.upsert(catalog, conform(keyed_records(records, catalog), catalog), max_file_bytes=max_file_bytes)
+    return read_table(warehouse, catalog)
+
+
 def visits_table(spark: SparkSession, folder: str | Warehouse, warehouse: Warehouse | None = None) -> tuple[Warehouse, DataFrame]:
     """A warehouse whose visits table holds all visit lines of ``folder``.
 

@@ -48,7 +48,7 @@ def stats_rows(warehouse: Warehouse) -> DataFrame:
 def store_stats(warehouse: Warehouse, visits: DataFrame, replace: bool) -> DataFrame:
     """Write visit counts per country, user and page to their statistics tables.
 
-    With ``replace`` each table is emptied first; otherwise counts of groups
+    With ``replace`` each table holds only these counts; otherwise counts of groups
     present are replaced and other groups keep their stored counts.
     """
     for by in COUNTABLE:
@@ -56,7 +56,6 @@ def store_stats(warehouse: Warehouse, visits: DataFrame, replace: bool) -> DataF
         warehouse.create(catalog)
         rows = counts.count_stored(visits, by).select(F.col(by).alias("key"), "visit_count")
         if replace:
-            warehouse.empty(catalog)
             warehouse.publish(catalog, rows)
         else:
             warehouse.upsert(catalog, rows)

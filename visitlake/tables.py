@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from visitlake.catalogs import Catalog
 from visitlake.functions.values import range_id
+from visitlake.operators.layout import file_stats
 from visitlake.session import unique_dir
 
 #: Superseded versions of a table that stay readable.
@@ -108,10 +109,21 @@ class Warehouse:
         """Remove the versions that this object wrote, but for the current one and the last few before it."""
         written = self._written[table]
         while len(written) > KEPT_VERSIONS + 1:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._delete(written.pop(0))
 
-    def publish(self, catalog: Catalog, rows: DataFrame, *, sort: bool = True, ranged: bool = False) -> DataFrame:
+    def _delete(self, written: str) -> None:
+        """Remove a version that this object wrote."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def _largest_file(self, location: str) -> tuple[int, int]:
+        """Bytes and rows of the largest file of a version."""
+        largest = file_stats(self.spark, location).agg(F.max(F.struct("length", "path"))).first()[0]
+        return (largest["length"], self.spark.read.parquet(largest["path"]).count()) if largest else (0, 0)
+
+    def publish(
+        self, catalog: Catalog, rows: DataFrame, *, sort: bool = True, ranged: bool = False, max_file_bytes: int | None = None
+    ) -> DataFrame:
         """Write ``rows`` as the table's next version and switch the table to it.
 
         With ``sort`` the rows are range-partitioned and sorted by key, so each
@@ -119,6 +131,8 @@ class Warehouse:
         prefix and range filters skip files and row groups. If the catalog has
         split points, no file holds keys of two of their ranges. ``ranged`` says
         the rows are already range-partitioned by key and only need sorting.
+        With ``max_file_bytes`` a version with a larger file is staged again in
+        smaller ones before the table is switched; only a file of one row may exceed it.
         """
         self.require(catalog.name)
         stored = rows.select(*catalog.stored_columns)
@@ -128,17 +142,28 @@ class Warehouse:
             if catalog.split_points:
                 stored = stored.withColumn("_range", range_id(catalog.stored_key, catalog.split_points))
             stored = stored.sortWithinPartitions(*["_range"] * bool(catalog.split_points), catalog.stored_key)
-        location = self._new_version(catalog.name)
         writer = stored.write.mode("errorifexists").options(**self.write_options)
         if "_range" in stored.columns:
             writer = writer.partitionBy("_range")
-        writer.option(f"parquet.bloom.filter.enabled#{catalog.stored_key}", "true").parquet(location)
+        location = self._new_version(catalog.name)
+        writer.parquet(location)
+        size, count = self._largest_file(location) if max_file_bytes else (0, 0)
+        while max_file_bytes and size > max_file_bytes and count > 1:
+            self._delete(location)
+            location = self._new_version(catalog.name)
+            writer.option("maxRecordsPerFile", max(1, int(0.8 * count * max_file_bytes / size))).parquet(location)
+            before, (size, count) = size, self._largest_file(location)
+            if size > 0.9 * before:
+                self._delete(location)
+                raise ValueError(f"files of {catalog.name} cannot be kept within {max_file_bytes} bytes")
         self._switch(catalog.name, location)
         self._written.setdefault(catalog.name, []).append(location)
         self._remove_superseded(catalog.name)
         return self.read(catalog.name)
 
-    def upsert(self, catalog: Catalog, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    def upsert(
+        self, catalog: Catalog, batch: DataFrame, keys: list[str] | None = None, max_file_bytes: int | None = None
+    ) -> DataFrame:
         """Merge one row per key into the table and publish the result.
 
         New keys are inserted; for stored keys each non-null supplied value
@@ -150,9 +175,9 @@ class Warehouse:
         columns = [c for c in catalog.stored_columns if c not in keys]
         current = self.read(catalog.name)
         if not current.inputFiles():
-            return self.publish(catalog, batch.dropna(how="all", subset=columns))
+            return self.publish(catalog, batch.dropna(how="all", subset=columns), max_file_bytes=max_file_bytes)
         merged = merge_ranged(current, batch.select(*catalog.stored_columns), keys, columns)
-        return self.publish(catalog, merged, ranged=len(keys) == 1 and keys[0] == catalog.stored_key)
+        return self.publish(catalog, merged, ranged=keys == [catalog.stored_key], max_file_bytes=max_file_bytes)
 
 
 def merge_ranged(current: DataFrame, batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
