@@ -25,8 +25,8 @@ RANKED = 1 << 20
 _SIDE = 11
 _CELLS = 1 << 2 * _SIDE
 #: Pairs that a task gathers before it counts them, and counts that it keeps before it hands them on.
-_GATHERED = 1 << 22
-_KEPT = 1 << 23
+_GATHERED = 1 << 20
+_KEPT = 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -233,7 +233,7 @@ def _summed_tiles(shorter: Ranks, words: Ranks, least: int) -> Callable:
                 now, waiting = tile, waiting + size
                 codes.append(np.cumsum(steps))
                 counts.append(n)
-                if waiting > 2 * _CELLS:
+                if waiting > _CELLS:
                     codes, counts = ([x] for x in _counted(np.concatenate(codes), np.concatenate(counts)))
                     waiting = 0
         if codes:
