@@ -24,6 +24,8 @@ RANKED = 1 << 20
 #: A tile holds the pairs of 2,048 by 2,048 ranks.
 _SIDE = 11
 _CELLS = 1 << 2 * _SIDE
+#: Tiles travel in this many groups, so that the rows sent do not grow with the square of the ranks.
+_GROUPS = 1 << 12
 #: Pairs that a task gathers before it counts them, and counts that it keeps before it hands them on.
 _GATHERED = 1 << 20
 _KEPT = 1 << 22
@@ -153,16 +155,15 @@ def _counted(codes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.n
 
 
 def _tile_rows(codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each tile, with its cells as compressed steps."""
-    tiles = codes >> 2 * _SIDE
-    starts = np.flatnonzero(np.diff(tiles, prepend=-1))
+    """One row for each group of tiles, with its cells as compressed steps."""
+    groups = (mix((codes >> 2 * _SIDE).astype(np.uint64)) % np.uint64(_GROUPS)).astype(np.int16)
+    order = np.argsort(groups, kind="stable")
+    groups, codes, counts = groups[order], codes[order], counts[order]
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
     ends = np.append(starts[1:], len(codes))
-    cells = codes & (_CELLS - 1)
-    packed = [
-        pa.compress(np.stack([np.diff(cells[a:b], prepend=0), counts[a:b]]).astype("<u4").tobytes(), "zstd", asbytes=True)
-        for a, b in zip(starts, ends)
-    ]
-    yield pa.RecordBatch.from_arrays([pa.array(tiles[starts]), pa.array(ends - starts), pa.array(packed, pa.binary())], ["tile", "size", "cells"])
+    packed = [pa.compress(np.stack([np.diff(codes[a:b], prepend=0), counts[a:b]]).tobytes(), "zstd", asbytes=True) for a, b in zip(starts, ends)]
+    columns = [pa.array(groups[starts].astype(np.int32)), pa.array(ends - starts), pa.array(packed, pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, ["tiles", "size", "cells"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -211,33 +212,33 @@ def _ranked_runs(size: int, shorter: Ranks, words: Ranks) -> Callable:
 
 
 def _summed_tiles(shorter: Ranks, words: Ranks, least: int) -> Callable:
-    """Runs that occur ``least`` times or more, from rows in order of tile."""
+    """Runs that occur ``least`` times or more, from rows in order of their group of tiles."""
 
-    def frequent(tile: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        codes, counts = _counted(codes, counts)
-        codes, counts = codes[counts >= least], counts[counts >= least]
-        row, column = divmod(tile, RANKED >> _SIDE)
-        left = shorter.items[(row << _SIDE) + (codes >> _SIDE)]
-        right = words.items[(column << _SIDE) + (codes & ((1 << _SIDE) - 1))]
-        columns = [x.astype(np.int64) for x in (_joined(left, right), left, right, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["item", "left", "right", "n"])
+    def frequent(codes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = _counted(np.concatenate(codes), np.concatenate(counts))
+        found, n = found[n >= least], n[n >= least]
+        row, column = np.divmod(found >> 2 * _SIDE, RANKED >> _SIDE)
+        low = (1 << _SIDE) - 1
+        left = shorter.items[(row << _SIDE) + (found >> _SIDE & low)]
+        right = words.items[(column << _SIDE) + (found & low)]
+        return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (_joined(left, right), left, right, n)], ["item", "left", "right", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, codes, counts, waiting = None, [], [], 0
         for batch in batches:
-            for tile, size, cells in zip(batch["tile"].to_pylist(), batch["size"].to_pylist(), batch["cells"]):
-                if tile != now and codes:
-                    yield frequent(now, np.concatenate(codes), np.concatenate(counts))
+            for tiles, size, cells in zip(batch["tiles"].to_pylist(), batch["size"].to_pylist(), batch["cells"]):
+                if tiles != now and codes:
+                    yield frequent(codes, counts)
                     codes, counts, waiting = [], [], 0
-                steps, n = np.frombuffer(pa.decompress(cells.as_py(), 8 * size, "zstd"), "<u4").reshape(2, size).astype(np.int64)
-                now, waiting = tile, waiting + size
+                steps, n = np.frombuffer(pa.decompress(cells.as_py(), 16 * size, "zstd"), np.int64).reshape(2, size)
+                now, waiting = tiles, waiting + size
                 codes.append(np.cumsum(steps))
                 counts.append(n)
                 if waiting > _CELLS:
                     codes, counts = ([x] for x in _counted(np.concatenate(codes), np.concatenate(counts)))
                     waiting = 0
         if codes:
-            yield frequent(now, np.concatenate(codes), np.concatenate(counts))
+            yield frequent(codes, counts)
 
     return run
 
@@ -258,8 +259,8 @@ def _other_runs(size: int, shorter: Ranks, words: Ranks) -> Callable:
 
 def _frequent_runs(texts: DataFrame, size: int, shorter: Ranks, words: Ranks, least: int) -> DataFrame:
     """(item, left, right, n) of every run of ``size`` words that occurs ``least`` times or more."""
-    tiles = texts.mapInArrow(_ranked_runs(size, shorter, words), "tile bigint, size bigint, cells binary")
-    found = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_summed_tiles(shorter, words, least), _PAIRS)
+    tiles = texts.mapInArrow(_ranked_runs(size, shorter, words), "tiles int, size bigint, cells binary")
+    found = tiles.repartition("tiles").sortWithinPartitions("tiles").mapInArrow(_summed_tiles(shorter, words, least), _PAIRS)
     if not (shorter.complete and words.complete):
         others = texts.mapInArrow(_other_runs(size, shorter, words), _PAIRS)
         found = found.union(others.groupBy("item", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
