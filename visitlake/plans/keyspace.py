@@ -16,6 +16,7 @@ from visitlake.plans.enrichment import enriched_table
 from visitlake.plans.loading import users_table, visits_table
 from visitlake.plans.sql_base import ENRICHED_CTE, USERS_CTE, VISITS_CTE, with_ctes
 from visitlake.sources.catalog_reader import read_table
+from visitlake.sources.event_log import own_event_log, shuffle_bytes
 from visitlake.tables import Warehouse
 
 
@@ -95,6 +96,10 @@ def invalid_profile_values(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_profiles(users)
 
 
+#: Local property of the jobs that write a layout; holds its location.
+LAYOUT_PROPERTY = "visitlake.layout"
+
+
 def write_layouts(warehouse: Warehouse, rows: DataFrame, partitions: int | None = None) -> dict[str, str]:
     """Write ``rows`` once per layout, each as its own table; returns table names."""
     names = {}
@@ -102,31 +107,40 @@ def write_layouts(warehouse: Warehouse, rows: DataFrame, partitions: int | None
     for name in layout.LAYOUTS:
         table = f"visits_{name}"
         location = f"{warehouse.root}/{table}"
-        # Jobs are labelled per layout so Spark's event log attributes shuffle bytes.
+        # Jobs are labelled, so that the event log tells what each layout shuffles.
         context.setJobDescription(f"layout {name}")
+        context.setLocalProperty(LAYOUT_PROPERTY, location)
         try:
             layout.arrange(rows, name, partitions).write.mode("errorifexists").option("path", location).saveAsTable(
                 warehouse.qualified(table)
             )
         finally:
             context.setJobDescription(None)
+            context.setLocalProperty(LAYOUT_PROPERTY, None)
         names[name] = table
     return names
 
 
 def layout_report(warehouse: Warehouse, names: dict[str, str]) -> DataFrame:
-    """File count and sizes of each layout's table, and the shuffle it needs."""
+    """File count and sizes of each layout's table, the shuffle it needs and the bytes it shuffled.
+
+    The bytes come from Spark's event log; they are null without an uncompressed one.
+    """
     spark = warehouse.spark
     shuffles = {"unsorted": "round robin", "sorted": "range by key", "hashed": "hash by key"}
+    log = own_event_log(spark)
+    shuffled = {r["label"]: r["shuffle_bytes"] for r in shuffle_bytes(spark, log, LAYOUT_PROPERTY).collect()} if log else {}
     parts = []
     for name, table in names.items():
-        stats = layout.file_stats(spark, f"{warehouse.root}/{table}").agg(
+        location = f"{warehouse.root}/{table}"
+        stats = layout.file_stats(spark, location).agg(
             F.count(F.lit(1)).alias("files"),
             F.sum("length").alias("total_bytes"),
             F.min("length").alias("min_file_bytes"),
             F.max("length").alias("max_file_bytes"),
         )
-        parts.append(stats.select(F.lit(name).alias("layout"), "*", F.lit(shuffles[name]).alias("shuffle")))
+        written = shuffled.get(location, 0) if log else None
+        parts.append(stats.select(F.lit(name).alias("layout"), "*", F.lit(shuffles[name]).alias("shuffle"), F.lit(written).cast("bigint").alias("shuffle_bytes")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -134,7 +148,7 @@ def layout_report(warehouse: Warehouse, names: dict[str, str]) -> DataFrame:
 
 
 def visits_layout_files(spark: SparkSession, folder: str) -> DataFrame:
-    """File count and sizes of the visits table in each of the three layouts."""
+    """File count, file sizes and shuffled bytes of the visits table in each of the three layouts."""
     wh, visits = visits_table(spark, folder)
     return layout_report(wh, write_layouts(wh, visits))
 
