@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from visitlake.plans import behaviour, cleaning, counting, enrichment, keyspace, lines, loading, nightly, profiles, reports
+from visitlake.plans import behaviour, cleaning, counting, enrichment, keyspace, lines, loading, nightly, profiles, reports, upkeep
 from visitlake.streaming import runs
 
 CHECKED = {
@@ -88,4 +88,6 @@ CHECKED = {
     "clean_visits_table": (cleaning.clean_visits_table, cleaning.CLEAN_VISITS_TABLE_SQL),
     "compare_load_routes": (cleaning.compare_load_routes, cleaning.COMPARE_LOAD_ROUTES_SQL),
     "nightly_traffic_run": (nightly.nightly_traffic_run, nightly.NIGHTLY_TRAFFIC_RUN_SQL),
+    "unify_stored_keys": (upkeep.unify_stored_keys, upkeep.UNIFY_STORED_KEYS_SQL),
+    "unusual_traffic_days": (upkeep.unusual_traffic_days, upkeep.UNUSUAL_TRAFFIC_DAYS_SQL),
 }

@@ -43,6 +43,7 @@ JOB_MODULES = (
     "visitlake.plans.behaviour",
     "visitlake.plans.cleaning",
     "visitlake.plans.nightly",
+    "visitlake.plans.upkeep",
     "visitlake.streaming.runs",
 )
 

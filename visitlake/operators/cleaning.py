@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions.text import csv_fields, strip_controls
@@ -14,6 +14,11 @@ from visitlake.tables import latest_record_per_key
 USER_ID_DIGITS = 8
 
 
+def full_user_id(user_id: Column) -> Column:
+    """A numeric user id with its leading zeros; other ids as they are."""
+    return F.when(user_id.rlike(rf"^[0-9]{{1,{USER_ID_DIGITS}}}\z"), F.lpad(user_id, USER_ID_DIGITS, "0")).otherwise(user_id)
+
+
 def judged_visits(lines: DataFrame) -> DataFrame:
     """Every line but headers as (file_name, line_no, line, reason, visit columns).
 
@@ -27,7 +32,7 @@ def judged_visits(lines: DataFrame) -> DataFrame:
         "line",
         F.size("_f").alias("_n"),
         visit_id.alias("visit_id"),
-        F.when(user_id.rlike(rf"^[0-9]{{1,{USER_ID_DIGITS}}}\z"), F.lpad(user_id, USER_ID_DIGITS, "0")).otherwise(user_id).alias("user_id"),
+        full_user_id(user_id).alias("user_id"),
         page.alias("page"),
         canonical_country(country).alias("country"),
         visit_time(time).alias("visit_time"),
