@@ -3,8 +3,8 @@
 
 Three physical routes give the same rows:
 
-* ``broadcast`` copies the users table to every task; used only after a row
-  count check proves it small, otherwise the shuffle route runs instead.
+* ``broadcast`` copies the users table to every task; used only after a
+  check of its rows and bytes proves it small, otherwise the shuffle route runs instead.
 * ``shuffle`` hash-partitions both sides on the user id. Users holding a large
   share of visits are salted: their visits spread over many tasks and their
   profile is copied to each, so one hot user never lands in one task.
@@ -24,9 +24,11 @@ PROFILE_COLUMNS = ["first_name", "last_name", "age", "gender"]
 ENRICHED_COLUMNS = VISIT_COLUMNS + PROFILE_COLUMNS
 
 
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = 256 * 1024 * 1024) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows with ``max_bytes`` of text; stops reading past the row bound."""
+    text = F.octet_length(F.concat_ws("", *df.columns))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(text), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def hot_values(df: DataFrame, column: str, min_share: float, tracked: int = 10_000) -> list[str]:
@@ -104,7 +106,7 @@ def enrich(visits: DataFrame, users: DataFrame, strategy: str = "auto", broadcas
     """
     if strategy not in ("auto", "broadcast", "shuffle"):
         raise ValueError(f"unknown join strategy {strategy!r}")
-    if strategy != "shuffle" and fits_in_rows(users, broadcast_max_rows):
+    if strategy != "shuffle" and fits_broadcast(users, broadcast_max_rows):
         return enrich_broadcast(visits, users)
     return enrich_shuffle(visits, users)
 

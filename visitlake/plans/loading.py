@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.catalogs import USERS, VISITS, Catalog
+from visitlake.operators.erasure import without_erased
 from visitlake.operators.records import conform, keyed_records, keyed_user_changes, keyed_users, keyed_visits
 from visitlake.plans import inputs
 from visitlake.plans.sql_base import STRIP, USERS_CSV_CTE, USERS_CTE, VISITS_CSV_CTE, VISITS_CTE, with_ctes
@@ -25,13 +26,13 @@ from visitlake.tables import Warehouse
 def bulk_load_visits(warehouse: Warehouse, lines: DataFrame, split: str = "positional") -> DataFrame:
     """Load visit lines into the existing visits table (upsert by key)."""
     warehouse.require(VISITS.name)
-    return warehouse.upsert(VISITS, keyed_visits(parse_lines(lines, VISIT_FIELDS, split)))
+    return warehouse.upsert(VISITS, without_erased(warehouse, keyed_visits(parse_lines(lines, VISIT_FIELDS, split)), "user_id"))
 
 
 def bulk_load_users(warehouse: Warehouse, lines: DataFrame, split: str = "positional") -> DataFrame:
     """Load profile lines into the existing users table (upsert by key)."""
     warehouse.require(USERS.name)
-    return warehouse.upsert(USERS, keyed_users(parse_lines(lines, PROFILE_FIELDS, split)))
+    return warehouse.upsert(USERS, without_erased(warehouse, keyed_users(parse_lines(lines, PROFILE_FIELDS, split)), "key"))
 
 
 def reload_visits(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def reload_visits(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     contents are published as one version, and a failed reload leaves the old one.
     """
     warehouse.create(VISITS)
-    return warehouse.publish(VISITS, keyed_visits(parse_lines(lines, VISIT_FIELDS)))
+    return warehouse.publish(VISITS, without_erased(warehouse, keyed_visits(parse_lines(lines, VISIT_FIELDS)), "user_id"))
 
 
 def upsert_visit_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -54,13 +55,13 @@ def upsert_visit_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     warehouse.require(VISITS.name)
     batch = keyed_visits(parse_lines(lines, VISIT_FIELDS), batch=F.col("file_name"))
-    return warehouse.upsert(VISITS, batch)
+    return warehouse.upsert(VISITS, without_erased(warehouse, batch, "user_id"))
 
 
 def apply_user_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply typed change records to the users table in one merge."""
     warehouse.require(USERS.name)
-    return warehouse.upsert(USERS, keyed_user_changes(changes))
+    return warehouse.upsert(USERS, without_erased(warehouse, keyed_user_changes(changes), "key"))
 
 
 def load_visit_files(warehouse: Warehouse, path: str, split: str = "positional") -> DataFrame:
@@ -102,7 +103,10 @@ def load_files_by_catalog(warehouse: Warehouse, catalog_path: str, data_path: st
     if missing:
         raise ValueError(f"files under {data_path} have no field {', '.join(sorted(missing))}")
     records = parse_lines(without_cr(read_split_lines(spark, data_path)), fields, "csv")
-    warehouse.upsert(catalog, conform(keyed_records(records, catalog), catalog), max_file_bytes=max_file_bytes)
+    rows = keyed_records(records, catalog)
+    user = {VISITS.name: "user_id", USERS.name: catalog.key}.get(catalog.name)
+    rows = without_erased(warehouse, rows, user) if user else rows
+    warehouse.upsert(catalog, conform(rows, catalog), max_file_bytes=max_file_bytes)
     return read_table(warehouse, catalog)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.catalogs import COUNTABLE, USERS, VISITS, VISITS_ENRICHED, Catalog, Column
 from visitlake.operators import joins
+from visitlake.operators.erasure import without_erased
 from visitlake.operators.records import keyed_user_changes, keyed_users
 from visitlake.plans import inputs, reports
 from visitlake.plans.lines import QUARANTINE
@@ -51,7 +52,8 @@ def load_users(warehouse: Warehouse, exports: Exports) -> None:
     """Merge exported profiles, with the changes on top of them, into the users table in one step."""
     warehouse.create(USERS)
     exported = keyed_users(parse_lines(exports.profile_lines, PROFILE_FIELDS))
-    warehouse.upsert(USERS, merge_ranged(exported, keyed_user_changes(exports.profile_changes), [USERS.key], USERS.value_columns))
+    merged = merge_ranged(exported, keyed_user_changes(exports.profile_changes), [USERS.key], USERS.value_columns)
+    warehouse.upsert(USERS, without_erased(warehouse, merged, USERS.key))
 
 
 def enrich(warehouse: Warehouse, exports: Exports) -> None:

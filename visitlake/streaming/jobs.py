@@ -153,7 +153,7 @@ def enrich_stream(
     whole if the micro-batch is replayed, so restarts neither lose nor repeat
     rows.
     """
-    broadcastable = joins.fits_in_rows(users, broadcast_max_rows)
+    broadcastable = joins.fits_broadcast(users, broadcast_max_rows)
     carry = ["file_name", "line_no", "visit_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:

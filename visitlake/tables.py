@@ -111,6 +111,16 @@ class Warehouse:
         while len(written) > KEPT_VERSIONS + 1:
             self._delete(written.pop(0))
 
+    def forget_superseded(self, table: str) -> list[str]:
+        """Remove every old version that this object wrote; returns the folders of others that are still there."""
+        current = self.location(table)
+        for location in [v for v in self._written.get(table, []) if not current.endswith(v.split(":", 1)[-1])]:
+            self._delete(location)
+            self._written[table].remove(location)
+        folder = F.regexp_extract("path", r"^(.*/v-[0-9a-f]{32})/", 1).alias("folder")
+        found = [r["folder"] for r in file_stats(self.spark, f"{self.root}/{table}").select(folder).distinct().collect()]
+        return sorted(v for v in found if v.rsplit("/", 1)[-1] != current.rstrip("/").rsplit("/", 1)[-1])
+
     def _delete(self, written: str) -> None:
         """Remove a version that this object wrote."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
