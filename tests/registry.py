@@ -90,4 +90,5 @@ CHECKED = {
     "nightly_traffic_run": (nightly.nightly_traffic_run, nightly.NIGHTLY_TRAFFIC_RUN_SQL),
     "unify_stored_keys": (upkeep.unify_stored_keys, upkeep.UNIFY_STORED_KEYS_SQL),
     "unusual_traffic_days": (upkeep.unusual_traffic_days, upkeep.UNUSUAL_TRAFFIC_DAYS_SQL),
+    "checkout_funnel": (behaviour.checkout_funnel, behaviour.CHECKOUT_FUNNEL_SQL),
 }

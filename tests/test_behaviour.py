@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from visitlake.catalogs import VISITS_ENRICHED
 from visitlake.operators.cohorts import cube, retention
+from visitlake.operators.funnel import funnel
 from visitlake.operators.sessions import page_moves, sessions
 from visitlake.plans.behaviour import marketing_cube
 from visitlake.tables import Warehouse
@@ -103,3 +104,22 @@ def test_cube_reads_stored_enriched_visits(spark):
     rows = marketing_cube(spark, wh).collect()
     assert len(rows) == 16 and {r.age_band for r in rows} == {None, 30}
     assert wh.location(VISITS_ENRICHED.name) == before
+
+
+def test_funnel_takes_any_series_in_order_and_time(spark):
+    rows = [
+        ("u1", "F", "/pricing?x=1", "2025-01-01T10:00:00"),
+        ("u1", "F", "/cart", "2025-01-20T10:00:00"),
+        ("u1", "F", "/pricing", "2025-01-25T10:00:00"),  # after the cart, so it starts nothing for it
+        ("u1", "F", "/checkout", "2025-01-31T10:00:00"),  # exactly 30 days
+        ("u2", "F", "/pricing", "2025-01-01T10:00:00"),
+        ("u2", "F", "/cart", "2025-01-01T10:00:00"),  # not later
+        ("u2", "F", "/checkout", "2025-01-02T10:00:00"),
+        ("u3", "F", "/pricing", "2025-01-01T10:00:00"),
+        ("u3", "F", "/cart", "2025-01-01T10:00:01"),
+        ("u3", "F", "/checkout", "2025-01-31T10:00:01"),  # a second too late
+        ("u4", "M", "/Pricing", "2025-01-01T10:00:00"),
+    ]
+    visits = spark.createDataFrame(rows, "user_id string, gender string, page string, time string").withColumn("visit_time", F.expr("cast(time AS timestamp_ntz)"))
+    found = {(r.gender, r.step): (r.users, r.share) for r in funnel(visits, "gender", ("/pricing", "/cart", "/checkout")).collect()}
+    assert found == {("F", 1): (3, 1.0), ("F", 2): (2, 2 / 3), ("F", 3): (1, 1 / 3), ("M", 1): (0, None), ("M", 2): (0, None), ("M", 3): (0, None)}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from visitlake.functions.values import age_band, visit_time as time_of
 from visitlake.operators import cohorts
-from visitlake.operators.counts import month_start
+from visitlake.operators.counts import month_start, with_visit_time
+from visitlake.operators.funnel import funnel
 from visitlake.operators.sessions import page_moves, sessions
 from visitlake.plans.enrichment import enriched_table
 from visitlake.plans.loading import visits_table
@@ -40,6 +41,16 @@ def marketing_cube(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
     return cohorts.cube(enriched, {"country": F.col("country"), "gender": F.col("gender"), "age_band": age_band("age"), "month": month})
 
 
+#: Pages that lead to a purchase, in order.
+CHECKOUT_PAGES = ("/pricing", "/cart", "/checkout")
+
+
+def checkout_funnel(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
+    """How many visitors of each gender go from pricing through the cart to checkout within 30 days."""
+    _, enriched = enriched_table(spark, folder)
+    return funnel(with_visit_time(enriched).where("visit_time IS NOT NULL"), "gender", CHECKOUT_PAGES)
+
+
 # -- reference SQL ------------------------------------------------------------
 
 _SESSIONS = (
@@ -99,3 +110,23 @@ SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END, CASE W
 FROM facts GROUP BY CUBE (country, gender, age_band, month)
 """,
 )
+
+CHECKOUT_FUNNEL_SQL = with_ctes(
+    ENRICHED_CTE
+    + f""",
+timed AS (SELECT gender, user_id, split_part(page, '?', 1) AS page, {visit_time('"timestamp"')} AS t FROM enriched),
+one AS (SELECT * FROM timed WHERE page = '/pricing' AND t IS NOT NULL),
+two AS (SELECT one.gender, user_id, one.t AS began, timed.t FROM one JOIN timed USING (user_id) WHERE timed.page = '/cart' AND timed.t > one.t AND timed.t <= one.t + INTERVAL 720 HOUR),
+three AS (SELECT two.gender, user_id FROM two JOIN timed USING (user_id) WHERE timed.page = '/checkout' AND timed.t > two.t AND timed.t <= began + INTERVAL 720 HOUR),
+reached AS (
+  SELECT gender, 1 AS step, count(DISTINCT user_id) AS users FROM one GROUP BY gender
+  UNION ALL SELECT gender, 2, count(DISTINCT user_id) FROM two GROUP BY gender
+  UNION ALL SELECT gender, 3, count(DISTINCT user_id) FROM three GROUP BY gender
+),
+steps AS (SELECT * FROM (SELECT DISTINCT gender FROM timed WHERE t IS NOT NULL), (VALUES (1, '/pricing'), (2, '/cart'), (3, '/checkout')) s(step, page))""",
+    """
+SELECT gender, step, page, coalesce(users, 0) AS users,
+       coalesce(users, 0) / nullif(max(CASE WHEN step = 1 THEN users END) OVER (PARTITION BY gender), 0) AS share
+FROM steps LEFT JOIN reached USING (gender, step)
+""",
+)
