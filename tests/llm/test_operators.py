@@ -33,7 +33,7 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def brute_groups(rows, size=5):
+def brute_groups(rows, size=5, percent=75):
     sets = {}
     for doc_id, text, *_ in rows:
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -42,7 +42,7 @@ def brute_groups(rows, size=5):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
     return {(k, len(s), group[k]) for k, s in sets.items()}
 
@@ -54,6 +54,24 @@ def test_jaccard_groups_are_exact(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, _, g in brute_groups(rows)})
 
 
+@pytest.mark.parametrize("percent", [30, 50, 75, 90])
+def test_jaccard_groups_at_any_similarity(spark, percent, monkeypatch):
+    pick, texts = random.Random(percent), ["a b", "a b c", "b c d e", "a"]
+    common = [f"c{k}" for k in range(40)]
+    for size in (6, 12, 30, 80):
+        for _ in range(6):
+            base = [f"{size}w{pick.randrange(10**6)}" for _ in range(size)]
+            texts += [" ".join(base[: pick.randint(size // 3, size)] + common[: pick.randint(0, size // 2)]) for _ in range(5)]
+    rows = list(enumerate(texts))
+    expected = brute_groups(rows, 1, percent)
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert {tuple(r) for r in jaccard.jaccard_groups(frame, 1, percent).collect()} == expected
+    # The same if no shingle is known to be rarer than another.
+    monkeypatch.setattr(jaccard.tallies, "levels", lambda parts, typical=False: np.ones(jaccard.tallies.CELLS, np.uint8))
+    monkeypatch.setattr(jaccard, "PAIRED_LIST", 1000)
+    assert {tuple(r) for r in jaccard.jaccard_groups(frame, 1, percent).collect()} == expected
+
+
 def test_banded_fingerprints_find_the_same_groups(docs, rows):
     assert {tuple(r) for r in minhash.near_duplicates(docs).collect()} == brute_groups(rows)
 

@@ -26,7 +26,7 @@ from visitlake.llm.components import components, named, spanning_links
 from visitlake.llm.storage import bucket_count, stored
 from visitlake.llm.words import find_words, mix, portions, shingle_hashes
 
-#: Linked large sets share at least this many of their listed shingles.
+#: Shingles that sets list beyond those that a partner may lack, so that linked sets have several listed ones in common.
 SHARED = 3
 #: An inverted list with more classes than this links its classes to one of them instead of pairing them.
 PAIRED_LIST = 64
@@ -42,10 +42,19 @@ def needed_overlap(n: int, m: int, percent: int) -> int:
 def listed(n: int, percent: int) -> int:
     """How many of its rarest shingles a set of ``n`` enters in inverted lists.
 
-    Any linked partner shares at least ``percent`` % of the ``n`` shingles, so
-    both have ``SHARED`` common ones among those listed.
+    Any linked partner shares at least ``percent`` % of the ``n`` shingles.
     """
-    return min(n, n - -(-percent * n // 100) + SHARED)
+    common = -(-percent * n // 100)
+    return n - common + np.minimum(common, SHARED)
+
+
+def needed_listed(n: int, m: int, percent: int) -> int:
+    """How many listed shingles two linked sets of ``n`` and ``m`` have in common at least.
+
+    All sets list their shingles in one order. So of two sets, the one whose list
+    ends first has its other common shingles among those that it does not list.
+    """
+    return needed_overlap(n, m, percent) - np.maximum(n - listed(n, percent), m - listed(m, percent))
 
 
 def partner_sizes(n: int, percent: int) -> range:
@@ -121,7 +130,7 @@ def _small_links(profile: DataFrame) -> DataFrame:
 
 
 def _entries(size: int, percent: int, buckets: int, levels: np.ndarray) -> Callable:
-    """Rarest shingles of large sets, packed by bucket: classes, their numbers of shingles, the shingles."""
+    """Rarest shingles of large sets, packed by bucket: classes, the sizes of their sets, how many shingles each has there, the shingles."""
     least = -(-percent * (boundary(percent) + 1) // 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +138,7 @@ def _entries(size: int, percent: int, buckets: int, levels: np.ndarray) -> Calla
             keys, parts = {}, []
             for key, found in _sets(batch["text"], size):
                 if len(found) >= least and key not in keys:
-                    keys[key] = len(parts)
+                    keys[key] = len(found)
                     rare = np.argsort(levels[tallies.cells(found)], kind="stable")[: listed(len(found), percent)]
                     parts.append(found[rare])
             if not parts:
@@ -138,42 +147,51 @@ def _entries(size: int, percent: int, buckets: int, levels: np.ndarray) -> Calla
             bucket = ((flat & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             flat, owner, bucket = (flat[order] >> np.uint64(32)).astype("<u4"), owner[order], bucket[order]
-            ids, rows = np.array(list(keys), "<i8"), []
+            ids, sizes, rows = np.array(list(keys), "<i8"), np.array(list(keys.values()), "<u4"), []
             edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
             for a, b in zip(edges, edges[1:]):
                 own, runs = np.unique(owner[a:b], return_counts=True)
-                rows.append((int(bucket[a]), ids[own].tobytes(), runs.astype("<u4").tobytes(), flat[a:b].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["bucket", "classes", "runs", "shingles"])
+                rows.append((int(bucket[a]), ids[own].tobytes(), sizes[own].tobytes(), runs.astype("<u4").tobytes(), flat[a:b].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], ["bucket", "classes", "sizes", "runs", "shingles"])
 
     return run
 
 
-def _candidates(table: pa.Table) -> pa.Table:
-    """Pairs of classes from one bucket's inverted lists, with the number of shared shingles.
+def _candidates(percent: int) -> Callable:
+    """Pairs of classes from one bucket's inverted lists: shingles shared there, and how many are needed over all buckets.
 
-    A long list gives links to its smallest class, counted as enough to compare.
+    A long list gives links to its smallest class, which need no more.
     """
-    ids = np.concatenate([np.repeat(np.frombuffer(c.as_py(), "<i8"), np.frombuffer(r.as_py(), "<u4")) for c, r in zip(table["classes"], table["runs"])])
-    shingles = np.concatenate([np.frombuffer(s.as_py(), "<u4") for s in table["shingles"]])
-    order = np.lexsort((ids, shingles))
-    ids, shingles = ids[order], shingles[order]
-    new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1])  # a class can come from several batches
-    ids, shingles = ids[new], shingles[new]
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    sizes = np.diff(np.append(starts, len(ids)))
-    pairs = [np.zeros((0, 2), np.int64)]
-    for n in np.unique(sizes[(sizes > 1) & (sizes <= PAIRED_LIST)]):
-        lists = ids[starts[sizes == n][:, None] + np.arange(n)]
-        a, b = np.triu_indices(n, 1)
-        pairs.append(np.stack([lists[:, a].ravel(), lists[:, b].ravel()], axis=1))
-    pairs, shared = _counted(np.concatenate(pairs))
-    stars = [np.stack([ids[a + 1 : a + n], np.full(n - 1, ids[a])], axis=1) for a, n in zip(starts, sizes) if n > PAIRED_LIST]
-    if stars:
-        node, low = spanning_links(*np.concatenate(stars).T)
-        pairs = np.concatenate([pairs, np.stack([low, node], axis=1)])
-        shared = np.concatenate([shared, np.full(len(node), SHARED)])
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "shared": shared.astype(np.int64)})
+
+    def run(table: pa.Table) -> pa.Table:
+        classes, of_class = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[c]]) for c, kind in (("classes", "<i8"), ("sizes", "<u4")))
+        ids = np.repeat(classes, np.concatenate([np.frombuffer(r.as_py(), "<u4") for r in table["runs"]]))
+        shingles = np.concatenate([np.frombuffer(s.as_py(), "<u4") for s in table["shingles"]])
+        order = np.lexsort((ids, shingles))
+        ids, shingles = ids[order], shingles[order]
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1])  # a class can come from several batches
+        ids, shingles = ids[new], shingles[new]
+        starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        sizes = np.diff(np.append(starts, len(ids)))
+        pairs = [np.zeros((0, 2), np.int64)]
+        for n in np.unique(sizes[(sizes > 1) & (sizes <= PAIRED_LIST)]):
+            lists = ids[starts[sizes == n][:, None] + np.arange(n)]
+            a, b = np.triu_indices(n, 1)
+            pairs.append(np.stack([lists[:, a].ravel(), lists[:, b].ravel()], axis=1))
+        pairs, shared = _counted(np.concatenate(pairs))
+        classes, at = np.unique(classes, return_index=True)
+        n, m = of_class[at].astype(np.int64)[np.searchsorted(classes, pairs)].T
+        fit = needed_overlap(n, m, percent) <= np.minimum(n, m)
+        pairs, shared, needed = pairs[fit], shared[fit], needed_listed(n[fit], m[fit], percent)
+        stars = [np.stack([ids[a + 1 : a + n], np.full(n - 1, ids[a])], axis=1) for a, n in zip(starts, sizes) if n > PAIRED_LIST]
+        if stars:
+            node, low = spanning_links(*np.concatenate(stars).T)
+            pairs = np.concatenate([pairs, np.stack([low, node], axis=1)])
+            shared, needed = (np.concatenate([x, np.zeros(len(node), np.int64)]) for x in (shared, needed))
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "shared": shared.astype(np.int64), "needed": needed.astype(np.int64)})
+
+    return run
 
 
 def _counted(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -269,9 +287,9 @@ def _joined(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFr
     profile = stored(docs.mapInArrow(_profile(size, percent), "doc_id bigint, n_shingles bigint, class bigint, subsets array<bigint>, slice int, counters binary"), "profile")
     rows, tally = profile.where("slice is null"), profile.where("slice is not null")
 
-    entries = docs.mapInArrow(_entries(size, percent, bucket_count(spark), tallies.levels(tally)), "bucket int, classes binary, runs binary, shingles binary")
-    pairs = entries.groupBy("bucket").applyInArrow(_candidates, "a bigint, b bigint, shared bigint")
-    close = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED)
+    entries = docs.mapInArrow(_entries(size, percent, bucket_count(spark), tallies.levels(tally, typical=True)), "bucket int, classes binary, sizes binary, runs binary, shingles binary")
+    pairs = entries.groupBy("bucket").applyInArrow(_candidates(percent), "a bigint, b bigint, shared bigint, needed bigint")
+    close = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
     return _groups(docs, rows, close.select("a", "b"), _small_links(rows), size, percent)
 
 
