@@ -83,6 +83,7 @@ CHECKED = {
     "enrich_visits_as_of": (profiles.enrich_visits_as_of, profiles.ENRICH_VISITS_AS_OF_SQL),
     "visit_sessions": (behaviour.visit_sessions, behaviour.VISIT_SESSIONS_SQL),
     "page_flows": (behaviour.page_flows, behaviour.PAGE_FLOWS_SQL),
+    "related_pages": (behaviour.related_pages, behaviour.RELATED_PAGES_SQL),
     "monthly_retention": (behaviour.monthly_retention, behaviour.MONTHLY_RETENTION_SQL),
     "marketing_cube": (behaviour.marketing_cube, behaviour.MARKETING_CUBE_SQL),
     "clean_visits_table": (cleaning.clean_visits_table, cleaning.CLEAN_VISITS_TABLE_SQL),

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from visitlake.catalogs import VISITS_ENRICHED
 from visitlake.operators.cohorts import cube, retention
 from visitlake.operators.funnel import funnel
+from visitlake.operators.related import related_pages
 from visitlake.operators.sessions import page_moves, sessions
 from visitlake.plans.behaviour import marketing_cube
 from visitlake.tables import Warehouse
@@ -123,3 +125,21 @@ def test_funnel_takes_any_series_in_order_and_time(spark):
     visits = spark.createDataFrame(rows, "user_id string, gender string, page string, time string").withColumn("visit_time", F.expr("cast(time AS timestamp_ntz)"))
     found = {(r.gender, r.step): (r.users, r.share) for r in funnel(visits, "gender", ("/pricing", "/cart", "/checkout")).collect()}
     assert found == {("F", 1): (3, 1.0), ("F", 2): (2, 2 / 3), ("F", 3): (1, 1 / 3), ("M", 1): (0, None), ("M", 2): (0, None), ("M", 3): (0, None)}
+
+
+@pytest.mark.parametrize("portion", [1, 1000])
+def test_related_pages_share_most_visitors(spark, portion):
+    seen = {"/a": "1 2 3", "/b": "1 2", "/c": "3", "": "1 2 3 4", "/A": "9"}
+    rows = [(user, f"2025-01-01T10:00:0{k}", page, "FR") for page, users in seen.items() for user in users.split() for k in range(2)]
+    rows += [("1", "2025-01-02T10:00:00", None, "FR"), (None, "2025-01-02T10:00:00", "/c", "FR")]
+    found = related_pages(visits(spark, *rows), most=2, portion=portion).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("", 1, "/a", 3, 0.75),
+        ("", 2, "/b", 2, 0.5),
+        ("/a", 1, "", 3, 0.75),
+        ("/a", 2, "/b", 2, 2 / 3),
+        ("/b", 1, "/a", 2, 2 / 3),
+        ("/b", 2, "", 2, 0.5),
+        ("/c", 1, "/a", 1, 1 / 3),
+        ("/c", 2, "", 1, 0.25),
+    ]

@@ -1,4 +1,4 @@
-"""How visitors behave: sessions, paths through the site, retention, and the marketing cube."""
+"""How visitors behave: sessions, paths through the site, related pages, retention, and the marketing cube."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions.values import age_band, visit_time as time_of
-from visitlake.operators import cohorts
+from visitlake.operators import cohorts, related
 from visitlake.operators.counts import month_start, with_visit_time
 from visitlake.operators.funnel import funnel
 from visitlake.operators.sessions import page_moves, sessions
@@ -26,6 +26,11 @@ def page_flows(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
     return page_moves(visits_table(spark, folder)[1])
 
 
+def related_pages(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
+    """The ten pages whose visitors overlap most with those of each page, to recommend further pages."""
+    return related.related_pages(visits_table(spark, folder)[1])
+
+
 def monthly_retention(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
     """How many of each month's new visitors visit again in every later month."""
     return cohorts.retention(visits_table(spark, folder)[1])
@@ -80,6 +85,26 @@ FROM breaks WHERE next_t <= t + INTERVAL 30 MINUTE GROUP BY ALL
 """,
 )
 
+RELATED_PAGES_SQL = with_ctes(
+    VISITS_CTE
+    + """,
+visitors AS (SELECT DISTINCT page, user_id FROM visits),
+sizes AS (SELECT page, count(*) AS users FROM visitors GROUP BY page),
+shared AS (
+  SELECT a.page, b.page AS related_page, count(*) AS shared_users
+  FROM visitors a JOIN visitors b ON a.user_id = b.user_id AND a.page <> b.page GROUP BY ALL
+),
+rated AS (
+  SELECT shared.*, shared_users / (s.users + r.users - shared_users) AS similarity
+  FROM shared JOIN sizes s ON s.page = shared.page JOIN sizes r ON r.page = related_page
+)""",
+    """
+SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, shared_users DESC, related_page) AS INTEGER) AS rank,
+       related_page, shared_users, similarity
+FROM rated QUALIFY rank <= 10
+""",
+)
+
 MONTHLY_RETENTION_SQL = with_ctes(
     _SESSIONS
     + """,
