@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from visitlake.catalogs import VISITS
@@ -9,6 +10,7 @@ from visitlake.operators import counts
 from visitlake.plans import inputs
 from visitlake.plans.loading import upsert_visit_files, users_table
 from visitlake.streaming import jobs
+from visitlake.streaming import runs
 from visitlake.streaming.runs import stream_daily_page_counts
 from visitlake.tables import Warehouse
 
@@ -136,3 +138,11 @@ def test_ingest_does_not_depend_on_arrival(spark, tmp_path):
         jobs.ingest_visit_files(lines, wh, str(tmp_path / "rejected"), str(tmp_path / "progress")).awaitTermination()
     expected = [("FR#u1#t", "u1", "/late-file", "FR", "t"), ("FR#u2#t", "u2", "/greatest", "FR", "t"), other]
     assert sorted(map(tuple, wh.read(VISITS.name).collect())) == expected
+
+
+@pytest.mark.parametrize("job", [runs.stream_daily_page_counts, runs.stream_visit_counts_by_country, runs.stream_ingest_visit_files])
+def test_visit_streams_read_a_table_of_many_files(spark, small, tmp_path, job):
+    """A table stored as a folder of part files streams like one stored as a single file."""
+    lines = spark.read.parquet(inputs.table_path(small, "visit_lines"))
+    lines.repartition(3).write.parquet(inputs.table_path(str(tmp_path), "visit_lines"))
+    assert rows(job(spark, str(tmp_path))) == rows(job(spark, small)) != []

@@ -17,10 +17,18 @@ from visitlake.streaming import jobs
 from visitlake.tables import Warehouse
 
 
+def _arriving(folder: str, name: str) -> str:
+    """Path under which a file stream finds the input table ``name``, be it one file or a folder of files.
+
+    A file stream takes a plain path for a folder; braces make it a pattern, which may also match a file.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def stream_visit_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-country line counts; final table after all lines streamed."""
     wh = Warehouse.scratch(spark)
-    lines = jobs.line_stream(spark, folder, "visit_lines.parquet")
+    lines = jobs.line_stream(spark, _arriving(folder, "visit_lines"), "*")
     jobs.country_counts(lines, wh, unique_dir(spark, "checkpoint")).awaitTermination()
     return wh.read(jobs.COUNTRY_COUNTS.name).select("country", "visit_count")
 
@@ -28,7 +36,7 @@ def stream_visit_counts_by_country(spark: SparkSession, folder: str) -> DataFram
 def stream_daily_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day, per-page counts of records not too late for their file."""
     output = unique_dir(spark, "daily-page-counts")
-    lines = jobs.line_stream(spark, folder, "visit_lines.parquet")
+    lines = jobs.line_stream(spark, _arriving(folder, "visit_lines"), "*")
     jobs.daily_page_counts(lines, output, unique_dir(spark, "checkpoint")).awaitTermination()
     return jobs.read_daily_page_counts(spark, output).select("visit_date", "page", "visit_count")
 
@@ -45,7 +53,7 @@ def stream_enrich_visits(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_visit_files(spark: SparkSession, folder: str) -> DataFrame:
     """Visits table after streaming every export file in."""
     wh = Warehouse.scratch(spark)
-    lines = jobs.line_stream(spark, folder, "visit_lines.parquet")
+    lines = jobs.line_stream(spark, _arriving(folder, "visit_lines"), "*")
     quarantine = unique_dir(spark, "quarantine")
     jobs.ingest_visit_files(lines, wh, quarantine, unique_dir(spark, "checkpoint")).awaitTermination()
     return wh.read(VISITS.name)
@@ -55,7 +63,7 @@ def stream_profile_changes_upsert(spark: SparkSession, folder: str) -> DataFrame
     """Users table after streaming all profile changes over the loaded users."""
     wh, users = users_table(spark, folder)
     jobs.start_users_live(wh, users)
-    changes = jobs.change_stream(spark, folder, "profile_changes.parquet")
+    changes = jobs.change_stream(spark, _arriving(folder, "profile_changes"), "*")
     jobs.profile_changes_upsert(changes, wh, unique_dir(spark, "checkpoint")).awaitTermination()
     return wh.read(USERS.name)
 
