@@ -146,3 +146,9 @@ def test_visit_streams_read_a_table_of_many_files(spark, small, tmp_path, job):
     lines = spark.read.parquet(inputs.table_path(small, "visit_lines"))
     lines.repartition(3).write.parquet(inputs.table_path(str(tmp_path), "visit_lines"))
     assert rows(job(spark, str(tmp_path))) == rows(job(spark, small)) != []
+
+
+def test_enrich_stream_reads_tables_of_many_files(spark, small, tmp_path):
+    for name in ("visit_lines", "profile_lines"):
+        spark.read.parquet(inputs.table_path(small, name)).repartition(3).write.parquet(inputs.table_path(str(tmp_path), name))
+    assert rows(runs.stream_enrich_visits(spark, str(tmp_path))) == rows(runs.stream_enrich_visits(spark, small)) != []
