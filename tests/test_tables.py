@@ -214,3 +214,24 @@ def test_catalog_names_a_database_and_another_key(spark, wh):
     assert (catalog.namespace, catalog.name) == ("web_site", "pairs")
     assert [r.asDict() for r in read_table(wh, catalog).collect()] == [{"id": "k1", "count": 7}]
     assert Catalog.from_json(catalog.to_json()) == catalog
+
+
+def test_loads_move_each_record_once(spark, lines_df):
+    keyed = keyed_visits(parse_lines(lines_df(["1,u,/a,FR,t"]), VISIT_FIELDS))
+    plan = keyed.sortWithinPartitions("key")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(key" in plan
+
+
+def test_fields_are_cut_out_of_keys_as_they_were(spark):
+    fields = "visit_id string, user_id string, page string, country string, timestamp string"
+    records = [("1", "a#b", "/x", "c", "t#"), ("2", None, "/y", "é", "t"), ("3", "", "/z", None, None), ("4", "u", None, "", "")]
+    rows = keyed_visits(spark.createDataFrame(records, fields)).select("user_id", "page", "country", "timestamp", "key").collect()
+    keys = {"c#a#b#t#", "é##t", "##", "#u#"}
+    assert {tuple(r)[:4] for r in rows} == {r[1:] for r in records} and {r.key for r in rows} == keys
+
+
+def test_files_of_loaded_visits_do_not_overlap(spark, small):
+    _, visits = visits_table(spark, small)
+    bounds = visits.groupBy(F.input_file_name().alias("file")).agg(F.min("key").alias("low"), F.max("key").alias("high")).collect()
+    ordered = sorted((r.low, r.high) for r in bounds)
+    assert len(ordered) > 1 and all(a[1] < b[0] for a, b in zip(ordered, ordered[1:]))
