@@ -1,6 +1,7 @@
 """Sessions, page moves, retention and the cube on hand-written visits."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,20 @@ def test_related_pages_share_most_visitors(spark, portion):
         ("/c", 1, "/a", 1, 1 / 3),
         ("/c", 2, "", 1, 0.25),
     ]
+
+
+def test_cube_keeps_no_subtotals_of_single_users(spark):
+    """Subtotals of every user would outgrow a task's memory; they are counted as they arise."""
+    rows = spark.createDataFrame([("u1", "FR", None), ("u1", "FR", "M"), ("u2", None, "M")], "user_id string, country string, gender string")
+    found = cube(rows, {"country": F.col("country"), "gender": F.col("gender")})
+    assert not re.search(r"keys=\[_user[^\]]*_set", found._jdf.queryExecution().executedPlan().toString())
+    assert {tuple(r) for r in found.collect()} == {
+        ("", None, None, 3, 2),
+        ("country", "FR", None, 2, 1),
+        ("country", None, None, 1, 1),
+        ("gender", None, None, 1, 1),
+        ("gender", None, "M", 2, 2),
+        ("country,gender", "FR", None, 1, 1),
+        ("country,gender", "FR", "M", 1, 1),
+        ("country,gender", None, "M", 1, 1),
+    }

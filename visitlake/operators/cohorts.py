@@ -29,16 +29,31 @@ def cube(rows: DataFrame, dimensions: Mapping[str, Column], user: str = "user_id
     """Rows and distinct users for every combination of the dimensions, with all subtotals.
 
     ``dims`` names the dimensions that a row is counted by; the others are null
-    in it. Rows are first counted for each user and full combination. The subtotals
-    of a user are then made and counted where that user's rows lie, so copies of
-    rows for the 2**n sets of dimensions never move between tasks.
+    in it. Rows are first counted for each user and full combination. A user's
+    combinations then form one list, from which that user's subtotals are made, so no
+    task holds the subtotals of many users at once. A full combination adds its rows
+    to every subtotal, and each of a user's combinations one visitor to its own.
     """
     names = list(dimensions)
+    full = 2 ** len(names) - 1
     counted = rows.groupBy(F.col(user).alias("_user"), *[c.alias(name) for name, c in dimensions.items()]).agg(F.count("*").alias("n"))
-    sets = counted.repartition("_user").withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
+    by_user = counted.groupBy("_user").agg(F.collect_list(F.struct(*names, "n")).alias("_rows"))
+
+    def combinations(used: int) -> Column:
+        """A user's different combinations of the dimensions in the bit set ``used``; only full ones carry their rows."""
+
+        def combination(row: Column) -> Column:
+            values = [F.when(F.lit(used >> k & 1 == 1), row[name]).alias(name) for k, name in enumerate(names)]
+            return F.struct(F.lit(used).alias("_from"), *values, F.when(F.lit(used == full), row["n"]).otherwise(0).alias("n"))
+
+        return F.array_distinct(F.transform("_rows", combination))
+
+    visited = by_user.select(F.inline(F.concat(*[combinations(used) for used in range(full + 1)])))
+    sets = F.when(F.col("_from") == full, F.sequence(F.lit(0), F.lit(full))).otherwise(F.array("_from"))
+    parts = visited.withColumn("_set", F.explode(sets))
     used = {name: F.col("_set").bitwiseAND(1 << k) != 0 for k, name in enumerate(names)}
-    sets = sets.select("_user", "_set", "n", *[F.when(used[name], F.col(name)).alias(name) for name in names])
-    by_user = sets.groupBy("_user", "_set", *names).agg(F.sum("n").alias("n"))
-    totals = by_user.groupBy("_set", *names).agg(F.sum("n").alias("visit_count"), F.count("*").alias("visitor_count"))
+    visitor = (F.col("_set") == F.col("_from")).cast("bigint")
+    parts = parts.select("_set", *[F.when(used[name], F.col(name)).alias(name) for name in names], "n", visitor.alias("visitor"))
+    totals = parts.groupBy("_set", *names).agg(F.sum("n").alias("visit_count"), F.sum("visitor").alias("visitor_count"))
     dims = F.concat_ws(",", *[F.when(used[name], F.lit(name)) for name in names])
     return totals.select(dims.alias("dims"), *names, "visit_count", "visitor_count")
