@@ -3,6 +3,7 @@
 import datetime as dt
 
 from visitlake.catalogs import USERS, VISITS, VISITS_ENRICHED
+from visitlake.operators.repair import repaired_visits
 from visitlake.operators.unusual import unusual_days
 from visitlake.plans.upkeep import repair_keys
 from visitlake.tables import Warehouse
@@ -43,6 +44,12 @@ def test_repaired_tables_join_again(spark):
     assert (contents(wh, VISITS), contents(wh, USERS)) == before
 
 
+def test_repaired_rows_move_once(spark):
+    rows = repaired_visits(spark.createDataFrame([visit("42", "2025-01-01 10:00:00", "/a")], VISITS.ddl()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(key" in plan
+
+
 def test_days_are_judged_by_the_four_weeks_before(spark):
     def day(k):
         return dt.date(2025, 1, 1) + dt.timedelta(k)

@@ -18,9 +18,12 @@ def full_time(text: str) -> Column:
 
 
 def _merged(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row for each new key: the row that had it before, or else the one with the greatest old key."""
+    """One row for each new key: the row that had it before, or else the one with the greatest old key.
+
+    The result is range-partitioned by key, ready to be stored sorted.
+    """
     best = F.max(F.struct(F.col("old_key") == F.col("key"), "old_key", *catalog.value_columns)).alias("best")
-    merged = rows.groupBy("key").agg(best, F.count("*").alias("merged_rows"))
+    merged = rows.repartitionByRange("key").groupBy("key").agg(best, F.count("*").alias("merged_rows"))
     return merged.select("key", F.col("best.old_key").alias("old_key"), "merged_rows", *[F.col(f"best.{c}").alias(c) for c in catalog.value_columns])
 
 

@@ -26,7 +26,7 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     for catalog, repaired in ((VISITS, repaired_visits), (USERS, repaired_users)):
         rows = repaired(warehouse.read(catalog.name))
         parts.append(rows.select(F.lit(catalog.name).alias("table_name"), "*"))
-        warehouse.publish(catalog, rows)
+        warehouse.publish(catalog, rows, ranged=True)
     warehouse.create(VISITS_ENRICHED)
     warehouse.publish(VISITS_ENRICHED, joins.enrich(warehouse.read(VISITS.name), warehouse.read(USERS.name)))
     every = parts[0].unionByName(parts[1], allowMissingColumns=True)
