@@ -146,6 +146,15 @@ def test_related_pages_share_most_visitors(spark, portion):
     ]
 
 
+def test_related_pages_count_pairs_by_number(spark):
+    """Texts of pages may be long, so pairs carry numbers, which still rank ties in byte order."""
+    found = related_pages(visits(spark, *[("1", "2025-01-01T10:00:00", page, "FR") for page in ("é", "b", "Z")]))
+    assert re.search(r"HashAggregate\(keys=\[one#\d+L, other#\d+L\]", found._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r.page, r.rank, r.related_page) for r in found.collect()) == [
+        ("Z", 1, "b"), ("Z", 2, "é"), ("b", 1, "Z"), ("b", 2, "é"), ("é", 1, "Z"), ("é", 2, "b"),
+    ]
+
+
 def test_cube_keeps_no_subtotals_of_single_users(spark):
     """Subtotals of every user would outgrow a task's memory; they are counted as they arise."""
     rows = spark.createDataFrame([("u1", "FR", None), ("u1", "FR", "M"), ("u2", None, "M")], "user_id string, country string, gender string")
