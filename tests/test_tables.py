@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitlake.catalogs import USERS, VISITS, Catalog, Column, stats_catalog
 from visitlake.functions.values import range_id
-from visitlake.operators.layout import file_stats
+from visitlake.operators.layout import arrange, file_stats, move_rows
 from visitlake.operators.records import apply_changes_in_any_order, keyed_user_changes, keyed_visits
 from visitlake.plans.loading import reload_visits, upsert_visit_files, visits_table
 from visitlake.sources.catalog_reader import read_table
@@ -164,6 +164,17 @@ def test_layouts_hold_the_same_rows(spark, small):
     assert len(keys) > 100 and keys != sorted(keys)
 
 
+def test_keys_that_columns_hold_are_not_shuffled(spark):
+    rows = [("FR#u#t", "u", "/", "FR", "t"), ("odd", "u", None, "FR", "t"), (None, "u", "/", "FR", "t"), ("##t", "", "/", None, "t")]
+    visits = spark.createDataFrame(rows, VISITS.ddl())
+    moved = []
+    move_rows(visits, lambda light, _: moved.append(light) or light, "key", VISITS.key_parts)
+    assert [r.key for r in moved[0].collect()] == [None, "odd", None, None]
+    for layout in ("unsorted", "sorted", "hashed"):
+        found = arrange(visits, layout, 2, parts=VISITS.key_parts)
+        assert found.columns == visits.columns and sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_text_report_order_and_existing_path(spark):
     import tempfile
 

@@ -111,9 +111,9 @@ def write_layouts(warehouse: Warehouse, rows: DataFrame, partitions: int | None
         context.setJobDescription(f"layout {name}")
         context.setLocalProperty(LAYOUT_PROPERTY, location)
         try:
-            layout.arrange(rows, name, partitions).write.mode("errorifexists").option("path", location).saveAsTable(
-                warehouse.qualified(table)
-            )
+            arranged = layout.arrange(rows, name, partitions, VISITS.key, VISITS.key_parts)
+            writer = arranged.write.mode("errorifexists").options(**warehouse.write_options)
+            writer.option("path", location).saveAsTable(warehouse.qualified(table))
         finally:
             context.setJobDescription(None)
             context.setLocalProperty(LAYOUT_PROPERTY, None)
