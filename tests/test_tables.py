@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from visitlake.catalogs import USERS, VISITS, Catalog, Column, stats_catalog
+from visitlake.catalogs import USERS, VISITS, VISITS_ENRICHED, Catalog, Column, stats_catalog
 from visitlake.functions.values import range_id
 from visitlake.operators.layout import arrange, file_stats, move_rows
 from visitlake.operators.records import apply_changes_in_any_order, keyed_user_changes, keyed_visits
@@ -175,6 +175,22 @@ def test_keys_that_columns_hold_are_not_shuffled(spark):
         assert found.columns == visits.columns and sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
 
 
+@pytest.mark.parametrize("catalog", [VISITS, VISITS_ENRICHED])
+def test_publishing_shuffles_no_keys_that_columns_hold(spark, monkeypatch, catalog):
+    moved = []
+
+    def watched(df, move, *rest):
+        return move_rows(df, lambda light, by: moved.append(light) or move(light, by), *rest)
+
+    monkeypatch.setattr("visitlake.tables.move_rows", watched)
+    wh = Warehouse.scratch(spark)
+    wh.create(catalog)
+    rest = (None,) * (len(catalog.columns) - 4)
+    rows = [("FR#u#t", "u", "/", "FR", "t", *rest), ("odd", "u", None, "FR", "t", *rest)]
+    wh.publish(catalog, spark.createDataFrame(rows, catalog.ddl()))
+    assert [r.key for r in moved[0].collect()] == [None, "odd"] and stored(wh, catalog.name) == rows
+
+
 def test_text_report_order_and_existing_path(spark):
     import tempfile
 
